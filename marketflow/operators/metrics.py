@@ -8,18 +8,20 @@ its labels (captures filled, not lower-cased, empty values kept, a repeated key
 keeping its last value). Samples no rule matches are dropped. Captures are
 greedy, as in Java regular expressions, which Spark uses.
 
-The rules run JVM-side as one CASE chain of ``rlike`` tests with
-``regexp_extract`` captures; no Python runs per sample.
+The rules run JVM-side: a literal array of rules is filtered by a whole-bean
+regular-expression match and the first survivor's templates are filled by
+``regexp_replace``; no Python runs per sample.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.operators.common import broadcast_if_small
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -79,75 +81,92 @@ RULES: tuple[Rule, ...] = (
          "kafka_$1_$2_$3_percent", "GAUGE", (("$4", "$5"),)),
 )
 
-SERIES_TYPE = "struct<name:string,type:string,labels:map<string,string>>"
-_CAPTURE = re.compile(r"\$(\d+)")
-
-
 def _anchored(pattern: str) -> str:
     return f"^(?:{pattern})$"
 
 
-def _template(bean: Column, pattern: str, template: str) -> Column:
-    """A name or label template with ``$n`` replaced by capture n."""
-    parts: list[Column] = []
-    position = 0
-    for m in _CAPTURE.finditer(template):
-        if m.start() > position:
-            parts.append(F.lit(template[position:m.start()]))
-        parts.append(F.regexp_extract(bean, _anchored(pattern), int(m.group(1))))
-        position = m.end()
-    if position < len(template):
-        parts.append(F.lit(template[position:]))
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
-
-
-def _labels(bean: Column, rule: Rule) -> Column:
-    if not rule.labels:
-        return F.create_map().cast("map<string,string>")
-    entries = F.array(*[F.struct(_template(bean, rule.pattern, k).alias("key"),
-                                 _template(bean, rule.pattern, v).alias("value"))
-                        for k, v in rule.labels])
-    if len(rule.labels) > 1:
-        # A repeated key keeps its last value: drop entries whose key recurs later.
-        entries = F.filter(entries, lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]))
-    return F.map_from_entries(entries)
-
-
-def _series(bean: Column, rule: Rule) -> Column:
-    name = F.regexp_replace(F.lower(_template(bean, rule.pattern, rule.name)),
-                            "[^a-z0-9_:]", "_")
-    return F.struct(name.alias("name"), F.lit(rule.type).alias("type"),
-                    _labels(bean, rule).alias("labels"))
-
-
-def series_of(bean: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The (name, type, labels) struct of the first matching rule, or null."""
-    expr = None
-    for rule in rules:
-        matches = bean.rlike(_anchored(rule.pattern))
-        expr = F.when(matches, _series(bean, rule)) if expr is None \
-            else expr.when(matches, _series(bean, rule))
-    return expr
-
-
-def normalize_metrics(samples: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Samples as series: ``ts``, ``instance``, ``name``, ``type``, ``labels``,
-    ``value``; unmatched samples are dropped, repeated rows kept."""
-    with_series = samples.withColumn("_series", series_of(F.col("bean"), rules))
-    return with_series.filter(F.col("_series").isNotNull()).select(
+def _rule_table() -> Column:
+    """The rules as one literal array of structs, in order."""
+    return F.array(*[F.struct(
+        F.lit(_anchored(r.pattern)).alias("pattern"), F.lit(r.name).alias("name"),
+        F.lit(r.type).alias("type"),
+        F.array(*[F.struct(F.lit(k).alias("key"), F.lit(v).alias("value"))
+                  for k, v in r.labels]).cast("array<struct<key:string,value:string>>")
+        .alias("labels")) for r in RULES])
+
+
+def with_series(df: DataFrame, bean_col: str = "bean") -> DataFrame:
+    """Add ``_series``: the (name, type, labels) struct of the first rule that
+    matches the whole bean, or null.
+
+    The chosen rule and its filled label entries are materialized as columns
+    of their own, so the rule search runs once per row. Templates are filled by
+    ``regexp_replace`` with the rule's pattern, whose replacement string reads
+    ``$n`` as capture n."""
+    bean = F.col(bean_col)
+    rule = F.col("_rule")
+
+    def fill(template: Column) -> Column:
+        return F.regexp_replace(bean, rule["pattern"], template)
+
+    staged = df.withColumn("_rule", F.try_element_at(
+        F.filter(_rule_table(), lambda r: F.regexp_like(bean, r["pattern"])), F.lit(1)))
+    staged = staged.withColumn("_entries", F.transform(rule["labels"], lambda lab: F.struct(
+        fill(lab["key"]).alias("key"), fill(lab["value"]).alias("value"))))
+    entries = F.col("_entries")
+    # A repeated key keeps its last value: drop entries whose key recurs later.
+    last_wins = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
+        lambda x: x["key"] == e["key"]))
+    name = F.regexp_replace(F.lower(fill(rule["name"])), "[^a-z0-9_:]", "_")
+    series = F.when(rule.isNotNull(), F.struct(
+        name.alias("name"), rule["type"].alias("type"),
+        F.map_from_entries(last_wins).alias("labels")))
+    return staged.withColumn("_series", series).drop("_rule", "_entries")
+
+
+def bean_series(samples: DataFrame) -> DataFrame:
+    """One row per distinct bean with its ``_series`` (null when unmatched).
+
+    Beans repeat across samples, so the rules run once per bean. The bean
+    table is checkpointed to the shared folder: without that cut the optimizer
+    pushes a filter on ``_series`` below the de-duplication and the rules run
+    on every sample again."""
+    return with_series(samples.select("bean").distinct()).checkpoint()
+
+
+def _project(with_series_df: DataFrame) -> DataFrame:
+    return with_series_df.filter(F.col("_series").isNotNull()).select(
         "ts", "instance", F.col("_series.name").alias("name"),
         F.col("_series.type").alias("type"), F.col("_series.labels").alias("labels"),
         "value")
 
 
-def unmatched_beans(samples: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def normalize_metrics(samples: DataFrame) -> DataFrame:
+    """Samples as series: ``ts``, ``instance``, ``name``, ``type``, ``labels``,
+    ``value``; unmatched samples are dropped, repeated rows kept.
+
+    The distinct beans are normalized, then joined back to the samples; the
+    bean table is broadcast after its size is checked, so the samples are not
+    shuffled and a hot bean costs nothing extra."""
+    beans = broadcast_if_small(bean_series(samples).filter(F.col("_series").isNotNull()))
+    return _project(samples.join(beans, "bean"))
+
+
+def normalize_rows(samples: DataFrame) -> DataFrame:
+    """Row-by-row form of :func:`normalize_metrics`, for inputs too small to
+    gain from normalizing distinct beans first."""
+    return _project(with_series(samples))
+
+
+def unmatched_beans(samples: DataFrame) -> DataFrame:
     """Distinct beans no rule matches, with their samples and distinct
-    instances. Beans are aggregated first, so the rules run once per bean."""
+    instances. Beans are aggregated (and the small result checkpointed)
+    first, so the rules run once per bean."""
     per_bean = samples.groupBy("bean").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.count_distinct("instance").alias("instances"))
-    return per_bean.filter(series_of(F.col("bean"), rules).isNull())
+        F.count_distinct("instance").alias("instances")).checkpoint()
+    return with_series(per_bean).filter(F.col("_series").isNull()).drop("_series")
 
 
 def labels_text(labels: Column) -> Column:

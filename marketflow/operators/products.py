@@ -49,7 +49,12 @@ def with_document(df: DataFrame, column: str = "value", text: bool = False) -> D
         else:
             decoded = df.withColumn(RAW, J.decode_utf8(value))\
                 .withColumn(BAD_UTF8, J.invalid_utf8(value))
-        parsed = decoded.withColumn(DOC, J.parse_document(F.col(RAW)))
+        # The parsed document comes out of a generator: the optimizer cannot
+        # substitute a generator's output into a later filter, so the text is
+        # parsed once per record, after any repartitioning, instead of once
+        # per reference below it.
+        parsed = decoded.select(
+            "*", F.inline(F.array(F.struct(J.parse_document(F.col(RAW)).alias(DOC)))))
         return parsed.withColumn(IS_OBJECT, J.is_json_object(F.col(RAW), F.col(DOC)))
 
 

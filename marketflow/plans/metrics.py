@@ -24,7 +24,9 @@ def normalize_metrics_stream(spark: SparkSession, tables: str) -> DataFrame:
     work = work_folder(spark, "metrics_stream")
     STREAM.normalize_stream(stream_table(spark, tables, "metric_samples"), f"{work}/series",
                             f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/series")
+    return STREAM.read_batches(spark, f"{work}/series",
+                               "ts timestamp, instance string, name string, type string, "
+                               "labels map<string,string>, value double")
 
 
 def unmatched_metric_beans(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,8 +10,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of a table folder."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one table of a table folder, spread over at least the cluster's
+    default parallelism (see :func:`spread`)."""
+    return spread(spark.read.parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the default parallelism when the scan yields
+    fewer partitions, as a table stored in one Parquet row group does. A large
+    table already has at least that many splits and is left as it is."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,

@@ -197,8 +197,14 @@ def mirror_stream(records: DataFrame, pattern: str, target_location: str, checkp
 
 def normalize_stream(samples: DataFrame, target_location: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Normalize metric samples as they arrive (stateless append)."""
-    return _start(normalize_metrics(samples), checkpoint, trigger, path=target_location)
+    """Normalize metric samples as they arrive (stateless). Each micro-batch
+    normalizes its distinct beans once and joins them back."""
+    writer = _writer_id(checkpoint)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_once(normalize_metrics(batch), batch_folder(target_location, writer, batch_id))
+
+    return _start(samples, checkpoint, trigger, batch=per_batch)
 
 
 def ingest_stream(files: DataFrame, goods_location: str, quarantine_location: str,

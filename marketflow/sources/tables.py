@@ -35,4 +35,6 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A file stream source needs a folder or a glob; a one-character class on
     # the last character turns the table's file name into a glob of itself.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    # A table file is one split; spread each micro-batch over the cluster.
+    return stream.repartition(spark.sparkContext.defaultParallelism)

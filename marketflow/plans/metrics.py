@@ -42,3 +42,20 @@ def metric_series_latest(spark: SparkSession, tables: str) -> DataFrame:
 def metric_counter_increase(spark: SparkSession, tables: str) -> DataFrame:
     """Total increase of each counter series, allowing for resets."""
     return MET.counter_increase(normalize_metrics(spark, tables))
+
+
+def _unmatched_beans_sql() -> str:
+    matches = "\n        OR ".join(
+        "regexp_full_match(bean, '" + rule.pattern.replace("'", "''") + "')"
+        for rule in MET.RULES)
+    return f"""
+SELECT bean, count(*) AS samples, count(DISTINCT instance) AS instances
+FROM metric_samples
+WHERE NOT (
+        {matches})
+GROUP BY bean
+"""
+
+
+# Reference SQL (DuckDB): beans that none of the rewrite rules matches.
+UNMATCHED_METRIC_BEANS_SQL = _unmatched_beans_sql()

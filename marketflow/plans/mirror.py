@@ -26,3 +26,17 @@ def mirror_partition_summary(spark: SparkSession, tables: str,
                              topic: str = MIRROR_PATTERN) -> DataFrame:
     """Per-partition counts, offset ranges and value sums of the topic."""
     return M.partition_summary(read_table(spark, tables, "mirror_source"), topic)
+
+
+# Reference SQL (DuckDB): per-partition summary of the mirrored topic.
+MIRROR_PARTITION_SUMMARY_SQL = """
+SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(CAST(value AS VARCHAR), '[0-9]+')
+                              THEN CAST(CAST(value AS VARCHAR) AS HUGEINT) END), 0) AS BIGINT)
+           AS value_sum,
+       count(*) FILTER (WHERE value IS NULL
+                        OR NOT regexp_full_match(CAST(value AS VARCHAR), '[0-9]+')) AS bad_values
+FROM mirror_source
+WHERE topic = 'topic-to-mirror'
+GROUP BY "partition"
+"""

@@ -35,3 +35,23 @@ def consume_new_recommendations(spark: SparkSession, tables: str) -> DataFrame:
 def recommendation_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Points in the recommendation log where the published term changed."""
     return R.recommendation_changes(read_table(spark, tables, "recommendations"))
+
+
+# Reference SQL (DuckDB): the latest non-null recommendation, or ''.
+LATEST_RECOMMENDATION_SQL = """
+SELECT coalesce((SELECT decode(value) FROM recommendations WHERE value IS NOT NULL
+                 ORDER BY "offset" DESC LIMIT 1), '') AS recommendation
+"""
+
+# Reference SQL (DuckDB): records whose term differs from the previous one.
+RECOMMENDATION_CHANGES_SQL = """
+WITH log AS (
+    SELECT "offset", "timestamp", decode(value) AS recommendation,
+           lag(decode(value)) OVER (ORDER BY "offset") AS previous
+    FROM recommendations
+    WHERE value IS NOT NULL
+)
+SELECT "offset", "timestamp", recommendation, previous
+FROM log
+WHERE previous IS NULL OR previous <> recommendation
+"""

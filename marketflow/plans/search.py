@@ -112,3 +112,67 @@ def recommend_from_search_requests(spark: SparkSession, tables: str) -> DataFram
     TOP.write_topic(TOP.to_envelope(leader, "recommendations", value="message",
                                     offset=F.lit(0)), f"{work}/recommendations")
     return leader.select(F.col("message").alias("recommendation"), "counter")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the search
+# statistics: the catalog's names as searched, every request's hit count, and
+# the views built on it.
+_CATALOG_NAMES_SQL = """
+catalog AS (
+    SELECT line_no,
+           CASE WHEN json_extract_string(line, '$.product_id') IS NOT NULL
+                 AND json_type(line, '$.product_id') = 'VARCHAR'
+                THEN json_extract_string(line, '$.product_id') END AS product_id,
+           CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END
+               AS name,
+           CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name')
+                WHEN json_type(line, '$.name') IS NULL OR json_type(line, '$.name') = 'NULL' THEN NULL
+                ELSE CAST(json_extract(line, '$.name') AS VARCHAR) END AS name_text
+    FROM catalog_lines
+    WHERE line <> ''
+),
+hits AS (
+    SELECT r.request_id, count(c.line_no) AS hits
+    FROM search_requests r
+    LEFT JOIN catalog c ON contains(lower(c.name_text), lower(r.term))
+    GROUP BY r.request_id
+)"""
+
+SEARCH_HIT_COUNTS_SQL = f"""
+WITH {_CATALOG_NAMES_SQL}
+SELECT r.request_id, r.term, r.requested_at, h.hits
+FROM search_requests r JOIN hits h USING (request_id)
+"""
+
+ZERO_HIT_TERMS_SQL = f"""
+WITH {_CATALOG_NAMES_SQL}
+SELECT r.term, count(*) AS requests, min(r.requested_at) AS first_requested_at,
+       max(r.requested_at) AS last_requested_at
+FROM search_requests r JOIN hits h USING (request_id)
+WHERE h.hits = 0
+GROUP BY r.term
+"""
+
+HOURLY_ZERO_HIT_RATE_SQL = f"""
+WITH {_CATALOG_NAMES_SQL}
+SELECT date_trunc('hour', r.requested_at AT TIME ZONE 'UTC') AS hour_start,
+       count(*) AS requests, count(*) FILTER (WHERE h.hits = 0) AS zero_hit_requests,
+       CAST(count(*) FILTER (WHERE h.hits = 0) AS DOUBLE) / count(*) AS zero_hit_rate
+FROM search_requests r JOIN hits h USING (request_id)
+GROUP BY 1
+"""
+
+SEARCH_MANY_SQL = f"""
+WITH {_CATALOG_NAMES_SQL},
+terms AS (SELECT term, count(*) AS requests FROM search_requests GROUP BY term)
+SELECT t.term, c.line_no, c.product_id, c.name, t.requests
+FROM terms t JOIN catalog c ON contains(lower(c.name_text), lower(t.term))
+"""
+
+PRODUCT_SEARCH_EXPOSURE_SQL = f"""
+WITH {_CATALOG_NAMES_SQL}
+SELECT c.line_no, any_value(c.product_id) AS product_id, count(*) AS requests,
+       count(DISTINCT r.term) AS distinct_terms
+FROM catalog c JOIN search_requests r ON contains(lower(c.name_text), lower(r.term))
+GROUP BY c.line_no
+"""

@@ -69,6 +69,9 @@ def read_catalog(lines: DataFrame, strict: bool = True, line_col: str = "line")
     """
     parsed = parse_catalog(lines, line_col)
     if strict:
+        # Parse once: the check and every later use read the checkpoint in
+        # the shared folder instead of parsing the text again.
+        parsed = parsed.checkpoint()
         check_catalog(parsed)
     return parsed.filter(F.col("valid")).drop("valid")
 
@@ -83,3 +86,15 @@ def catalog_lines_from_text(spark, path: str) -> DataFrame:
 def with_folded_name(catalog: DataFrame) -> DataFrame:
     """Add ``name_folded``: the searched name text, lower-cased."""
     return catalog.withColumn("name_folded", T.fold(F.col("name_text")))
+
+
+def load_catalog(spark, path: str, fmt: str = "jsonl", strict: bool = True) -> DataFrame:
+    """Read a catalog stored as JSON-lines text files (``fmt="jsonl"``) or as
+    Parquet with ``line_no`` and ``line`` columns (``fmt="parquet"``)."""
+    if fmt == "jsonl":
+        lines = catalog_lines_from_text(spark, path)
+    elif fmt == "parquet":
+        lines = spark.read.parquet(path).select("line_no", "line")
+    else:
+        raise ValueError(f"unsupported catalog format {fmt!r}")
+    return read_catalog(lines, strict=strict)

@@ -152,3 +152,29 @@ def test_parse_products_keeps_rows_and_errors(spark, odd):
     assert parsed.count() == spark.read.parquet(f"{odd}/goods.parquet").count()
     errors = {r["error"] for r in parsed.select("error").distinct().collect()}
     assert errors <= {None, P.INVALID_UTF8, P.MALFORMED_JSON}
+
+
+def test_read_product_documents_keeps_files_whole(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    for name in ("a.json", "g.json", "d.json"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(CONTENTS[name])
+    rows = {os.path.basename(r["source_file"]): r["raw"]
+            for r in FILES.read_product_documents(spark, folder).collect()}
+    assert rows == {n: CONTENTS[n] for n in ("a.json", "g.json", "d.json")}
+
+
+def test_catalog_written_as_json_lines_reads_back(spark, scratch):
+    from marketflow.operators.catalog import load_catalog
+    records = spark.createDataFrame(envelope_rows(['{"name":"Часы","category":"Дом"}',
+                                                   '{"name":"Ёлка"}'], "filtered_goods"),
+                                    ENVELOPE)
+    TOP.write_topic(records, f"{scratch}/filtered")
+    stream = TOP.read_topic(spark, f"{scratch}/filtered", streaming=True)
+    STREAM.catalog_sink(stream, f"{scratch}/catalog", f"{scratch}/cp", fmt="text")\
+        .awaitTermination()
+    catalog = load_catalog(spark, f"{scratch}/catalog")
+    assert sorted(r["name"] for r in catalog.collect()) == ["Ёлка", "Часы"]
+    assert S.search_by_name(catalog, "ЧАС").count() == 1

@@ -163,3 +163,18 @@ def search_events(requests: DataFrame, term_col: str = "term") -> DataFrame:
     """One search event per request: ``value`` is a JSON object whose only
     field, ``message``, holds the term exactly as typed."""
     return requests.withColumn("value", F.to_json(F.struct(F.col(term_col).alias("message"))))
+
+
+def term_variants(requests: DataFrame) -> DataFrame:
+    """Typed terms that search answers alike (equal after lower-casing) but
+    popularity counts apart: per folded term with two or more typed
+    variants, the number of variants, all their requests, and the most
+    requested variant (ties to the smaller) with its requests."""
+    per_term = requests.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
+    return per_term.groupBy(T.fold(F.col("term")).alias("term_folded")).agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("requests").alias("requests"),
+        F.min(F.struct((-F.col("requests")).alias("neg"), F.col("term").alias("key")))
+        .alias("top"))\
+        .filter(F.col("variants") >= 2)\
+        .select("term_folded", "variants", "requests", F.col("top.key").alias("top_variant"),
+                (-F.col("top.neg")).alias("top_variant_requests"))

@@ -91,6 +91,19 @@ def blocked_goods_by_store(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("store_id", "category").agg(F.count(F.lit(1)).alias("records"))
 
 
+def store_moderation_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per store (null for records without a string store_id): goods records,
+    those forwarded, those refused for each reason, and the refused share."""
+    judged = _judged(spark, tables)
+    counts = [F.count(F.lit(1)).alias("records")]
+    for outcome in (P.ALLOWED, P.INVALID_UTF8, P.MALFORMED_JSON, P.MISSING_KEY,
+                    P.BLOCKED_CATEGORY):
+        counts.append(F.count(F.when(F.col("outcome") == outcome, 1)).alias(outcome))
+    return judged.groupBy("store_id").agg(*counts)\
+        .withColumn("refused_share",
+                    1.0 - F.col(P.ALLOWED).cast("double") / F.col("records"))
+
+
 def goods_resubmissions(spark: SparkSession, tables: str) -> DataFrame:
     """Products published to goods more than once: how often, how many
     different documents (compared as parsed JSON) and the offset range."""

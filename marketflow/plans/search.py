@@ -176,3 +176,8 @@ SELECT c.line_no, any_value(c.product_id) AS product_id, count(*) AS requests,
 FROM catalog c JOIN search_requests r ON contains(lower(c.name_text), lower(r.term))
 GROUP BY c.line_no
 """
+
+
+def search_term_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Terms searched in several spellings that search treats as one."""
+    return S.term_variants(_requests(spark, tables))

@@ -135,3 +135,19 @@ def test_serve_search_logs_term_after_strict_read(spark, small, scratch):
     logged = [json.loads(bytes(r["value"]).decode()) for r in read_topic(spark, f"{scratch}/q")
               .collect()]
     assert logged == [{"message": "НаУшНиКи "}]
+
+
+def test_term_variants_match_brute_force(spark, odd):
+    requests = Counter(r["term"] for r in _table(f"{odd}/search_requests.parquet"))
+    groups = {}
+    for term, n in requests.items():
+        groups.setdefault(term.lower(), []).append((term, n))
+    want = {}
+    for folded, members in groups.items():
+        if len(members) >= 2:
+            top = sorted(members, key=lambda m: (-m[1], m[0].encode("utf-8")))[0]
+            want[folded] = (len(members), sum(n for _, n in members), top[0], top[1])
+    got = {r["term_folded"]: (r["variants"], r["requests"], r["top_variant"],
+                              r["top_variant_requests"])
+           for r in SP.search_term_variants(spark, odd).collect()}
+    assert got == want and len(want) > 0

@@ -164,3 +164,16 @@ def test_merge_in_two_offset_ranges_equals_one_merge(spark, odd, scratch):
     a = sorted(tuple(r) for r in spark.read.parquet(one).select(cols).collect())
     b = sorted(tuple(r) for r in spark.read.parquet(two).select(cols).collect())
     assert a == b and len(a) > 0
+
+
+def test_store_moderation_rates_add_up(spark, odd):
+    expected = brute.moderation(_table(f"{odd}/goods.parquet"))
+    rows = G.store_moderation_rates(spark, odd).collect()
+    assert sum(r["records"] for r in rows) == len(expected)
+    assert sum(r["allowed"] for r in rows) == sum(
+        1 for outcome, _ in expected.values() if outcome == "allowed")
+    for r in rows:
+        refused = r["invalid_utf8"] + r["malformed_json"] + r["missing_key"] + \
+            r["blocked_category"]
+        assert r["allowed"] + refused == r["records"]
+        assert abs(r["refused_share"] - refused / r["records"]) < 1e-12

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions import json as J
+from marketflow.functions.time import utc_day, utc_hour_start
 from marketflow.operators.common import best_by
 from marketflow.operators.products import BAD_UTF8, DOC, IS_OBJECT, RAW, with_document
 
@@ -76,13 +77,13 @@ def top_searches(counts: DataFrame, k: int = 1) -> DataFrame:
 def hourly_search_counts(valid: DataFrame) -> DataFrame:
     """Events per UTC hour of the event timestamp and exact message."""
     return distinct_events(valid)\
-        .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "message")\
+        .groupBy(utc_hour_start(F.col("timestamp")).alias("hour_start"), "message")\
         .agg(F.count(F.lit(1)).alias("events"))
 
 
 def _daily_counts(valid: DataFrame) -> DataFrame:
     return distinct_events(valid)\
-        .groupBy(F.to_date("timestamp").alias("day"), "message")\
+        .groupBy(utc_day(F.col("timestamp")).alias("day"), "message")\
         .agg(F.count(F.lit(1)).alias("events"))
 
 

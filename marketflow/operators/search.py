@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import text as T
+from marketflow.functions.time import utc_hour_start
 
 
 def search_by_name(catalog: DataFrame, term: str) -> DataFrame:
@@ -152,7 +153,7 @@ def product_search_exposure(catalog: DataFrame, requests: DataFrame) -> DataFram
 def hourly_zero_hit_rate(hit_counts: DataFrame) -> DataFrame:
     """Per UTC hour of ``requested_at``: requests, those with no hit, and
     their share."""
-    return hit_counts.groupBy(F.date_trunc("hour", "requested_at").alias("hour_start"))\
+    return hit_counts.groupBy(utc_hour_start(F.col("requested_at")).alias("hour_start"))\
         .agg(F.count(F.lit(1)).alias("requests"),
              F.count(F.when(F.col("hits") == 0, 1)).alias("zero_hit_requests"))\
         .withColumn("zero_hit_rate",

@@ -147,3 +147,16 @@ def test_stream_counts_equal_batch_counts(spark, odd):
     assert got == {r["message"]: r["counter"] for r in PP.count_searches(spark, odd).collect()}
     rec = PP.publish_recommendations(spark, odd).collect()
     assert [r["recommendation"] for r in rec] == [PP.top_searches(spark, odd).first()["message"]]
+
+
+def test_days_and_hours_are_utc_in_any_session_zone(spark, odd):
+    before_hours = sorted(tuple(r) for r in PP.hourly_search_counts(spark, odd).collect())
+    before_days = sorted(tuple(r) for r in PP.daily_top_searches(spark, odd).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after_hours = sorted(tuple(r) for r in PP.hourly_search_counts(spark, odd).collect())
+        after_days = sorted(tuple(r) for r in PP.daily_top_searches(spark, odd).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after_hours == before_hours
+    assert after_days == before_days

@@ -57,5 +57,5 @@ GROUP BY bean
 """
 
 
-# Reference SQL (DuckDB): beans that none of the rewrite rules matches.
+# Cross-check SQL (DuckDB): beans that none of the rewrite rules matches.
 UNMATCHED_METRIC_BEANS_SQL = _unmatched_beans_sql()

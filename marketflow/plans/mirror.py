@@ -28,7 +28,7 @@ def mirror_partition_summary(spark: SparkSession, tables: str,
     return M.partition_summary(read_table(spark, tables, "mirror_source"), topic)
 
 
-# Reference SQL (DuckDB): per-partition summary of the mirrored topic.
+# Cross-check SQL (DuckDB): per-partition summary of the mirrored topic.
 MIRROR_PARTITION_SUMMARY_SQL = """
 SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
        CAST(coalesce(sum(CASE WHEN regexp_full_match(CAST(value AS VARCHAR), '[0-9]+')

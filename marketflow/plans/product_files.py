@@ -95,7 +95,7 @@ def catalog_from_product_files(spark: SparkSession, tables: str) -> DataFrame:
         .select("file_path", "product_id", "line")
 
 
-# Reference SQL (DuckDB): contents submitted under two or more paths.
+# Cross-check SQL (DuckDB): contents submitted under two or more paths.
 DUPLICATE_PRODUCT_FILES_SQL = """
 SELECT sha256(content) AS content_sha256, count(*) AS files, min(file_path) AS first_path,
        min(modified_at) AS first_modified_at, max(modified_at) AS last_modified_at

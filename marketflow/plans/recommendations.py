@@ -37,13 +37,13 @@ def recommendation_changes(spark: SparkSession, tables: str) -> DataFrame:
     return R.recommendation_changes(read_table(spark, tables, "recommendations"))
 
 
-# Reference SQL (DuckDB): the latest non-null recommendation, or ''.
+# Cross-check SQL (DuckDB): the latest non-null recommendation, or ''.
 LATEST_RECOMMENDATION_SQL = """
 SELECT coalesce((SELECT decode(value) FROM recommendations WHERE value IS NOT NULL
                  ORDER BY "offset" DESC LIMIT 1), '') AS recommendation
 """
 
-# Reference SQL (DuckDB): records whose term differs from the previous one.
+# Cross-check SQL (DuckDB): records whose term differs from the previous one.
 RECOMMENDATION_CHANGES_SQL = """
 WITH log AS (
     SELECT "offset", "timestamp", decode(value) AS recommendation,

@@ -114,7 +114,7 @@ def recommend_from_search_requests(spark: SparkSession, tables: str) -> DataFram
     return leader.select(F.col("message").alias("recommendation"), "counter")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the search
+# Cross-check SQL (DuckDB, tables as views under their names) for the search
 # statistics: the catalog's names as searched, every request's hit count, and
 # the views built on it.
 _CATALOG_NAMES_SQL = """

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same
+"""Queries compared with their cross-check SQL, run by DuckDB over the same
 Parquet tables."""
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_query_equals_reference_sql(spark, data_dir, job, sql, scale):
+def test_query_equals_cross_check_sql(spark, data_dir, job, sql, scale):
     tables = f"{data_dir}/{scale}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

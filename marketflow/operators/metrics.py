@@ -188,20 +188,42 @@ def series_latest(series: DataFrame) -> DataFrame:
                 F.col("last.value").alias("value"), "samples")
 
 
-def counter_increase(series: DataFrame) -> DataFrame:
+# Width of the time buckets a counter series is ordered in, in microseconds.
+COUNTER_BUCKET_MICROS = 3_600_000_000
+
+
+def counter_increase(series: DataFrame, bucket_micros: int = COUNTER_BUCKET_MICROS) -> DataFrame:
     """Per counter series: the total increase over the period, a drop being a
     reset to zero (the new value then counts whole). Rows equal in ts and
-    value count once; samples are ordered by ts, then value."""
+    value count once; samples are ordered by ts, then value.
+
+    A series is never ordered in one task: samples are ordered within time
+    buckets of the series, and each bucket's first sample is paired with the
+    last sample of the series' previous non-empty bucket through a window over
+    the per-bucket summaries (one row per series and bucket)."""
+    key = ["instance", "name", "labels"]
     counters = series.filter((F.col("type") == "COUNTER") & F.col("value").isNotNull()
                              & ~F.isnan("value"))\
         .withColumn("labels", labels_text(F.col("labels")))\
-        .select("instance", "name", "labels", "ts", "value")\
-        .dropDuplicates(["instance", "name", "labels", "ts", "value"])
-    ordered = Window.partitionBy("instance", "name", "labels").orderBy("ts", "value")
-    previous = F.lag("value").over(ordered)
-    step = F.when(previous.isNull(), F.lit(0.0))\
-        .when(F.col("value") >= previous, F.col("value") - previous)\
-        .otherwise(F.col("value"))
-    return counters.withColumn("step", step).groupBy("instance", "name", "labels").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("samples"), F.sum("step").alias("increase"))
+        .select(*key, "ts", "value")\
+        .dropDuplicates([*key, "ts", "value"])\
+        .withColumn("bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros)))
+
+    def step(previous: Column, current: Column) -> Column:
+        return F.when(previous.isNull(), F.lit(0.0))\
+            .when(current >= previous, current - previous).otherwise(current)
+
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy("ts", "value")
+    inner = counters.withColumn("step", step(F.lag("value").over(in_bucket), F.col("value")))\
+        .groupBy(*key, "bucket").agg(
+            F.sum("step").alias("inner"), F.count(F.lit(1)).alias("samples"),
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+            F.min(F.struct("ts", "value")).alias("first"),
+            F.max(F.struct("ts", "value")).alias("last"))
+    across = Window.partitionBy(*key).orderBy("bucket")
+    joined = inner.withColumn("carried", F.lag(F.col("last.value")).over(across))\
+        .withColumn("boundary", step(F.col("carried"), F.col("first.value")))
+    return joined.groupBy(*key).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("samples").alias("samples"),
+        (F.sum("inner") + F.sum("boundary")).alias("increase"))

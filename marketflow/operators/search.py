@@ -58,10 +58,12 @@ def match_folded(names: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _empty_term_pairs(names: DataFrame, terms: DataFrame) -> DataFrame:
     """The empty term matches every name: one pair per name when the empty
-    term is among the terms, none otherwise."""
-    has_empty = terms.filter(F.col("term_folded") == "").select(F.lit(1).alias("_k")).limit(1)
-    return names.withColumn("_k", F.lit(1)).join(has_empty, "_k", "left_semi")\
-        .select(F.lit("").alias("term_folded"), "name_folded")
+    term is among the terms (checked by reading at most one row), none
+    otherwise."""
+    has_empty = not terms.isStreaming and \
+        terms.filter(F.col("term_folded") == "").limit(1).count() > 0
+    pairs = names.select(F.lit("").alias("term_folded"), "name_folded")
+    return pairs if has_empty else pairs.limit(0)
 
 
 def term_stats(requests: DataFrame) -> DataFrame:

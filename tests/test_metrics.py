@@ -107,3 +107,36 @@ def test_latest_and_counter_increase(spark):
     assert math.isnan(latest["kafka_log_log_size"]["value"])
     assert latest["kafka_log_log_size"]["samples"] == 3
     assert latest["kafka_log_log_size"]["labels"] == "partition=0,topic=t"
+
+
+def test_counter_increase_is_the_same_for_any_bucket_width(spark, odd):
+    series = MP.normalize_metrics(spark, odd)
+    whole = sorted(tuple(r) for r in MET.counter_increase(series, bucket_micros=10**15).collect())
+    for width in (60_000_000, 3_600_000_000):
+        got = MET.counter_increase(series, bucket_micros=width).collect()
+        assert len(got) == len(whole)
+        for a, b in zip(sorted(tuple(r) for r in got), whole):
+            assert a[:6] == b[:6] and abs(a[6] - b[6]) <= 1e-6 * max(1.0, abs(b[6]))
+
+
+def test_counter_increase_matches_brute_force(spark, odd):
+    rules = [(r.pattern, r.name, r.type, r.labels) for r in MET.RULES]
+    series = {}
+    for s in pq.read_table(f"{odd}/metric_samples.parquet").to_pylist():
+        out = brute.normalize_bean(s["bean"], rules)
+        if out is None or out[1] != "COUNTER" or s["value"] is None or math.isnan(s["value"]):
+            continue
+        labels = ",".join(f"{k}={v}" for k, v in sorted(out[2].items()))
+        series.setdefault((s["instance"], out[0], labels), set()).add((s["ts"], s["value"]))
+    want = {}
+    for key, samples in series.items():
+        ordered = sorted(samples)
+        total = 0.0
+        for (_, a), (_, b) in zip(ordered, ordered[1:]):
+            total += b - a if b >= a else b
+        want[key] = (len(ordered), total)
+    got = {(r["instance"], r["name"], r["labels"]): (r["samples"], r["increase"])
+           for r in MP.metric_counter_increase(spark, odd).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, total) in want.items():
+        assert got[key][0] == n and abs(got[key][1] - total) <= 1e-6 * max(1.0, abs(total))

@@ -189,7 +189,7 @@ def series_latest(series: DataFrame) -> DataFrame:
 
 
 # Width of the time buckets a counter series is ordered in, in microseconds.
-COUNTER_BUCKET_MICROS = 3_600_000_000
+COUNTER_BUCKET_MICROS = 60_000_000
 
 
 def counter_increase(series: DataFrame, bucket_micros: int = COUNTER_BUCKET_MICROS) -> DataFrame:

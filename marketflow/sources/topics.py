@@ -24,20 +24,30 @@ ENVELOPE = ("key binary, value binary, topic string, partition int, "
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def read_topic(spark: SparkSession, location: str, topic: str | None = None,
+def read_topic(spark: SparkSession, location: str | None, topic: str | None = None,
                streaming: bool = False, starting: str = "earliest",
                kafka_options: dict[str, str] | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Read a topic as a batch or streaming DataFrame of envelopes.
 
     With ``kafka_options`` the location is ignored and ``topic`` is
     subscribed; otherwise ``location`` is a topic folder (or a Parquet file
     pattern) and ``topic``, when given, keeps only that topic's records.
+
+    A Kafka topic with few partitions (the business topics have one) is still
+    read by many tasks: ``minPartitions`` splits each partition's offset range
+    over the cluster's default parallelism. ``max_offsets_per_trigger`` bounds
+    a micro-batch.
     """
     if kafka_options:
         reader = spark.readStream if streaming else spark.read
         reader = reader.format("kafka").options(**kafka_options)\
             .option("subscribe", topic).option("startingOffsets", starting)
+        reader = reader.option("minPartitions",
+                               str(spark.sparkContext.defaultParallelism))
+        if streaming and max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.load().select(*ENVELOPE_COLUMNS)
     if streaming:
         reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")

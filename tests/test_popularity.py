@@ -160,3 +160,15 @@ def test_days_and_hours_are_utc_in_any_session_zone(spark, odd):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert after_hours == before_hours
     assert after_days == before_days
+
+
+def test_hourly_counts_match_brute_force(spark, odd):
+    import datetime as dt
+    want = Counter()
+    for message, ts in brute.distinct_valid_events(_table(f"{odd}/search_events.parquet")).values():
+        hour = ts.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0,
+                                                      tzinfo=None)
+        want[(hour, message)] += 1
+    got = {(r["hour_start"], r["message"]): r["events"]
+           for r in PP.hourly_search_counts(spark, odd).collect()}
+    assert got == dict(want)

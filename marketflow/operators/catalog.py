@@ -60,14 +60,19 @@ def check_catalog(parsed: DataFrame) -> None:
             f"catalog line {bad[0]['line_no']} is not exactly one JSON object")
 
 
-def read_catalog(lines: DataFrame, strict: bool = True, line_col: str = "line") -> DataFrame:
+def read_catalog(lines: DataFrame, strict: bool = True, line_col: str = "line",
+                 columns: list[str] | None = None) -> DataFrame:
     """The catalog as typed rows (``line_no``, ``raw``, ``product_id``,
-    ``name``, ``category``, ``store_id``, ``price_amount``, ``name_text``).
+    ``name``, ``category``, ``store_id``, ``price_amount``, ``name_text``, or
+    only ``columns``).
 
     With ``strict`` the whole read fails on a malformed non-empty line;
-    otherwise such lines are dropped.
+    otherwise such lines are dropped. Naming ``columns`` keeps the
+    checkpoint small: search needs names, not the full document text.
     """
     parsed = parse_catalog(lines, line_col)
+    if columns is not None:
+        parsed = parsed.select(*columns, "valid")
     if strict:
         # Parse once: the check and every later use read the checkpoint in
         # the shared folder instead of parsing the text again.

@@ -15,9 +15,15 @@ from marketflow.sources.tables import read_table
 SNAPSHOT_COLUMNS = C.CATALOG_COLUMNS + ["name_text"]
 
 
-def catalog(spark: SparkSession, tables: str, strict: bool = True) -> DataFrame:
+# What search reads of each catalog line.
+SEARCH_COLUMNS = ["line_no", "product_id", "name", "name_text"]
+
+
+def catalog(spark: SparkSession, tables: str, strict: bool = True,
+            columns: list[str] | None = None) -> DataFrame:
     """The catalog with search columns, read strictly by default."""
-    return C.read_catalog(read_table(spark, tables, "catalog_lines"), strict=strict)
+    return C.read_catalog(read_table(spark, tables, "catalog_lines"), strict=strict,
+                          columns=columns)
 
 
 def read_catalog(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketflow.operators import popularity as POP
 from marketflow.operators import search as S
-from marketflow.plans.catalog import catalog, write_snapshot
+from marketflow.plans.catalog import SEARCH_COLUMNS, catalog, write_snapshot
 from marketflow.session import work_folder
 from marketflow.sources import topics as TOP
 from marketflow.sources import versioned
@@ -19,9 +19,14 @@ def _requests(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "search_requests")
 
 
+def _catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalog read strictly, keeping only what search needs."""
+    return catalog(spark, tables, columns=SEARCH_COLUMNS)
+
+
 def search_by_name(spark: SparkSession, tables: str, term: str = "НАУШНИКИ") -> DataFrame:
     """Catalog lines whose name contains ``term``, case folded."""
-    return S.search_by_name(catalog(spark, tables), term)\
+    return S.search_by_name(_catalog(spark, tables), term)\
         .select("line_no", "product_id", "name")
 
 
@@ -31,7 +36,7 @@ def serve_search(spark: SparkSession, tables: str, term: str = "наушники
 
     The catalog is read strictly first; when that fails nothing is logged.
     Returns the matching lines."""
-    rows = catalog(spark, tables)
+    rows = _catalog(spark, tables)
     location = queries_location or f"{work_folder(spark, 'serve_search')}/queries"
     event = spark.range(1).select(F.lit(term).alias("term"))
     logged = S.search_events(event)
@@ -42,27 +47,27 @@ def serve_search(spark: SparkSession, tables: str, term: str = "наушники
 
 def search_many(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct searched term against the catalog in one pass."""
-    return S.search_many(catalog(spark, tables), _requests(spark, tables))
+    return S.search_many(_catalog(spark, tables), _requests(spark, tables))
 
 
 def search_many_left(spark: SparkSession, tables: str) -> DataFrame:
     """As search_many, keeping terms with no hit."""
-    return S.search_many(catalog(spark, tables), _requests(spark, tables), how="left")
+    return S.search_many(_catalog(spark, tables), _requests(spark, tables), how="left")
 
 
 def search_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each search request with the number of catalog lines it returns."""
-    return S.search_hit_counts(catalog(spark, tables), _requests(spark, tables))
+    return S.search_hit_counts(_catalog(spark, tables), _requests(spark, tables))
 
 
 def zero_hit_terms(spark: SparkSession, tables: str) -> DataFrame:
     """Searched terms that match nothing, with how often and when."""
-    return S.zero_hit_terms(catalog(spark, tables), _requests(spark, tables))
+    return S.zero_hit_terms(_catalog(spark, tables), _requests(spark, tables))
 
 
 def product_search_exposure(spark: SparkSession, tables: str) -> DataFrame:
     """Per catalog line, the requests and distinct terms that reach it."""
-    return S.product_search_exposure(catalog(spark, tables), _requests(spark, tables))
+    return S.product_search_exposure(_catalog(spark, tables), _requests(spark, tables))
 
 
 def hourly_zero_hit_rate(spark: SparkSession, tables: str) -> DataFrame:

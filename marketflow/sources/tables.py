@@ -17,10 +17,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the default parallelism when the scan yields
-    fewer partitions, as a table stored in one Parquet row group does. A large
-    table already has at least that many splits and is left as it is."""
+    fewer than half that many partitions, as a table stored in one Parquet row
+    group does; parsing then uses every core. A large table has far more
+    splits than cores and is never reshuffled."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if 2 * df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import json as J
-from marketflow.operators.products import (BAD_UTF8, DOC, IS_OBJECT, MALFORMED_JSON, RAW,
-                                           with_document)
+from marketflow.operators.products import DOC, IS_OBJECT, MALFORMED_JSON, with_document
 
 
 def validate_files(files: DataFrame, content_col: str = "content") -> DataFrame:
@@ -56,6 +55,3 @@ def read_product_documents(spark, path: str, streaming: bool = False) -> DataFra
                      F.col("value").alias("raw"),
                      F.col("_metadata.file_modification_time").alias("modified_at"))
 
-
-__all__ = ["validate_files", "content_digests", "duplicate_files", "read_product_documents",
-           "BAD_UTF8", "RAW"]

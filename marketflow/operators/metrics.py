@@ -81,6 +81,7 @@ RULES: tuple[Rule, ...] = (
          "kafka_$1_$2_$3_percent", "GAUGE", (("$4", "$5"),)),
 )
 
+
 def _anchored(pattern: str) -> str:
     return f"^(?:{pattern})$"
 

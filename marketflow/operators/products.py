@@ -58,7 +58,7 @@ def with_document(df: DataFrame, column: str = "value", text: bool = False) -> D
         return parsed.withColumn(IS_OBJECT, J.is_json_object(F.col(RAW), F.col(DOC)))
 
 
-def structure_error(required: Sequence[str] = ()) :
+def structure_error(required: Sequence[str] = ()):
     """The first structural reason a record with document columns is refused,
     or null: ``invalid_utf8``, ``malformed_json``, then ``missing_key``."""
     doc = F.col(DOC)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pyarrow.parquet as pq
-import pytest
 
 from marketflow.operators import metrics as MET
 from marketflow.plans import metrics as MP

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from marketflow.operators import popularity as POP
 from marketflow.operators import sketches

@@ -40,8 +40,10 @@ def serve_search(spark: SparkSession, tables: str, term: str = "наушники
     location = queries_location or f"{work_folder(spark, 'serve_search')}/queries"
     event = spark.range(1).select(F.lit(term).alias("term"))
     logged = S.search_events(event)
-    base = TOP.next_offset(spark, location, "queries")
-    TOP.write_topic(TOP.to_envelope(logged, "queries", offset=F.lit(base)), location)
+    # One writer logs one event per call: the arrival time in microseconds is
+    # a rising offset and needs no scan of the topic.
+    TOP.write_topic(TOP.to_envelope(logged, "queries",
+                                    offset=F.unix_micros(F.current_timestamp())), location)
     return S.search_by_name(rows, term).select("line_no", "product_id", "name")
 
 

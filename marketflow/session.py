@@ -8,6 +8,7 @@ path, so that any executor or a restarted driver can reach them.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -61,18 +62,24 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/marketflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_CONF_LOCK = threading.RLock()
+
+
 @contextmanager
 def json_last_key_wins(spark: SparkSession):
     """Parse JSON objects with a repeated key keeping its last value.
 
     Spark fixes this choice when an expression is analysed, so DataFrames built
     inside the block keep it after the block ends; the previous session value
-    is restored afterwards.
+    is restored afterwards. A lock keeps threads that build DataFrames at the
+    same time (a stream's batch callback and the main thread) from restoring
+    the setting under each other.
     """
     key = "spark.sql.variant.allowDuplicateKeys"
-    previous = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+    with _CONF_LOCK:
+        previous = spark.conf.get(key, "false")
+        spark.conf.set(key, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)

@@ -128,7 +128,7 @@ def popularity_stream(events: DataFrame, counts_location: str, leaders_location:
         _write_once(changed.select("message", "counter"),
                     batch_folder(counts_location, writer, batch_id))
         candidates = changed.select("message", "counter")
-        previous = previous_leader(spark, leaders_location, batch_id)
+        previous = previous_leader(spark, leaders_location, batch_id, writer)
         if previous is not None:
             candidates = candidates.unionByName(previous)
         best = candidates.agg(best_by(F.col("counter"), F.col("message")).alias("b"))\
@@ -149,11 +149,24 @@ def popularity_stream(events: DataFrame, counts_location: str, leaders_location:
     return _start(counts, checkpoint, trigger, output_mode="update", batch=per_batch)
 
 
-def previous_leader(spark: SparkSession, leaders_location: str, batch_id: int) -> DataFrame | None:
-    """The leader recorded by the latest batch before ``batch_id``."""
-    if not fs.exists(spark, leaders_location):
+LEADER_SCHEMA = "message string, counter bigint, batch_id bigint"
+
+
+def previous_leader(spark: SparkSession, leaders_location: str, batch_id: int,
+                    writer: str | None = None) -> DataFrame | None:
+    """The leader recorded by the latest batch before ``batch_id``.
+
+    Micro-batch ids are consecutive and every batch records a leader (an
+    empty one before any valid event), so normally only the previous batch's
+    folder is read; the whole log is searched only when that folder is
+    missing."""
+    if batch_id == 0 or not fs.exists(spark, leaders_location):
         return None
-    leaders = spark.read.schema("message string, counter bigint, batch_id bigint")\
+    if writer is not None:
+        folder = batch_folder(leaders_location, writer, batch_id - 1)
+        if fs.exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.schema(LEADER_SCHEMA).parquet(folder).select("message", "counter")
+    leaders = spark.read.schema(LEADER_SCHEMA)\
         .option("recursiveFileLookup", "true").parquet(leaders_location)\
         .filter(F.col("batch_id") < batch_id)
     return leaders.orderBy(F.col("batch_id").desc()).limit(1).select("message", "counter")
@@ -207,31 +220,54 @@ def normalize_stream(samples: DataFrame, target_location: str, checkpoint: str,
     return _start(samples, checkpoint, trigger, batch=per_batch)
 
 
+OFFSET_SCHEMA = "next_offset bigint"
+
+
+def _next_offset(spark: SparkSession, goods_location: str, writer: str, batch_id: int) -> int:
+    """The first offset a batch may use: read from the one-row record the
+    previous batch left, so no batch scans the topic. Only a first batch (or
+    one whose predecessor left no record) finds it from the topic itself."""
+    record = f"{goods_location.rstrip('/')}/_offsets/batch={writer}-{batch_id - 1:012d}"
+    if batch_id > 0 and fs.exists(spark, f"{record}/_SUCCESS"):
+        row = spark.read.schema(OFFSET_SCHEMA).parquet(record).first()
+        if row is not None:
+            return int(row["next_offset"])
+    return TOP.next_offset(spark, goods_location, "goods")
+
+
 def ingest_stream(files: DataFrame, goods_location: str, quarantine_location: str,
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish each newly arrived valid product file once to the goods topic
     (key: the file path; value: one-line JSON) and quarantine invalid files.
 
     ``files`` has ``file_path``, ``content`` and ``modified_at``; offsets
-    continue the topic's, in modification-time order."""
+    continue the topic's, in modification-time order. Each batch records the
+    next free offset in a hidden ``_offsets`` folder of the topic (readers of
+    the topic skip it), so offsets are assigned without scanning the topic."""
     writer = _writer_id(checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = batch_folder(goods_location, writer, batch_id)
-        if fs.exists(spark, f"{folder}/_SUCCESS"):
+        record = f"{goods_location.rstrip('/')}/_offsets/batch={writer}-{batch_id:012d}"
+        if fs.exists(spark, f"{record}/_SUCCESS"):
             return
         checked = validate_files(batch).persist()
         try:
-            base = TOP.next_offset(spark, goods_location, "goods")
+            base = _next_offset(spark, goods_location, writer, batch_id)
             ordered = TOP.assign_offsets(checked.filter(F.col("valid")),
-                                         ["modified_at", "file_path"], base)
+                                         ["modified_at", "file_path"], base).persist()
             records = TOP.to_envelope(ordered, "goods", value="document", key="file_path",
                                       offset="offset")
             _write_once(checked.filter(~F.col("valid"))
                         .select("file_path", "reason", "modified_at", "content"),
                         batch_folder(quarantine_location, writer, batch_id))
             _write_once(records, folder)
+            last = ordered.agg(F.max("offset")).first()[0]
+            ordered.unpersist()
+            next_free = base if last is None else int(last) + 1
+            spark.createDataFrame([(next_free,)], OFFSET_SCHEMA).coalesce(1)\
+                .write.mode("overwrite").parquet(record)
         finally:
             checked.unpersist()
 

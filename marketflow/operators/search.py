@@ -14,6 +14,8 @@ set close to the true matches. The empty term matches every name.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,33 +29,73 @@ def search_by_name(catalog: DataFrame, term: str) -> DataFrame:
     return catalog.filter(T.contains_folded(T.fold(F.col("name_text")), folded))
 
 
-def match_folded(names: DataFrame, terms: DataFrame) -> DataFrame:
-    """All (term_folded, name_folded) pairs where the name contains the term.
+@dataclass(frozen=True)
+class NameIndex:
+    """What matching needs from a catalog, reusable across searches.
 
-    ``names`` has a column ``name_folded`` and ``terms`` a column
-    ``term_folded``; both are deduplicated here.
+    ``names``: distinct folded names with ``lines``, the catalog lines
+    carrying each; ``grams``: (``name_folded``, ``gram``) for every 1-, 2-
+    and 3-gram of each name; ``frequency``: ``names`` per ``gram``.
     """
-    names = names.select("name_folded").filter(F.col("name_folded").isNotNull()).distinct()
+    names: DataFrame
+    grams: DataFrame
+    frequency: DataFrame
+
+    @classmethod
+    def of_names(cls, names: DataFrame) -> "NameIndex":
+        """Index folded names (``name_folded``, optionally ``lines``)."""
+        counted = names.filter(F.col("name_folded").isNotNull()).groupBy("name_folded")
+        if "lines" in names.columns:
+            counted = counted.agg(F.sum("lines").alias("lines"))
+        else:
+            counted = counted.agg(F.count(F.lit(1)).alias("lines"))
+        grams = counted.select("name_folded",
+                               F.explode(T.name_grams(F.col("name_folded"))).alias("gram"))
+        frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
+        return cls(counted, grams, frequency)
+
+    @classmethod
+    def of_catalog(cls, catalog: DataFrame) -> "NameIndex":
+        """Index a catalog's searched names (``name_text``)."""
+        return cls.of_names(catalog.select(T.fold(F.col("name_text")).alias("name_folded")))
+
+    def write(self, root: str) -> None:
+        """Store the index as three Parquet tables under ``root``."""
+        self.names.write.parquet(f"{root}/names")
+        self.grams.write.parquet(f"{root}/grams")
+        self.frequency.write.parquet(f"{root}/frequency")
+
+    @classmethod
+    def read(cls, spark, root: str) -> "NameIndex":
+        return cls(spark.read.parquet(f"{root}/names"), spark.read.parquet(f"{root}/grams"),
+                   spark.read.parquet(f"{root}/frequency"))
+
+
+def match_terms(index: NameIndex, terms: DataFrame) -> DataFrame:
+    """All (term_folded, name_folded) pairs where the name contains the term;
+    ``terms`` has a column ``term_folded`` and is deduplicated here."""
     terms = terms.select("term_folded").filter(F.col("term_folded").isNotNull()).distinct()
-
-    grams = names.select("name_folded",
-                         F.explode(T.name_grams(F.col("name_folded"))).alias("gram"))
-    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
-
     keyed = terms.filter(F.length("term_folded") > 0)\
         .select("term_folded", F.explode(T.term_grams(F.col("term_folded"))).alias("gram"))
-    rarest = keyed.join(frequency, "gram", "left")\
+    rarest = keyed.join(index.frequency, "gram", "left")\
         .groupBy("term_folded")\
         .agg(F.min(F.struct(F.coalesce(F.col("names"), F.lit(0)).alias("names"),
                             F.col("gram").alias("gram"))).alias("key"))\
         .filter(F.col("key.names") > 0)\
         .select("term_folded", F.col("key.gram").alias("gram"))
-
-    candidates = rarest.join(grams, "gram")
+    candidates = rarest.join(index.grams, "gram")
     matched = candidates.filter(T.contains_folded(F.col("name_folded"), F.col("term_folded")))\
         .select("term_folded", "name_folded")
+    return matched.unionByName(_empty_term_pairs(index.names, terms))
 
-    return matched.unionByName(_empty_term_pairs(names, terms))
+
+def match_folded(names: DataFrame, terms: DataFrame) -> DataFrame:
+    """All (term_folded, name_folded) pairs where the name contains the term.
+
+    ``names`` has a column ``name_folded`` and ``terms`` a column
+    ``term_folded``; both are deduplicated here.
+    """
+    return match_terms(NameIndex.of_names(names.select("name_folded")), terms)
 
 
 def _empty_term_pairs(names: DataFrame, terms: DataFrame) -> DataFrame:
@@ -107,26 +149,28 @@ def search_many(catalog: DataFrame, requests: DataFrame, how: str = "inner") ->
     return hits.unionByName(missing)
 
 
-def hits_per_folded_term(catalog: DataFrame, terms: DataFrame) -> DataFrame:
+def hits_per_folded_term(index: NameIndex, terms: DataFrame) -> DataFrame:
     """``term_folded`` and ``hits``: matching catalog lines, duplicates each
     counted; only terms with at least one hit appear."""
-    pairs = folded_matches(catalog, terms)
-    lines_per_name = catalog.groupBy(T.fold(F.col("name_text")).alias("name_folded"))\
-        .agg(F.count(F.lit(1)).alias("lines"))
-    return pairs.join(lines_per_name, "name_folded").groupBy("term_folded")\
+    return match_terms(index, terms).join(index.names, "name_folded").groupBy("term_folded")\
         .agg(F.sum("lines").alias("hits"))
 
 
-def search_hit_counts(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request with ``hits``: the catalog lines its term returns (0 when
-    none). Terms are matched once per distinct folded term."""
+def hit_counts(index: NameIndex, requests: DataFrame) -> DataFrame:
+    """Each request with ``hits`` against an already built name index."""
     folded = requests.withColumn("term_folded", T.fold(F.col("term")))
-    hits = hits_per_folded_term(catalog, folded.select("term_folded"))
+    hits = hits_per_folded_term(index, folded.select("term_folded"))
     return folded.join(hits, "term_folded", "left")\
         .select("request_id", "term", "requested_at",
                 F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"))
 
 
+def search_hit_counts(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with ``hits``: the catalog lines its term returns (0 when
+    none). Terms are matched once per distinct folded term."""
+    return hit_counts(NameIndex.of_catalog(catalog), requests)
+
+
 def zero_hit_terms(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct terms as typed that match no catalog line, with how often
     and when they were searched."""

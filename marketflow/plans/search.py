@@ -82,8 +82,9 @@ def search_stream_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     work = work_folder(spark, "search_stream")
     snapshot = f"{work}/snapshot"
     write_snapshot(catalog(spark, tables), snapshot)
+    S.NameIndex.of_catalog(versioned.read_latest(spark, snapshot)).write(f"{work}/index")
     query = STREAM.search_hits_stream(stream_table(spark, tables, "search_requests"),
-                                      versioned.read_latest(spark, snapshot),
+                                      S.NameIndex.read(spark, f"{work}/index"),
                                       f"{work}/hits", f"{work}/checkpoint")
     query.awaitTermination()
     return STREAM.read_batches(spark, f"{work}/hits",

@@ -274,15 +274,15 @@ def ingest_stream(files: DataFrame, goods_location: str, quarantine_location: st
     return _start(files, checkpoint, trigger, batch=per_batch)
 
 
-def search_hits_stream(requests: DataFrame, catalog: DataFrame, output_location: str,
+def search_hits_stream(requests: DataFrame, index: S.NameIndex, output_location: str,
                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Answer a stream of search requests against a static catalog snapshot,
-    writing each request's hit count once."""
+    """Answer a stream of search requests against a catalog snapshot's name
+    index, built once, writing each request's hit count once. A micro-batch
+    only splits its own terms into n-grams and joins them to the index."""
     writer = _writer_id(checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_once(S.search_hit_counts(catalog, batch),
-                    batch_folder(output_location, writer, batch_id))
+        _write_once(S.hit_counts(index, batch), batch_folder(output_location, writer, batch_id))
 
     return _start(requests, checkpoint, trigger, batch=per_batch)
 

@@ -25,3 +25,34 @@ def best_by(count: Column, key: Column) -> Column:
     the smallest ``key`` in binary order: the minimum of (-count, key).
     Being a plain min, it aggregates partially before any shuffle."""
     return F.min(F.struct((-count).alias("neg"), key.alias("key")))
+
+
+# Tasks a hot key's rows are spread over by a salted join.
+SALT_BUCKETS = 32
+
+
+def salted_join(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner",
+                salt_from: list[str] | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join a large side whose ``on`` key may be hot to a side with few rows
+    per key.
+
+    Each large-side row gets a salt in [0, buckets) from a hash of
+    ``salt_from`` (or of all its columns), deterministic so a retried task
+    sends rows where they went before; the keyed side is copied once per salt.
+    A key holding a third of all rows is then handled by ``buckets`` tasks
+    instead of one, at the price of ``buckets`` copies of the keyed side.
+    """
+    columns = salt_from or big.columns
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int"))
+    copies = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def join_small_or_salted(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner",
+                         salt_from: list[str] | None = None,
+                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``keyed`` when a bounded count shows it is small; otherwise a
+    salted shuffle join."""
+    if not keyed.isStreaming and keyed.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(keyed), on, how)
+    return salted_join(big, keyed, on, how, salt_from)

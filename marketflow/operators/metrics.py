@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.operators.common import broadcast_if_small
+from marketflow.operators.common import join_small_or_salted
 
 
 @dataclass(frozen=True)
@@ -148,10 +148,11 @@ def normalize_metrics(samples: DataFrame) -> DataFrame:
     ``value``; unmatched samples are dropped, repeated rows kept.
 
     The distinct beans are normalized, then joined back to the samples; the
-    bean table is broadcast after its size is checked, so the samples are not
-    shuffled and a hot bean costs nothing extra."""
-    beans = broadcast_if_small(bean_series(samples).filter(F.col("_series").isNotNull()))
-    return _project(samples.join(beans, "bean"))
+    bean table is broadcast after its size is checked (so the samples are not
+    shuffled), or else joined with the samples salted, so a hot bean is spread
+    over many tasks."""
+    beans = bean_series(samples).filter(F.col("_series").isNotNull())
+    return _project(join_small_or_salted(samples, beans, "bean"))
 
 
 def normalize_rows(samples: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import json as J
-from marketflow.operators.common import broadcast_if_small
+from marketflow.operators.common import join_small_or_salted
 from marketflow.session import json_last_key_wins
 
 # Categories that may not be sold when no table of them is given: weapons
@@ -125,15 +125,17 @@ def mark_blocked(documents: DataFrame, blocked: DataFrame) -> DataFrame:
 
     The match is exact (case, spaces and Unicode form matter). The blocked
     table is deduplicated and broadcast when its size is checked to be small,
-    else joined by a shuffle.
+    else joined by a salted shuffle, since one category may hold a third of
+    all records.
     """
-    names = blocked.select(F.col("category").alias("_blocked_category"))\
-        .filter(F.col("_blocked_category").isNotNull()).distinct()
-    names = broadcast_if_small(names)
+    names = blocked.select("category").filter(F.col("category").isNotNull()).distinct()\
+        .withColumn("_blocked", F.lit(True))
     with_cat = documents.withColumn("category", J.string_field(F.col(DOC), "category"))
-    joined = with_cat.join(names, with_cat["category"] == names["_blocked_category"], "left")
-    return joined.withColumn("blocked", F.col("_blocked_category").isNotNull())\
-        .drop("_blocked_category")
+    joined = join_small_or_salted(with_cat, names, "category", "left",
+                                  salt_from=[c for c in ("topic", "partition", "offset")
+                                             if c in with_cat.columns] or None)
+    return joined.withColumn("blocked", F.coalesce(F.col("_blocked"), F.lit(False)))\
+        .drop("_blocked")
 
 
 def classify_goods(df: DataFrame, blocked: DataFrame, column: str = "value",

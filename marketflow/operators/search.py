@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import text as T
+from marketflow.operators.common import salted_join
 from marketflow.functions.time import utc_hour_start
 
 
@@ -160,7 +161,8 @@ def hit_counts(index: NameIndex, requests: DataFrame) -> DataFrame:
     """Each request with ``hits`` against an already built name index."""
     folded = requests.withColumn("term_folded", T.fold(F.col("term")))
     hits = hits_per_folded_term(index, folded.select("term_folded"))
-    return folded.join(hits, "term_folded", "left")\
+    # One row per term on the right; a hot term on the left is salted.
+    return salted_join(folded, hits, "term_folded", "left", salt_from=["request_id"])\
         .select("request_id", "term", "requested_at",
                 F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"))
 
@@ -191,7 +193,8 @@ def product_search_exposure(catalog: DataFrame, requests: DataFrame) -> DataFram
         F.sum("requests").alias("requests"), F.sum("terms").alias("distinct_terms"))
     lines = catalog.select("line_no", "product_id",
                            T.fold(F.col("name_text")).alias("name_folded"))
-    return lines.join(per_name, "name_folded")\
+    # One row per name on the right; a name shared by many lines is salted.
+    return salted_join(lines, per_name, "name_folded", salt_from=["line_no"])\
         .select("line_no", "product_id", F.col("requests").cast("bigint"),
                 F.col("distinct_terms").cast("bigint"))
 

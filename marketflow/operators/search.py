@@ -228,3 +228,12 @@ def term_variants(requests: DataFrame) -> DataFrame:
         .filter(F.col("variants") >= 2)\
         .select("term_folded", "variants", "requests", F.col("top.key").alias("top_variant"),
                 (-F.col("top.neg")).alias("top_variant_requests"))
+
+
+def index_stats(index: NameIndex) -> DataFrame:
+    """Per n-gram length: distinct keys, (name, key) entries, and the most
+    names any one key covers, to size the bulk-search join and spot keys hot
+    enough to need skew handling."""
+    return index.frequency.groupBy(F.length("gram").alias("gram_length")).agg(
+        F.count(F.lit(1)).alias("grams"), F.sum("names").alias("entries"),
+        F.max("names").alias("max_names_per_gram"))

@@ -189,3 +189,8 @@ GROUP BY c.line_no
 def search_term_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Terms searched in several spellings that search treats as one."""
     return S.term_variants(_requests(spark, tables))
+
+
+def catalog_name_index_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Size of the catalog's name n-gram index, per n-gram length."""
+    return S.index_stats(S.NameIndex.of_catalog(_catalog(spark, tables)))

@@ -151,3 +151,11 @@ def test_term_variants_match_brute_force(spark, odd):
                               r["top_variant_requests"])
            for r in SP.search_term_variants(spark, odd).collect()}
     assert got == want and len(want) > 0
+
+
+def test_index_stats_count_grams(spark):
+    lines = _lines(spark, [json.dumps({"name": "abca"}), json.dumps({"name": "AB"}), ""])
+    rows = {r["gram_length"]: (r["grams"], r["entries"], r["max_names_per_gram"])
+            for r in S.index_stats(S.NameIndex.of_catalog(C.read_catalog(lines))).collect()}
+    # abca: a b c | ab bc ca | abc bca ; ab: a b | ab
+    assert rows == {1: (3, 5, 2), 2: (3, 4, 2), 3: (2, 2, 1)}

@@ -159,3 +159,22 @@ def test_index_stats_count_grams(spark):
             for r in S.index_stats(S.NameIndex.of_catalog(C.read_catalog(lines))).collect()}
     # abca: a b c | ab bc ca | abc bca ; ab: a b | ab
     assert rows == {1: (3, 5, 2), 2: (3, 4, 2), 3: (2, 2, 1)}
+
+
+def test_read_catalog_fields_match_brute_force(spark, odd):
+    from decimal import Decimal
+    from marketflow.plans import catalog as CP2
+    lines = [(r["line_no"], r["line"]) for r in _table(f"{odd}/catalog_lines.parquet")]
+    want = {}
+    for line_no, doc in brute.catalog_rows(lines, strict=True):
+        price = doc.get("price")
+        amount = price.get("amount") if isinstance(price, dict) else None
+        if isinstance(amount, bool) or not isinstance(amount, (int, float)):
+            amount = None
+        want[line_no] = (brute.json_string(doc, "product_id"), brute.json_string(doc, "name"),
+                         brute.json_string(doc, "category"), brute.json_string(doc, "store_id"),
+                         None if amount is None else round(Decimal(str(amount)), 2))
+    got = {r["line_no"]: (r["product_id"], r["name"], r["category"], r["store_id"],
+                          r["price_amount"])
+           for r in CP2.read_catalog(spark, odd).collect()}
+    assert got == want

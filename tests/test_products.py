@@ -177,3 +177,20 @@ def test_store_moderation_rates_add_up(spark, odd):
             r["blocked_category"]
         assert r["allowed"] + refused == r["records"]
         assert abs(r["refused_share"] - refused / r["records"]) < 1e-12
+
+
+def test_product_table_matches_brute_force(spark, odd):
+    expected = brute.moderation(_table(f"{odd}/goods.parquet"))
+    winners, versions = {}, {}
+    for offset, (outcome, doc) in expected.items():
+        pid = brute.json_string(doc, "product_id")
+        if outcome != "allowed" or pid is None:
+            continue
+        versions[pid] = versions.get(pid, 0) + 1
+        if pid not in winners or offset > winners[pid][0]:
+            winners[pid] = (offset, doc)
+    got = {r["product_id"]: r for r in G.merge_goods_into_products(spark, odd).collect()}
+    assert set(got) == set(winners)
+    for pid, (offset, doc) in winners.items():
+        assert got[pid]["offset"] == offset and got[pid]["versions"] == versions[pid]
+        assert json.loads(got[pid]["value"]) == doc

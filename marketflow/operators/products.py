@@ -138,6 +138,15 @@ def mark_blocked(documents: DataFrame, blocked: DataFrame) -> DataFrame:
         .drop("_blocked")
 
 
+def filter_blocked_categories(documents: DataFrame, blocked: DataFrame
+                              ) -> tuple[DataFrame, DataFrame]:
+    """Split well-formed documents (from :func:`split_malformed`) into
+    (allowed, blocked) by exact category match; see :func:`mark_blocked`."""
+    marked = mark_blocked(documents, blocked)
+    return marked.filter(~F.col("blocked")).drop("blocked"), \
+        marked.filter(F.col("blocked")).drop("blocked")
+
+
 def classify_goods(df: DataFrame, blocked: DataFrame, column: str = "value",
                    text: bool = False) -> DataFrame:
     """Moderation outcome of every record.

@@ -181,6 +181,6 @@ def sink_catalog(spark: SparkSession, tables: str) -> DataFrame:
                                     offset="offset", timestamp="timestamp"),
                     f"{work}/filtered_goods")
     filtered = TOP.read_topic(spark, f"{work}/filtered_goods", streaming=True)
-    STREAM.catalog_sink(filtered, f"{work}/catalog", f"{work}/checkpoint").awaitTermination()
+    STREAM.append_catalog(filtered, f"{work}/catalog", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/catalog")\
         .select(F.col("line_no").alias("offset"), "line")

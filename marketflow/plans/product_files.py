@@ -86,7 +86,7 @@ def catalog_from_product_files(spark: SparkSession, tables: str) -> DataFrame:
                                    f"{work}/moderate_checkpoint")
     query.awaitTermination()
     filtered = TOP.read_topic(spark, f"{work}/filtered_goods", streaming=True)
-    STREAM.catalog_sink(filtered, f"{work}/catalog", f"{work}/catalog_checkpoint")\
+    STREAM.append_catalog(filtered, f"{work}/catalog", f"{work}/catalog_checkpoint")\
         .awaitTermination()
     lines = spark.read.parquet(f"{work}/catalog")
     sources = goods.select(F.col("offset").alias("line_no"),

@@ -86,7 +86,7 @@ def moderate_stream(goods: DataFrame, blocked: DataFrame, filtered_location: str
     return _start(goods, checkpoint, trigger, batch=per_batch)
 
 
-def catalog_sink(filtered: DataFrame, catalog_location: str, checkpoint: str,
+def append_catalog(filtered: DataFrame, catalog_location: str, checkpoint: str,
                  fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
     """Append each filtered record to the catalog as one line.
 

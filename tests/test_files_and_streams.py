@@ -110,7 +110,7 @@ def test_moderation_stream_equals_batch_across_a_restart(spark, odd, scratch):
     # The catalog sink appends each filtered record once, also when rerun.
     for _ in range(2):
         filtered = TOP.read_topic(spark, f"{scratch}/filtered", streaming=True)
-        STREAM.catalog_sink(filtered, f"{scratch}/catalog", f"{scratch}/catalog_cp")\
+        STREAM.append_catalog(filtered, f"{scratch}/catalog", f"{scratch}/catalog_cp")\
             .awaitTermination()
     lines = spark.read.parquet(f"{scratch}/catalog")
     assert lines.count() == len(want)
@@ -173,7 +173,7 @@ def test_catalog_written_as_json_lines_reads_back(spark, scratch):
                                     ENVELOPE)
     TOP.write_topic(records, f"{scratch}/filtered")
     stream = TOP.read_topic(spark, f"{scratch}/filtered", streaming=True)
-    STREAM.catalog_sink(stream, f"{scratch}/catalog", f"{scratch}/cp", fmt="text")\
+    STREAM.append_catalog(stream, f"{scratch}/catalog", f"{scratch}/cp", fmt="text")\
         .awaitTermination()
     catalog = load_catalog(spark, f"{scratch}/catalog")
     assert sorted(r["name"] for r in catalog.collect()) == ["Ёлка", "Часы"]

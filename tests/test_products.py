@@ -194,3 +194,12 @@ def test_product_table_matches_brute_force(spark, odd):
     for pid, (offset, doc) in winners.items():
         assert got[pid]["offset"] == offset and got[pid]["versions"] == versions[pid]
         assert json.loads(got[pid]["value"]) == doc
+
+
+def test_filter_blocked_categories_splits_documents(spark):
+    goods = spark.createDataFrame(envelope_rows(['{"category":"Оружие"}', '{"category":"Дом"}',
+                                                 '{"category":null}']), ENVELOPE)
+    documents, _ = P.split_malformed(goods)
+    allowed, blocked = P.filter_blocked_categories(documents, P.blocked_table(spark))
+    assert sorted(r["offset"] for r in allowed.collect()) == [1, 2]
+    assert [r["offset"] for r in blocked.collect()] == [0]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketflow.functions.time import utc_hour_start
 from marketflow.operators import popularity as POP
 from marketflow.operators import products as P
 from marketflow.operators import search as S
@@ -180,6 +181,38 @@ def final_counts(spark: SparkSession, counts_location: str) -> DataFrame:
         .groupBy("message").agg(F.max("counter").alias("counter"))
 
 
+HOURLY_SCHEMA = "hour_start timestamp, message string, events bigint"
+
+
+def hourly_counts_stream(events: DataFrame, counts_location: str, checkpoint: str,
+                         dedupe: bool = True, trigger: dict | None = None) -> StreamingQuery:
+    """Count valid search events per UTC hour of their timestamp and exact
+    message as they arrive.
+
+    No watermark is set, so a record however late still counts in the hour
+    its timestamp names; the counts live in checkpointed state. Each batch
+    writes the counts it changed; :func:`final_hourly_counts` reads the log
+    back."""
+    valid = POP.parse_search_events(events)
+    keyed = valid.select(*POP.EVENT_KEY, "timestamp", "message")
+    if dedupe:
+        keyed = keyed.dropDuplicates(POP.EVENT_KEY)
+    counts = keyed.groupBy(utc_hour_start(F.col("timestamp")).alias("hour_start"), "message")\
+        .agg(F.count(F.lit(1)).alias("events"))
+    writer = _writer_id(checkpoint)
+
+    def per_batch(changed: DataFrame, batch_id: int) -> None:
+        _write_once(changed, batch_folder(counts_location, writer, batch_id))
+
+    return _start(counts, checkpoint, trigger, output_mode="update", batch=per_batch)
+
+
+def final_hourly_counts(spark: SparkSession, counts_location: str) -> DataFrame:
+    """Hourly counts from the changed-count log: the largest each reached."""
+    return read_batches(spark, counts_location, HOURLY_SCHEMA)\
+        .groupBy("hour_start", "message").agg(F.max("events").alias("events"))
+
+
 def consume_new(records: DataFrame, output_location: str, checkpoint: str) -> list[str]:
     """Hand over the records this consumer has not seen yet, starting at the
     earliest on first use. Each consumer keeps its own checkpoint; one call

@@ -170,3 +170,17 @@ def test_hourly_counts_match_brute_force(spark, odd):
     got = {(r["hour_start"], r["message"]): r["events"]
            for r in PP.hourly_search_counts(spark, odd).collect()}
     assert got == dict(want)
+
+
+def test_hourly_stream_equals_batch_across_a_restart(spark, odd, scratch):
+    from pyspark.sql import functions as F
+    events = spark.read.parquet(f"{odd}/search_events.parquet")
+    cut = events.approxQuantile("offset", [0.5], 0.0)[0]
+    for part in (events.filter(F.col("offset") <= cut), events.filter(F.col("offset") > cut)):
+        part.write.mode("append").parquet(f"{scratch}/queries")
+        stream = TOP.read_topic(spark, f"{scratch}/queries", streaming=True)
+        STREAM.hourly_counts_stream(stream, f"{scratch}/hourly", f"{scratch}/cp")\
+            .awaitTermination()
+    got = sorted(tuple(r) for r in STREAM.final_hourly_counts(spark, f"{scratch}/hourly")
+                 .collect())
+    assert got == sorted(tuple(r) for r in PP.hourly_search_counts(spark, odd).collect())

@@ -39,3 +39,24 @@ def partition_summary(records: DataFrame, topic: str, offset_col: str = "offset"
         F.max(offset_col).alias("max_offset"),
         F.coalesce(F.sum(number), F.lit(0)).cast("bigint").alias("value_sum"),
         F.count(F.when(~F.coalesce(digits, F.lit(False)), 1)).alias("bad_values"))
+
+
+def copy_gaps(source: DataFrame, copy: DataFrame, topic: str) -> DataFrame:
+    """Per partition of ``topic``: source records, copied records, records
+    missing from the copy and copied records the source does not have (or
+    whose value differs), matched by (partition, offset)."""
+    src = source.filter(F.col("topic") == topic)\
+        .select("partition", "offset", F.col("value").alias("source_value"))
+    dst = copy.filter(F.col("topic") == topic)\
+        .select("partition", F.col("source_offset").alias("offset"),
+                F.col("value").alias("copy_value"))
+    both = src.withColumn("_in_source", F.lit(True))\
+        .join(dst.withColumn("_in_copy", F.lit(True)), ["partition", "offset"], "full_outer")
+    in_source = F.coalesce(F.col("_in_source"), F.lit(False))
+    in_copy = F.coalesce(F.col("_in_copy"), F.lit(False))
+    same = F.col("source_value").eqNullSafe(F.col("copy_value"))
+    return both.groupBy("partition").agg(
+        F.count(F.when(in_source, 1)).alias("source_records"),
+        F.count(F.when(in_copy, 1)).alias("copied_records"),
+        F.count(F.when(in_source & ~in_copy, 1)).alias("missing"),
+        F.count(F.when(in_copy & (~in_source | ~same), 1)).alias("unexpected"))

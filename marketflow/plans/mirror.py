@@ -40,3 +40,14 @@ FROM mirror_source
 WHERE topic = 'topic-to-mirror'
 GROUP BY "partition"
 """
+
+
+def mirror_lag(spark: SparkSession, tables: str, pattern: str = MIRROR_PATTERN) -> DataFrame:
+    """Mirror the allow-listed topic with the checkpointed stream, then check
+    the copy against its source per partition: what is missing or does not
+    belong."""
+    work = work_folder(spark, "mirror_lag")
+    STREAM.mirror_stream(stream_table(spark, tables, "mirror_source"), pattern,
+                         f"{work}/copy", f"{work}/checkpoint").awaitTermination()
+    return M.copy_gaps(read_table(spark, tables, "mirror_source"),
+                       spark.read.parquet(f"{work}/copy"), pattern)

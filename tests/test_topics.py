@@ -93,3 +93,22 @@ def test_consumer_reads_only_new_records(spark, scratch):
         .write.mode("append").parquet(source)
     assert run() == [2]
     assert run() == []
+
+
+def test_copy_gaps_find_missing_and_unexpected_records(spark):
+    source = spark.createDataFrame(envelope_rows(["1", "2", "3"], "topic-to-mirror") +
+                                   envelope_rows(["9"], "other"), ENVELOPE)
+    copy = MIR.select_mirrored(source, "topic-to-mirror").filter("source_offset != 1")
+    extra = spark.createDataFrame([(None, bytearray(b"x"), "topic-to-mirror", 0, 7)],
+                                  "key binary, value binary, topic string, partition int, "
+                                  "source_offset bigint")
+    changed = copy.filter("source_offset = 2").withColumn("value", copy.value.substr(1, 0))
+    gaps = MIR.copy_gaps(source, copy.filter("source_offset != 2").unionByName(changed)
+                         .unionByName(extra), "topic-to-mirror").collect()
+    assert [tuple(r) for r in gaps] == [(0, 3, 3, 1, 2)]
+
+
+def test_mirror_lag_of_a_faithful_copy_is_zero(spark, odd):
+    rows = MP.mirror_lag(spark, odd).collect()
+    assert rows and all(r["missing"] == 0 and r["unexpected"] == 0 for r in rows)
+    assert all(r["source_records"] == r["copied_records"] for r in rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketflow.functions.time import utc_day
 from marketflow.operators import products as P
 from marketflow.session import work_folder
 from marketflow.sources import topics as TOP
@@ -104,6 +105,19 @@ def store_moderation_rates(spark: SparkSession, tables: str) -> DataFrame:
                     1.0 - F.col(P.ALLOWED).cast("double") / F.col("records"))
 
 
+def store_moderation_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per store and UTC day of the record's timestamp: goods records, those
+    forwarded, those refused for each reason and the refused share."""
+    judged = _judged(spark, tables).withColumn("day", utc_day(F.col("timestamp")))
+    counts = [F.count(F.lit(1)).alias("records")]
+    for outcome in (P.ALLOWED, P.INVALID_UTF8, P.MALFORMED_JSON, P.MISSING_KEY,
+                    P.BLOCKED_CATEGORY):
+        counts.append(F.count(F.when(F.col("outcome") == outcome, 1)).alias(outcome))
+    return judged.groupBy("store_id", "day").agg(*counts)\
+        .withColumn("refused_share",
+                    1.0 - F.col(P.ALLOWED).cast("double") / F.col("records"))
+
+
 def goods_resubmissions(spark: SparkSession, tables: str) -> DataFrame:
     """Products published to goods more than once: how often, how many
     different documents (compared as parsed JSON) and the offset range."""

@@ -203,3 +203,14 @@ def test_filter_blocked_categories_splits_documents(spark):
     allowed, blocked = P.filter_blocked_categories(documents, P.blocked_table(spark))
     assert sorted(r["offset"] for r in allowed.collect()) == [1, 2]
     assert [r["offset"] for r in blocked.collect()] == [0]
+
+
+def test_store_moderation_trend_adds_up_to_rates(spark, odd):
+    trend = G.store_moderation_trend(spark, odd).collect()
+    rates = {r["store_id"]: r for r in G.store_moderation_rates(spark, odd).collect()}
+    totals = {}
+    for r in trend:
+        t = totals.setdefault(r["store_id"], [0, 0])
+        t[0] += r["records"]
+        t[1] += r["allowed"]
+    assert totals == {s: [r["records"], r["allowed"]] for s, r in rates.items()}

@@ -9,17 +9,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most
-    ``max_rows`` rows; a larger side is left to a shuffle join. The check
-    reads at most ``max_rows + 1`` rows."""
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def best_by(count: Column, key: Column) -> Column:
     """An aggregate picking the row with the largest ``count``, ties going to
     the smallest ``key`` in binary order: the minimum of (-count, key).

@@ -189,3 +189,27 @@ def document_ids(df: DataFrame, column: str = "value", text: bool = False) -> Da
         .withColumn("document", J.canonical_json(doc))\
         .withColumn("updated_at", J.iso_timestamp(J.string_field(doc, "updated_at")))\
         .drop(RAW, DOC, BAD_UTF8, IS_OBJECT)
+
+
+def _json_type(kind):
+    """Spark's Variant schema name reduced to the JSON type."""
+    return (F.when(kind == "STRING", F.lit("string"))
+            .when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
+                  F.lit("number"))
+            .when(kind == "BOOLEAN", F.lit("boolean"))
+            .when(kind == "VOID", F.lit("null"))
+            .when(kind.startswith("ARRAY"), F.lit("array"))
+            .when(kind.startswith("OBJECT"), F.lit("object")))
+
+
+def field_types(df: DataFrame, column: str = "value", text: bool = False) -> DataFrame:
+    """Per top-level field and JSON type: how many valid documents carry the
+    field with that type (a repeated key counts once, with its last value).
+    Fields are exploded with ``variant_explode`` and counted with a partial
+    aggregate, so a field present in every document is no hot spot."""
+    docs = with_document(df, column, text).filter(F.col(IS_OBJECT)).select(DOC)
+    spark = df.sparkSession
+    fields = docs.lateralJoin(spark.tvf.variant_explode(F.col(DOC).outer()))
+    return fields.groupBy(F.col("key").alias("field"),
+                          _json_type(F.schema_of_variant("value")).alias("json_type"))\
+        .agg(F.count(F.lit(1)).alias("documents"))

@@ -118,6 +118,12 @@ def store_moderation_trend(spark: SparkSession, tables: str) -> DataFrame:
                     1.0 - F.col(P.ALLOWED).cast("double") / F.col("records"))
 
 
+def goods_field_type_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per top-level product field and JSON type, the goods documents that
+    carry it, to find producers sending mistyped fields (a price as text)."""
+    return P.field_types(_goods(spark, tables))
+
+
 def goods_resubmissions(spark: SparkSession, tables: str) -> DataFrame:
     """Products published to goods more than once: how often, how many
     different documents (compared as parsed JSON) and the offset range."""

@@ -214,3 +214,27 @@ def test_store_moderation_trend_adds_up_to_rates(spark, odd):
         t[0] += r["records"]
         t[1] += r["allowed"]
     assert totals == {s: [r["records"], r["allowed"]] for s, r in rates.items()}
+
+
+def _json_type(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    return {str: "string", list: "array", dict: "object"}[type(v)]
+
+
+def test_field_types_match_brute_force(spark, odd):
+    expected = brute.moderation(_table(f"{odd}/goods.parquet"))
+    want = {}
+    for outcome, doc in expected.values():
+        if doc is None:
+            continue
+        for key, value in doc.items():
+            k = (key, _json_type(value))
+            want[k] = want.get(k, 0) + 1
+    got = {(r["field"], r["json_type"]): r["documents"]
+           for r in G.goods_field_type_report(spark, odd).collect()}
+    assert got == want

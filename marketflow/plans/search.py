@@ -194,3 +194,21 @@ def search_term_variants(spark: SparkSession, tables: str) -> DataFrame:
 def catalog_name_index_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Size of the catalog's name n-gram index, per n-gram length."""
     return S.index_stats(S.NameIndex.of_catalog(_catalog(spark, tables)))
+
+SEARCH_MANY_LEFT_SQL = f"""
+WITH {_CATALOG_NAMES_SQL},
+terms AS (SELECT term, count(*) AS requests FROM search_requests GROUP BY term)
+SELECT t.term, c.line_no, c.product_id, c.name, t.requests
+FROM terms t LEFT JOIN catalog c ON contains(lower(c.name_text), lower(t.term))
+"""
+
+# Cross-check SQL (DuckDB): typed spellings that fold to the same search.
+SEARCH_TERM_VARIANTS_SQL = """
+WITH per_term AS (SELECT term, count(*) AS requests FROM search_requests GROUP BY term)
+SELECT lower(term) AS term_folded, count(*) AS variants, sum(requests) AS requests,
+       first(term ORDER BY requests DESC, term ASC) AS top_variant,
+       max(requests) AS top_variant_requests
+FROM per_term
+GROUP BY lower(term)
+HAVING count(*) >= 2
+"""

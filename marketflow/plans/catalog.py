@@ -72,3 +72,37 @@ def catalog_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Catalog lines and distinct products per exact category."""
     return _lenient(spark, tables).groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("product_id").alias("products"))
+
+
+# Cross-check SQL (DuckDB): catalog lines and distinct products per category.
+CATALOG_CATEGORY_COUNTS_SQL = """
+SELECT CASE WHEN json_type(line, '$.category') = 'VARCHAR'
+            THEN json_extract_string(line, '$.category') END AS category,
+       count(*) AS lines,
+       count(DISTINCT CASE WHEN json_type(line, '$.product_id') = 'VARCHAR'
+                           THEN json_extract_string(line, '$.product_id') END) AS products
+FROM catalog_lines
+WHERE line <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+GROUP BY 1
+"""
+
+# Cross-check SQL (DuckDB): the last catalog line of each product id.
+CATALOG_LATEST_BY_PRODUCT_SQL = """
+WITH lines AS (
+    SELECT line_no, line, json_extract_string(line, '$.product_id') AS product_id,
+           CASE WHEN json_type(line, '$.name') = 'VARCHAR'
+                THEN json_extract_string(line, '$.name') END AS name,
+           CASE WHEN json_type(line, '$.category') = 'VARCHAR'
+                THEN json_extract_string(line, '$.category') END AS category
+    FROM catalog_lines
+    WHERE line <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+      AND json_type(line, '$.product_id') = 'VARCHAR'
+),
+latest AS (
+    SELECT product_id, max(line_no) AS line_no, count(*) AS versions
+    FROM lines
+    GROUP BY product_id
+)
+SELECT l.product_id, l.line_no, l.line, l.name, l.category, latest.versions
+FROM latest JOIN lines l USING (product_id, line_no)
+"""

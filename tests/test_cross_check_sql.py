@@ -9,6 +9,7 @@ import math
 import duckdb
 import pytest
 
+from marketflow.plans import catalog as CP
 from marketflow.plans import metrics as MP
 from marketflow.plans import mirror as MIR
 from marketflow.plans import product_files as PF
@@ -19,6 +20,8 @@ TABLES = ["catalog_lines", "search_requests", "mirror_source", "recommendations"
           "product_files", "metric_samples"]
 
 CASES = [
+    (CP.catalog_category_counts, CP.CATALOG_CATEGORY_COUNTS_SQL),
+    (CP.catalog_latest_by_product, CP.CATALOG_LATEST_BY_PRODUCT_SQL),
     (SP.search_hit_counts, SP.SEARCH_HIT_COUNTS_SQL),
     (SP.zero_hit_terms, SP.ZERO_HIT_TERMS_SQL),
     (SP.hourly_zero_hit_rate, SP.HOURLY_ZERO_HIT_RATE_SQL),

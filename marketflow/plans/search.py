@@ -212,3 +212,9 @@ FROM per_term
 GROUP BY lower(term)
 HAVING count(*) >= 2
 """
+
+# Cross-check SQL (DuckDB): one search event per request.
+LOG_SEARCHES_SQL = """
+SELECT request_id, CAST(json_object('message', term) AS VARCHAR) AS value
+FROM search_requests
+"""

@@ -28,6 +28,7 @@ CASES = [
     (SP.search_many, SP.SEARCH_MANY_SQL),
     (SP.search_many_left, SP.SEARCH_MANY_LEFT_SQL),
     (SP.search_term_variants, SP.SEARCH_TERM_VARIANTS_SQL),
+    (SP.log_searches, SP.LOG_SEARCHES_SQL),
     (SP.product_search_exposure, SP.PRODUCT_SEARCH_EXPOSURE_SQL),
     (MIR.mirror_partition_summary, MIR.MIRROR_PARTITION_SUMMARY_SQL),
     (RP.latest_recommendation, RP.LATEST_RECOMMENDATION_SQL),

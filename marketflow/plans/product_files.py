@@ -103,3 +103,8 @@ FROM product_files
 GROUP BY content
 HAVING count(*) >= 2
 """
+
+# Cross-check SQL (DuckDB): files read whole, one row per file.
+READ_PRODUCT_DOCUMENTS_SQL = """
+SELECT file_path AS source_file, content AS raw FROM product_files
+"""

@@ -34,6 +34,7 @@ CASES = [
     (RP.latest_recommendation, RP.LATEST_RECOMMENDATION_SQL),
     (RP.recommendation_changes, RP.RECOMMENDATION_CHANGES_SQL),
     (PF.duplicate_product_files, PF.DUPLICATE_PRODUCT_FILES_SQL),
+    (PF.read_product_documents, PF.READ_PRODUCT_DOCUMENTS_SQL),
     (MP.unmatched_metric_beans, MP.UNMATCHED_METRIC_BEANS_SQL),
 ]
 

@@ -116,7 +116,8 @@ def recommend_from_search_requests(spark: SparkSession, tables: str) -> DataFram
     log_search_requests(_requests(spark, tables), f"{work}/queries")
     events = TOP.read_topic(spark, f"{work}/queries")
     counts = POP.count_searches(POP.parse_search_events(events))
-    leader = POP.top_searches(counts, 1)
+    # One row, published and returned: computed once.
+    leader = POP.top_searches(counts, 1).checkpoint()
     TOP.write_topic(TOP.to_envelope(leader, "recommendations", value="message",
                                     offset=F.lit(0)), f"{work}/recommendations")
     return leader.select(F.col("message").alias("recommendation"), "counter")

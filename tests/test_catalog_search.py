@@ -178,3 +178,10 @@ def test_read_catalog_fields_match_brute_force(spark, odd):
                           r["price_amount"])
            for r in CP2.read_catalog(spark, odd).collect()}
     assert got == want
+
+
+def test_recommendation_from_requests_matches_brute_force(spark, odd):
+    requests = Counter(r["term"] for r in _table(f"{odd}/search_requests.parquet"))
+    (term, count), = brute.ranked(requests, 1)
+    rows = SP.recommend_from_search_requests(spark, odd).collect()
+    assert [(r["recommendation"], r["counter"]) for r in rows] == [(term, count)]

@@ -34,3 +34,12 @@ def test_top_k_is_planned_without_a_full_sort(spark, small):
 def test_document_is_parsed_once(spark, small):
     plan = _plan(G.moderation_rejects(spark, small))
     assert plan.count("parseJson") == 1
+
+
+def test_spread_only_reshuffles_under_split_input(spark):
+    from marketflow.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread(many) is many

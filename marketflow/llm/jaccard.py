@@ -99,11 +99,21 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(choose, "doc_id long, node long, n int, asked int, short int, prefix array<long>")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of set keys whose sets are similar enough, compared in full."""
+def _similar(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of set keys whose sets are similar enough, compared in full.
+    One document of each set is read again; its text travels compressed."""
+    codec = "zstd"
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = [(x.as_py() or "").encode() for x in batch.column(1)]
+            yield pa.record_batch({"doc_id": batch.column(0), "n_bytes": pa.array(map(len, raw), pa.int64()), "body": pa.array(
+                [pa.compress(x, codec, asbytes=True) for x in raw], pa.binary())})
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch.column(0), size))
+            found = list(shingle_sets(pa.array([pa.decompress(x.as_py(), n.as_py(), codec, asbytes=True).decode() for n, x in zip(
+                batch.column(0), batch.column(1))], pa.large_string()), size))
             yield pa.record_batch({"node": pa.array([_set_key(x) for x in found], pa.int64()), "shingles": pa.array(
                 [(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in found], pa.binary())})
 
@@ -120,8 +130,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     pairs = stored(pairs, "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    members = stored(docs.select("node", "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
-                     .select("text").mapInArrow(sets, "node long, shingles binary"), "sets")
+    readers = chosen.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    members = stored(texts.mapInArrow(squeeze, "doc_id long, n_bytes long, body binary").join(readers.distinct(), "doc_id")
+                     .select("n_bytes", "body").mapInArrow(sets, "node long, shingles binary"), "sets")
     left, right = (members.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set")
                   .mapInArrow(compare, "a long, b long"), "links")
@@ -139,12 +150,15 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     chosen = stored(_prefixes(texts, size, percent), "prefixes")
     nodes = chosen.where("n > 0").drop("doc_id").dropDuplicates(["node"])
     tokens = nodes.select("node", "n", "asked", "short", F.posexplode("prefix").alias("at", "shingle"))
-    central = tokens.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(F.struct("at", "node")).alias("first"))
+    central = tokens.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(F.struct("at", "node", "n")).alias("first"))
     shared = stored(tokens.join(central.where("holders > 1"), "shingle").select(
-        tokens["*"], F.col("first.node").alias("centre")), "shared")
-    keyed = texts.join(chosen.select("doc_id", "node"), "doc_id")
-    near = _similar(shared.where("node != centre").select(
-        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), keyed, size, percent)
+        tokens["*"], F.col("first.node").alias("centre"), F.col("first.n").alias("centre_n"), F.col("first.at").alias("centre_at")),
+        "shared")
+    # As many shingles as two similar sets of these sizes share at least.
+    needed = lambda x, y: F.ceil(percent * (F.col(x) + F.col(y)) / (100 + percent))
+    promising = F.least(F.col("n") - F.col("at"), F.col("centre_n") - F.col("centre_at")) >= needed("n", "centre_n")
+    near = _similar(shared.where((F.col("node") != F.col("centre")) & promising).select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), texts, chosen, size, percent)
 
     group = components(near)
     placed = (shared.join(group, "node", "left").withColumn("own", F.coalesce("component", "node")).drop("component")
@@ -153,13 +167,13 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     x = placed.where("own != of_centre and at < short + asked - 1").select(
         "shingle", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "at", "asked", "own")))
     y = placed.select("shingle", *(F.col(c).alias(f"y_{c}") for c in ("node", "n", "at", "short", "own")))
-    needed = F.ceil(percent * (F.col("x_n") + F.col("y_n")) / (100 + percent))
     matches = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("x_own") != F.col("y_own"))
                      & (F.col("y_at") < F.col("y_short") + F.col("x_asked") - 1)
-                     & (F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) + F.col("x_asked") - 1 >= needed))
+                     & (F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) + F.col("x_asked") - 1
+                        >= needed("x_n", "y_n")))
     rest = matches.groupBy("x_node", "y_node").agg(F.count("*").alias("matches"), F.first("x_asked").alias("asked")).where(
         "matches >= asked").select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
-    group = components(near.union(_similar(rest, keyed, size, percent)))
+    group = components(near.union(_similar(rest, texts, chosen, size, percent)))
 
     ids = chosen.groupBy("node").agg(F.min("doc_id").alias("least"))
     least = (ids.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")))

@@ -7,8 +7,9 @@ Every such string holds a sampled position, the place of its smallest window
 hash, and equal strings hold it at the same distance. So only strings around equal
 sampled windows can be equal. Neighbouring starts with one sampled position form a
 stretch, and most stretches are settled as a whole: their window occurs nowhere
-else, or the full stretch does. The starts in other stretches are compared one by
-one through their hashes. Texts travel compressed, by a key of their own.
+else, or the full stretch does. The others are cut into short stretches, which are
+settled likewise by the part that all their strings share, and what is left then is
+compared start by start. Texts travel compressed, by a key of their own.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from marketflow.sources.tables import table_path
 LENGTH = 400
 # Bytes of the windows whose hashes choose the sampled positions.
 WINDOW = 64
+# Starts in a short stretch, and then in the last comparison.
+CUTS = (16, 1)
 _PLACE_BITS = np.uint64(28)
 
 
@@ -54,10 +57,11 @@ def text_keys(ids: list, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """The stretches of all texts: text, first start within it, number of
-    starts, hash of the sampled window, hash of everything the stretch covers."""
+    starts, distance to the sampled position, hash of the sampled window, hash of
+    everything the stretch covers."""
     width = length - WINDOW + 1
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int32, np.int64, np.int64))
     sums, (_, down) = prefix_hashes(data, fold_case=False), powers(len(data) + 1)
     place = np.arange(len(data) - WINDOW + 1)
     windows = _hashes(sums, down, place, place + WINDOW)
@@ -72,7 +76,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tu
     at = sampled[first]
     whole = mix(_hashes(sums, down, first, end - 1 + length) + (at - first).astype(np.uint64))
     return (text[first], (first - offsets[text[first]]).astype(np.int32), (end - first).astype(np.int32),
-            windows[at].view(np.int64), whole.view(np.int64))
+            (at - first).astype(np.int32), windows[at].view(np.int64), whole.view(np.int64))
 
 
 def _sampled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -80,8 +84,9 @@ def _sampled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         ids = batch.column(0).to_pylist()
         for row, data, offsets in text_slices(batch.column(1)):
             keys = text_keys(ids[row:row + len(offsets) - 1], data, offsets)
-            text, first, n, window, whole = stretches(data, offsets, length)
-            yield pa.record_batch({"key": keys[text], "first": first, "n": n, "window": window, "whole": whole})
+            text, first, n, ahead, window, whole = stretches(data, offsets, length)
+            yield pa.record_batch({"key": keys[text], "first": first, "n": n, "ahead": ahead, "core": window,
+                                   "whole": whole})
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +107,27 @@ def _bytes(row: dict) -> np.ndarray:
     return np.frombuffer(raw, np.uint8)
 
 
-def _string_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The hash of the string at every start of the stretches to compare."""
+def _shorter(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Stretches cut into ones of at most ``size`` starts, at equal distances from
+    the sampled position; their core lies in every string that may start there."""
     for batch in batches:
         for row in batch.to_pylist():
             data = _bytes(row)
             sums, (_, down) = prefix_hashes(data, fold_case=False), powers(len(data) + 1)
-            start = np.concatenate([np.arange(x["first"], x["first"] + x["n"]) for x in row["parts"]])
-            asked = np.repeat([x["asked"] for x in row["parts"]], [x["n"] for x in row["parts"]])
-            yield pa.record_batch({"key": np.full(len(start), row["key"], np.int64), "first": start.astype(np.int32),
-                                   "asked": asked, "string": _hashes(sums, down, start, start + length).view(np.int64)})
+            first, n, ahead = (np.array([x[c] for x in row["parts"]], np.int64) for c in ("first", "n", "ahead"))
+            part = np.repeat(np.arange(len(n)), n)
+            start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[part]
+            sampled = (first + ahead)[part]
+            step = (sampled - start) // size
+            begins = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(step, prepend=-1) != 0))
+            ends = np.append(begins[1:], len(start)) - 1
+            step, sampled, low, high = step[begins], sampled[begins], start[begins], start[ends]
+            core = sampled - size * step
+            yield pa.record_batch({
+                "key": np.full(len(low), row["key"], np.int64), "first": low.astype(np.int32),
+                "n": (high - low + 1).astype(np.int32), "ahead": (sampled - low).astype(np.int32),
+                "core": mix(_hashes(sums, down, core, core - size + 1 + length) + step.astype(np.uint64)).view(np.int64),
+                "whole": mix(_hashes(sums, down, low, high + length) + (sampled - low).astype(np.uint64)).view(np.int64)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -132,30 +148,36 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
                                          names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+STRETCH = "key long, first int, n int, ahead int, core long, whole long"
+PACKED = "doc_id long, key long, n_bytes long, body binary"
+
+
+def _settle(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stretches that occur more than once as a whole, and by text those that
+    differ from others with the same core, one for each content."""
+    variants = found.groupBy("core", "whole").agg(F.count("*").alias("copies"))
+    shared = variants.groupBy("core").agg(F.count("*").alias("variants"), F.sum("copies").alias("places")).where("places > 1")
+    alike = stored(found.join(shared.select("core", "variants"), "core"), "alike")
+    copies = alike.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.max("variants").alias("variants"), F.min(
+        F.struct("key", "first", "n", "ahead")).alias("one"))
+    repeated = alike.join(copies.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "n")
+    return repeated, copies.where("variants > 1").select("one.*").groupBy("key").agg(
+        F.collect_list(F.struct("first", "n", "ahead")).alias("parts"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes)
     and ``kept`` (the remaining UTF-8 bytes) of every document. Null texts are
     empty; repeated rows count as further documents."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    found = stored(texts.mapInArrow(lambda b: _sampled(b, length), "key long, first int, n int, window long, whole long"),
-                   "stretches")
-    variants = found.groupBy("window", "whole").agg(F.count("*").alias("copies"))
-    shared = variants.groupBy("window").agg(F.count("*").alias("variants"), F.sum("copies").alias("places")).where("places > 1")
-    repeated = stored(found.join(shared, "window").select("key", "first", "n", "window", "whole", "variants"), "repeated")
-    copies = repeated.groupBy("window", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(
-        "key", "first", "n")).alias("one"), F.max("variants").alias("variants"))
-    compare = (copies.where("variants > 1").select("one.*", (F.col("copies") == 1).alias("asked"))
-               .groupBy("key").agg(F.collect_list(F.struct("first", "n", "asked")).alias("parts")))
-    packed = "doc_id long, key long, n_bytes long, body binary"
-    strings = stored(
-        texts.mapInArrow(_packed, packed).join(compare, "key")
-        .mapInArrow(lambda b: _string_hashes(b, length), "key long, first int, asked boolean, string long"), "strings")
-    place = F.struct("key", "first")  # a repeated row gives its places again
-    twice = strings.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("string")
-    single = strings.where("asked").join(twice, "string").select("key", "first", F.lit(1).alias("n"))
-    full = repeated.join(copies.where("copies > 1").select("window", "whole"), ["window", "whole"]).select("key", "first", "n")
-    gone = full.union(single).groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("parts"))
-    return texts.mapInArrow(_packed, packed).join(gone, "key", "left").mapInArrow(
+    gone, compare = _settle(stored(texts.mapInArrow(lambda b: _sampled(b, length), STRETCH), "stretches"))
+    for size in CUTS:
+        cut = texts.mapInArrow(_packed, PACKED).join(compare, "key").mapInArrow(
+            lambda b, size=size: _shorter(b, length, size), STRETCH)
+        more, compare = _settle(stored(cut, "stretches"))
+        gone = gone.union(more)
+    gone = gone.groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("parts"))
+    return texts.mapInArrow(_packed, PACKED).join(gone, "key", "left").mapInArrow(
         lambda b: _cut(b, length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

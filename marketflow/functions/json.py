@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 # JSON white space followed by the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-# Zone designators of ISO-8601 text: Z or a numeric offset.
-_HAS_ZONE = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# ISO-8601 text: a full date, then perhaps a time, its seconds, and a zone.
+_ISO = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[Tt ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?"
+        r"([Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z")
 
 
 def decode_utf8(value: Column) -> Column:
@@ -110,12 +110,22 @@ def integer_field(doc: Column, *keys: str) -> Column:
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 text as a timestamp, read as UTC when it names no zone;
     null when unparseable."""
-    with_zone = (F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
-                 .when(text.rlike(_HAS_ZONE), text)
-                 .otherwise(F.concat(text, F.lit("Z"))))
-    return with_zone.try_cast("timestamp")
+    part = lambda i, default: F.coalesce(F.nullif(F.regexp_extract(text, _ISO, i), F.lit("")), F.lit(default))
+    whole = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    return F.when(text.rlike(_ISO), whole.try_cast("timestamp"))
 
 
 def canonical_json(doc: Column) -> Column:
     """The document as one line of JSON, every field kept, a repeated key once."""
     return F.to_json(doc)
+
+
+def one_line_json(raw: Column, doc: Column) -> Column:
+    """The document as one line of JSON with every value as it was written.
+
+    Only a document with a repeated key is written anew, to keep the last value.
+    Build this outside :func:`marketflow.session.json_last_key_wins`: a strict
+    parse tells whether a key repeats.
+    """
+    return F.when(F.try_parse_json(raw).isNotNull(), F.regexp_replace(raw, r"[\r\n]+", " "))\
+        .otherwise(canonical_json(doc))

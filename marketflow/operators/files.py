@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import json as J
-from marketflow.operators.products import DOC, IS_OBJECT, MALFORMED_JSON, with_document
+from marketflow.operators.products import DOC, IS_OBJECT, MALFORMED_JSON, RAW, with_document
 
 
 def validate_files(files: DataFrame, content_col: str = "content") -> DataFrame:
@@ -26,7 +26,7 @@ def validate_files(files: DataFrame, content_col: str = "content") -> DataFrame:
         ok.alias("valid"),
         F.when(~ok, F.lit(MALFORMED_JSON)).alias("reason"),
         F.when(ok, J.string_field(F.col(DOC), "product_id")).alias("product_id"),
-        F.when(ok, J.canonical_json(F.col(DOC))).alias("document"))
+        F.when(ok, J.one_line_json(F.col(RAW), F.col(DOC))).alias("document"))
 
 
 def content_digests(files: DataFrame, content_col: str = "content") -> DataFrame:

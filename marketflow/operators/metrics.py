@@ -83,7 +83,7 @@ RULES: tuple[Rule, ...] = (
 
 
 def _anchored(pattern: str) -> str:
-    return f"^(?:{pattern})$"
+    return rf"^(?:{pattern})\z"
 
 
 def _rule_table() -> Column:

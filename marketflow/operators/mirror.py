@@ -31,8 +31,9 @@ def partition_summary(records: DataFrame, topic: str, offset_col: str = "offset"
     other values."""
     text = F.col("value").cast("string")
     digits = F.col("value").isNotNull() & F.is_valid_utf8(F.col("value")) & \
-        text.rlike("^[0-9]+$")
-    number = F.when(digits, text.try_cast("decimal(38,0)"))
+        text.rlike(r"^[0-9]+\z")
+    number = F.when(digits, F.coalesce(text.try_cast("decimal(38,0)"), F.raise_error(
+        F.concat(F.lit("Value too large to sum: "), text)).cast("decimal(38,0)")))
     return records.filter(F.col("topic") == topic).groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min(offset_col).alias("min_offset"),

@@ -165,7 +165,7 @@ def classify_goods(df: DataFrame, blocked: DataFrame, column: str = "value",
         .withColumn("category", F.when(F.col("_structure").isNull(), F.col("category")))\
         .withColumn("product_id", F.when(F.col(IS_OBJECT), J.string_field(doc, "product_id")))\
         .withColumn("store_id", F.when(F.col(IS_OBJECT), J.string_field(doc, "store_id")))\
-        .withColumn("document", F.when(F.col(IS_OBJECT), J.canonical_json(doc)))\
+        .withColumn("document", F.when(F.col(IS_OBJECT), J.one_line_json(F.col(RAW), doc)))\
         .drop("_structure", "blocked", RAW, DOC, BAD_UTF8, IS_OBJECT)
 
 
@@ -175,18 +175,19 @@ def serialize_products(df: DataFrame, column: str = "value", text: bool = False)
     explicit null and unknown field kept, a repeated key once with its last
     value."""
     docs = with_document(df, column, text).filter(F.col(IS_OBJECT))
-    return docs.withColumn("document", J.canonical_json(F.col(DOC)))\
+    return docs.withColumn("document", J.one_line_json(F.col(RAW), F.col(DOC)))\
         .drop(RAW, DOC, BAD_UTF8, IS_OBJECT)
 
 
-def document_ids(df: DataFrame, column: str = "value", text: bool = False) -> DataFrame:
+def document_ids(df: DataFrame, column: str = "value", text: bool = False,
+                 canonical: bool = False) -> DataFrame:
     """Keep records that are one standard JSON object; add ``product_id``
-    (JSON string, else null), ``document`` (canonical one-line JSON) and
-    ``updated_at``."""
+    (JSON string, else null), ``document`` (one line of JSON, with ``canonical``
+    in one spelling for equal documents) and ``updated_at``."""
     docs = with_document(df, column, text).filter(F.col(IS_OBJECT))
     doc = F.col(DOC)
     return docs.withColumn("product_id", J.string_field(doc, "product_id"))\
-        .withColumn("document", J.canonical_json(doc))\
+        .withColumn("document", J.canonical_json(doc) if canonical else J.one_line_json(F.col(RAW), doc))\
         .withColumn("updated_at", J.iso_timestamp(J.string_field(doc, "updated_at")))\
         .drop(RAW, DOC, BAD_UTF8, IS_OBJECT)
 

@@ -127,7 +127,8 @@ def goods_field_type_report(spark: SparkSession, tables: str) -> DataFrame:
 def goods_resubmissions(spark: SparkSession, tables: str) -> DataFrame:
     """Products published to goods more than once: how often, how many
     different documents (compared as parsed JSON) and the offset range."""
-    docs = P.document_ids(_goods(spark, tables)).filter(F.col("product_id").isNotNull())
+    docs = P.document_ids(_goods(spark, tables), canonical=True)\
+        .filter(F.col("product_id").isNotNull())
     return docs.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(F.sha2(F.col("document"), 256)).alias("distinct_values"),

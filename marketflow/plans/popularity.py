@@ -74,8 +74,9 @@ def publish_recommendations(spark: SparkSession, tables: str) -> DataFrame:
 
     if not fs.exists(spark, location):
         return spark.createDataFrame([], "recommendation string")
-    return latest_recommendation(TOP.read_topic(spark, location))\
-        .filter(F.col("recommendation") != "")
+    published = TOP.read_topic(spark, location)
+    # The latest value of no records is "", which may also be a search term.
+    return latest_recommendation(published) if not published.isEmpty() else latest_recommendation(published).limit(0)
 
 
 def daily_leaders(spark: SparkSession, tables: str) -> DataFrame:

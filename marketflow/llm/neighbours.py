@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketflow.llm.storage import stored
 from marketflow.sources.tables import table_path
 
-SHARD_SIZE = 8192
+SHARD_SIZE = 2560
 QUERY_BLOCK = 1024
 EDGES = 24
 # Finds kept while a search walks: to build the graph, and for each neighbour asked for.

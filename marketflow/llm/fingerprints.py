@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ BITS = 128
 WEIGHTS = {1: 1, 2: 3}
 # Terms whose votes are counted at once.
 _BLOCK = 1 << 15
+# Ranges of ids that a task compares, so that one with long texts weighs little.
+RANGES_PER_TASK = 8
 # The eight bits of each byte value, one to a byte.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
@@ -104,14 +107,16 @@ def with_next_document(docs: DataFrame, ranges: int, doc_id: str = "doc_id", tex
     cuts = rows.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.0],
                                                          10_000)).first()
     starts = sorted({x for x in [cuts[0], *(cuts[1] or [])] if x is not None}) or [0]
-    bounds = F.array(*(F.lit(x).cast("long") for x in starts))
-    own = F.greatest(F.size(F.filter(bounds, lambda x: x <= F.col("doc_id"))) - 1, F.lit(0))
-    first = F.array_contains(bounds, F.col("doc_id")) | F.col("doc_id").isNull()
-    places = F.when(F.coalesce(first, F.lit(True)), F.array(
-        F.struct(own.alias("range"), F.lit(False).alias("borrowed")),
-        F.struct(F.pmod(own - 1, F.lit(len(starts))).alias("range"), F.lit(True).alias("borrowed")))).otherwise(
-        F.array(F.struct(own.alias("range"), F.lit(False).alias("borrowed"))))
-    return (rows.select("*", F.inline(places)).repartition(len(starts), "range")
+
+    @F.pandas_udf("array<int>")
+    def ranges_of(ids: pd.Series) -> pd.Series:
+        """The range of each id, and the one before if it begins a range."""
+        at = np.searchsorted(starts, ids.fillna(starts[0]).astype("int64"), "right") - 1
+        begins = ids.isna() | ids.isin(starts)
+        return pd.Series([[max(x, 0), (x - 1) % len(starts)] if first else [max(x, 0)] for x, first in zip(at.tolist(), begins)])
+
+    return (rows.select("*", F.posexplode(ranges_of("doc_id")).alias("borrowed", "range"))
+            .withColumn("borrowed", F.col("borrowed") == 1).select("doc_id", "text", "range", "borrowed").repartition("range")
             .sortWithinPartitions("range", "borrowed", "doc_id", F.xxhash64("text")))
 
 
@@ -143,7 +148,7 @@ def fingerprint_stability(spark: SparkSession, tables: str) -> DataFrame:
     text is replaced by the beginning of the next document, against its distance
     from that next document."""
     docs = spark.read.parquet(table_path(tables, "documents"))
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
+    ranges = RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return with_next_document(docs, ranges).mapInArrow(
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                   "edited_fingerprint string, near_edited double, near_next double")

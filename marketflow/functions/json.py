@@ -120,6 +120,25 @@ def canonical_json(doc: Column) -> Column:
     return F.to_json(doc)
 
 
+# A string, or a number written with an exponent or without need for its ".0".
+_STRING_OR_NUMBER = r'"(?:[^"\\]|\\.)*+"|-?[0-9]+(?:\.0(?![0-9Ee])|(?:\.[0-9]+)?[Ee][+-]?[0-9]+)'
+
+
+def same_numbers(canonical: Column) -> Column:
+    """Canonical JSON with whole numbers of up to 38 digits in one spelling, so
+    that ``100``, ``100.0`` and ``1e2`` are equal; strings stay as they are."""
+    tokens = F.regexp_extract_all(canonical, F.lit(_STRING_OR_NUMBER), F.lit(0))
+    between = F.split(canonical, _STRING_OR_NUMBER, -1)
+
+    def whole(token: Column) -> Column:
+        number = token.try_cast("decimal(38,0)")
+        return F.when(~token.startswith('"') & (number.cast("double") == token.try_cast("double")),
+                      number.cast("string")).otherwise(token)
+
+    return F.concat_ws("", F.flatten(F.transform(between, lambda text, i: F.array(
+        text, F.coalesce(whole(F.get(tokens, i)), F.lit(""))))))
+
+
 def one_line_json(raw: Column, doc: Column) -> Column:
     """The document as one line of JSON with every value as it was written.
 

@@ -187,7 +187,7 @@ def document_ids(df: DataFrame, column: str = "value", text: bool = False,
     docs = with_document(df, column, text).filter(F.col(IS_OBJECT))
     doc = F.col(DOC)
     return docs.withColumn("product_id", J.string_field(doc, "product_id"))\
-        .withColumn("document", J.canonical_json(doc) if canonical else J.one_line_json(F.col(RAW), doc))\
+        .withColumn("document", J.same_numbers(J.canonical_json(doc)) if canonical else J.one_line_json(F.col(RAW), doc))\
         .withColumn("updated_at", J.iso_timestamp(J.string_field(doc, "updated_at")))\
         .drop(RAW, DOC, BAD_UTF8, IS_OBJECT)
 

@@ -35,8 +35,9 @@ class NameIndex:
     """What matching needs from a catalog, reusable across searches.
 
     ``names``: distinct folded names with ``lines``, the catalog lines
-    carrying each; ``grams``: (``name_folded``, ``gram``) for every 1-, 2-
-    and 3-gram of each name; ``frequency``: ``names`` per ``gram``.
+    carrying each, and a short ``name_id``; ``grams``: (``name_id``, ``gram``)
+    for every 1-, 2- and 3-gram of each name, so that the index grows in line
+    with the names' length; ``frequency``: ``names`` per ``gram``.
     """
     names: DataFrame
     grams: DataFrame
@@ -50,7 +51,8 @@ class NameIndex:
             counted = counted.agg(F.sum("lines").alias("lines"))
         else:
             counted = counted.agg(F.count(F.lit(1)).alias("lines"))
-        grams = counted.select("name_folded",
+        counted = counted.withColumn("name_id", F.unhex(F.md5("name_folded")))
+        grams = counted.select("name_id",
                                F.explode(T.name_grams(F.col("name_folded"))).alias("gram"))
         frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
         return cls(counted, grams, frequency)
@@ -73,8 +75,9 @@ class NameIndex:
 
 
 def match_terms(index: NameIndex, terms: DataFrame) -> DataFrame:
-    """All (term_folded, name_folded) pairs where the name contains the term;
-    ``terms`` has a column ``term_folded`` and is deduplicated here."""
+    """All (term_folded, name_folded) pairs where the name contains the term,
+    with the name's ``lines``; ``terms`` has a column ``term_folded`` and is
+    deduplicated here."""
     terms = terms.select("term_folded").filter(F.col("term_folded").isNotNull()).distinct()
     keyed = terms.filter(F.length("term_folded") > 0)\
         .select("term_folded", F.explode(T.term_grams(F.col("term_folded"))).alias("gram"))
@@ -84,9 +87,11 @@ def match_terms(index: NameIndex, terms: DataFrame) -> DataFrame:
                             F.col("gram").alias("gram"))).alias("key"))\
         .filter(F.col("key.names") > 0)\
         .select("term_folded", F.col("key.gram").alias("gram"))
-    candidates = rarest.join(index.grams, "gram")
-    matched = candidates.filter(T.contains_folded(F.col("name_folded"), F.col("term_folded")))\
-        .select("term_folded", "name_folded")
+    # A gram that many names share is salted; each term has one row on the right.
+    candidates = salted_join(index.grams, rarest, "gram", salt_from=["name_id"])
+    matched = candidates.join(index.names, "name_id")\
+        .filter(T.contains_folded(F.col("name_folded"), F.col("term_folded")))\
+        .select("term_folded", "name_folded", "lines")
     return matched.unionByName(_empty_term_pairs(index.names, terms))
 
 
@@ -96,7 +101,7 @@ def match_folded(names: DataFrame, terms: DataFrame) -> DataFrame:
     ``names`` has a column ``name_folded`` and ``terms`` a column
     ``term_folded``; both are deduplicated here.
     """
-    return match_terms(NameIndex.of_names(names.select("name_folded")), terms)
+    return match_terms(NameIndex.of_names(names.select("name_folded")), terms).drop("lines")
 
 
 def _empty_term_pairs(names: DataFrame, terms: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def _empty_term_pairs(names: DataFrame, terms: DataFrame) -> DataFrame:
     otherwise."""
     has_empty = not terms.isStreaming and \
         terms.filter(F.col("term_folded") == "").limit(1).count() > 0
-    pairs = names.select(F.lit("").alias("term_folded"), "name_folded")
+    pairs = names.select(F.lit("").alias("term_folded"), "name_folded", "lines")
     return pairs if has_empty else pairs.limit(0)
 
 
@@ -137,13 +142,15 @@ def search_many(catalog: DataFrame, requests: DataFrame, how: str = "inner") ->
     pairs = folded_matches(catalog, stats)
     lines = catalog.select("line_no", "product_id", "name",
                            T.fold(F.col("name_text")).alias("name_folded"))
-    hits = stats.join(pairs, "term_folded").join(lines, "name_folded")\
+    # Few spellings per folded term on the right; a term with many names is salted.
+    hits = salted_join(pairs, stats, "term_folded", salt_from=["name_folded"])\
+        .join(lines, "name_folded")\
         .select("term", "line_no", "product_id", "name", "requests")
     if how == "inner":
         return hits
     if how != "left":
         raise ValueError(f"unsupported join type {how!r}")
-    missing = stats.join(pairs, "term_folded", "left_anti")\
+    missing = stats.join(pairs.select("term_folded").distinct(), "term_folded", "left_anti")\
         .select("term", F.lit(None).cast("bigint").alias("line_no"),
                 F.lit(None).cast("string").alias("product_id"),
                 F.lit(None).cast("string").alias("name"), "requests")
@@ -153,7 +160,7 @@ def search_many(catalog: DataFrame, requests: DataFrame, how: str = "inner") ->
 def hits_per_folded_term(index: NameIndex, terms: DataFrame) -> DataFrame:
     """``term_folded`` and ``hits``: matching catalog lines, duplicates each
     counted; only terms with at least one hit appear."""
-    return match_terms(index, terms).join(index.names, "name_folded").groupBy("term_folded")\
+    return match_terms(index, terms).groupBy("term_folded")\
         .agg(F.sum("lines").alias("hits"))
 
 

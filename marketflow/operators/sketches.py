@@ -1,78 +1,30 @@
-"""Heavy hitters with bounded memory (Misra-Gries frequent-items summaries).
+"""Heavy hitters with bounded memory, by Spark's mergeable frequent-items sketch.
 
-A summary with ``k`` counters underestimates every item's count by at most
-N/(k+1) for N items seen. Summaries are mergeable: add the counts of two
-summaries, subtract the (k+1)-th largest count, and drop counts that are no
-longer positive; the bound still holds for the combined input. Each Spark
-task folds its Arrow batches into one summary this way (a batch's exact
-counts are a summary with no error), and the task summaries are then merged
-with one more subtraction. No step holds more than a batch plus ``k``
-counters per task, and only ``k`` counters per task are shuffled.
+A sketch overestimates a count by at most a fixed share of all items seen, also
+after merging. Tasks send only their sketches, so neither memory nor the shuffle
+grows with the number of distinct messages.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ship the summary functions to Python workers by value, so executors need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_SCHEMA = "message string, weight long, seen long"
-
-
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` positive counters by subtracting the (k+1)-th
-    largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarize(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch["message"].value_counts()
-            summary = _shrink(summary.add(counts, fill_value=0).astype("int64"), k)
-        rows = pd.DataFrame({"message": summary.index.astype(object),
-                             "weight": summary.values.astype("int64"),
-                             "seen": 0})
-        total = pd.DataFrame({"message": [None], "weight": [0], "seen": [seen]})
-        yield pd.concat([rows, total], ignore_index=True)
-    return summarize
-
 
 def heavy_hitters(messages: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Messages whose count may reach ``phi`` of all, with estimates.
 
     Every message with count >= phi*N is reported, none below (phi-eps)*N, and
-    ``estimated_count`` is within eps*N of (never above) the true count, on
-    every run. ``messages`` holds one row per counted event in ``message``.
+    ``estimated_count`` is within eps*N of the true count, on every run.
+    ``messages`` holds one row per counted event in ``message``.
     """
-    k = math.ceil(1 / eps)
-    partials = messages.select("message").mapInPandas(_summarize(k), SUMMARY_SCHEMA)
-    # At most k counters per task: small, and read three times below, so it is
-    # checkpointed to the shared folder once.
-    merged = partials.groupBy("message").agg(F.sum("weight").alias("weight"),
-                                              F.sum("seen").alias("seen")).checkpoint()
-    totals = merged.filter(F.col("message").isNull()).select("seen").first()
-    n = int(totals["seen"]) if totals and totals["seen"] is not None else 0
-    counters = merged.filter(F.col("message").isNotNull())
-    cut_row = counters.orderBy(F.col("weight").desc()).limit(k + 1)\
-        .agg(F.count(F.lit(1)).alias("n"), F.min("weight").alias("w")).first()
-    cut = int(cut_row["w"]) if cut_row and cut_row["n"] == k + 1 else 0
-    threshold = (phi - eps) * n
-    return counters.select("message", (F.col("weight") - F.lit(cut)).alias("estimated_count"))\
-        .filter((F.col("estimated_count") > 0) & (F.col("estimated_count") >= F.lit(threshold)))
+    most = math.ceil(1 / (phi - eps))
+    # With this many counters the sketch errs by less than eps of all items.
+    counters = max(math.ceil(4 / eps), most)
+    found = messages.agg(F.count("message").alias("events"),
+                         F.expr(f"approx_top_k(message, {most}, {counters})").alias("top"))
+    return found.select("events", F.inline("top").alias("message", "estimated_count"))\
+        .filter(F.col("estimated_count") >= phi * F.col("events"))\
+        .select("message", "estimated_count")

@@ -3,7 +3,7 @@ any store Spark can write to (HDFS, object stores, local disk)."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -23,3 +23,22 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def write_whole(df: DataFrame, folder: str) -> bool:
+    """Write a Parquet folder that readers see complete or not at all; True when
+    written, False when it was there already.
+
+    Files are written under a hidden sibling folder, which readers skip, and the
+    finished folder is then renamed.
+    """
+    spark = df.sparkSession
+    if exists(spark, f"{folder}/_SUCCESS"):
+        return False
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    staged = f"{parent}/_staged/{name}"
+    df.write.mode("overwrite").parquet(staged)
+    fs, source = _fs_and_path(spark, staged)
+    if not fs.rename(source, _fs_and_path(spark, folder)[1]):
+        raise RuntimeError(f"Cannot publish {folder}")
+    return True

@@ -113,11 +113,7 @@ def write_topic(records: DataFrame, location: str | None = None,
         return None
     name = batch_name or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     target = f"{location.rstrip('/')}/batch={name}"
-    spark = records.sparkSession
-    if fs.exists(spark, f"{target}/_SUCCESS"):
-        return None
-    records.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
-    return target
+    return target if fs.write_whole(records.select(*ENVELOPE_COLUMNS), target) else None
 
 
 def kafka_connection(bootstrap_servers: str, **extra: str) -> dict[str, str]:

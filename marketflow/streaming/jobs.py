@@ -44,14 +44,6 @@ def batch_folder(location: str, writer: str, batch_id: int) -> str:
     return f"{location.rstrip('/')}/batch={writer}-{batch_id:012d}"
 
 
-def _write_once(df: DataFrame, folder: str) -> bool:
-    """Write a batch folder unless it already finished; True when written."""
-    if fs.exists(df.sparkSession, f"{folder}/_SUCCESS"):
-        return False
-    df.write.mode("overwrite").parquet(folder)
-    return True
-
-
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append",
            batch: Callable[[DataFrame, int], None] | None = None,
            path: str | None = None, fmt: str = "parquet") -> StreamingQuery:
@@ -77,10 +69,10 @@ def moderate_stream(goods: DataFrame, blocked: DataFrame, filtered_location: str
             allowed = judged.filter(F.col("outcome") == P.ALLOWED)
             records = TOP.to_envelope(allowed, "filtered_goods", value="document",
                                       offset="offset", timestamp="timestamp")
-            _write_once(records, batch_folder(filtered_location, writer, batch_id))
+            fs.write_whole(records, batch_folder(filtered_location, writer, batch_id))
             rejects = judged.filter(F.col("outcome") != P.ALLOWED).select(
                 "offset", F.col("outcome").alias("reason"), "timestamp", "value")
-            _write_once(rejects, batch_folder(rejects_location, writer, batch_id))
+            fs.write_whole(rejects, batch_folder(rejects_location, writer, batch_id))
         finally:
             judged.unpersist()
 
@@ -126,9 +118,10 @@ def popularity_stream(events: DataFrame, counts_location: str, leaders_location:
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        _write_once(changed.select("message", "counter"),
-                    batch_folder(counts_location, writer, batch_id))
-        candidates = changed.select("message", "counter")
+        counts_folder = batch_folder(counts_location, writer, batch_id)
+        fs.write_whole(changed.select("message", "counter"), counts_folder)
+        # Read back, so that counting runs once for both outputs.
+        candidates = spark.read.schema("message string, counter bigint").parquet(counts_folder)
         previous = previous_leader(spark, leaders_location, batch_id, writer)
         if previous is not None:
             candidates = candidates.unionByName(previous)
@@ -137,7 +130,7 @@ def popularity_stream(events: DataFrame, counts_location: str, leaders_location:
             .filter(F.col("message").isNotNull())
         leader = best.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         leader_folder = batch_folder(leaders_location, writer, batch_id)
-        _write_once(leader, leader_folder)
+        fs.write_whole(leader, leader_folder)
         if recommendations_location or kafka_options:
             published = spark.read.parquet(leader_folder)
             records = TOP.to_envelope(published, "recommendations", value="message",
@@ -145,7 +138,7 @@ def popularity_stream(events: DataFrame, counts_location: str, leaders_location:
             if kafka_options:
                 TOP.write_topic(records, kafka_options=kafka_options)
             else:
-                _write_once(records, batch_folder(recommendations_location, writer, batch_id))
+                fs.write_whole(records, batch_folder(recommendations_location, writer, batch_id))
 
     return _start(counts, checkpoint, trigger, output_mode="update", batch=per_batch)
 
@@ -202,7 +195,7 @@ def hourly_counts_stream(events: DataFrame, counts_location: str, checkpoint: st
     writer = _writer_id(checkpoint)
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
-        _write_once(changed, batch_folder(counts_location, writer, batch_id))
+        fs.write_whole(changed, batch_folder(counts_location, writer, batch_id))
 
     return _start(counts, checkpoint, trigger, output_mode="update", batch=per_batch)
 
@@ -224,7 +217,7 @@ def consume_new(records: DataFrame, output_location: str, checkpoint: str) -> li
         folder = batch_folder(output_location, writer, batch_id)
         decoded = batch.select("offset", "timestamp",
                                F.col("value").cast("string").alias("recommendation"))
-        _write_once(decoded, folder)
+        fs.write_whole(decoded, folder)
         written.append(folder)
 
     query = _start(records, checkpoint, AVAILABLE_NOW, batch=per_batch)
@@ -248,7 +241,7 @@ def normalize_stream(samples: DataFrame, target_location: str, checkpoint: str,
     writer = _writer_id(checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_once(normalize_metrics(batch), batch_folder(target_location, writer, batch_id))
+        fs.write_whole(normalize_metrics(batch), batch_folder(target_location, writer, batch_id))
 
     return _start(samples, checkpoint, trigger, batch=per_batch)
 
@@ -292,10 +285,10 @@ def ingest_stream(files: DataFrame, goods_location: str, quarantine_location: st
                                          ["modified_at", "file_path"], base).persist()
             records = TOP.to_envelope(ordered, "goods", value="document", key="file_path",
                                       offset="offset")
-            _write_once(checked.filter(~F.col("valid"))
+            fs.write_whole(checked.filter(~F.col("valid"))
                         .select("file_path", "reason", "modified_at", "content"),
                         batch_folder(quarantine_location, writer, batch_id))
-            _write_once(records, folder)
+            fs.write_whole(records, folder)
             last = ordered.agg(F.max("offset")).first()[0]
             ordered.unpersist()
             next_free = base if last is None else int(last) + 1
@@ -315,7 +308,7 @@ def search_hits_stream(requests: DataFrame, index: S.NameIndex, output_location:
     writer = _writer_id(checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_once(S.hit_counts(index, batch), batch_folder(output_location, writer, batch_id))
+        fs.write_whole(S.hit_counts(index, batch), batch_folder(output_location, writer, batch_id))
 
     return _start(requests, checkpoint, trigger, batch=per_batch)
 

@@ -88,11 +88,6 @@ def catalog_lines_from_text(spark, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
-def with_folded_name(catalog: DataFrame) -> DataFrame:
-    """Add ``name_folded``: the searched name text, lower-cased."""
-    return catalog.withColumn("name_folded", T.fold(F.col("name_text")))
-
-
 def load_catalog(spark, path: str, fmt: str = "jsonl", strict: bool = True) -> DataFrame:
     """Read a catalog stored as JSON-lines text files (``fmt="jsonl"``) or as
     Parquet with ``line_no`` and ``line`` columns (``fmt="parquet"``)."""

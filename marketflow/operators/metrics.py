@@ -155,12 +155,6 @@ def normalize_metrics(samples: DataFrame) -> DataFrame:
     return _project(join_small_or_salted(samples, beans, "bean"))
 
 
-def normalize_rows(samples: DataFrame) -> DataFrame:
-    """Row-by-row form of :func:`normalize_metrics`, for inputs too small to
-    gain from normalizing distinct beans first."""
-    return _project(with_series(samples))
-
-
 def unmatched_beans(samples: DataFrame) -> DataFrame:
     """Distinct beans no rule matches, with their samples and distinct
     instances. Beans are aggregated (and the small result checkpointed)

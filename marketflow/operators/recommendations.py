@@ -20,13 +20,6 @@ def latest_recommendation(records: DataFrame) -> DataFrame:
                    F.lit("")).alias("recommendation"))
 
 
-def decode_recommendations(records: DataFrame) -> DataFrame:
-    """``offset``, ``timestamp`` and ``recommendation``: the value decoded as
-    UTF-8, null for a null value."""
-    return records.select("offset", "timestamp",
-                          F.col("value").cast("string").alias("recommendation"))
-
-
 def recommendation_changes(records: DataFrame,
                            bucket_offsets: int = BUCKET_OFFSETS) -> DataFrame:
     """Records whose term differs from the previous non-null record's, plus

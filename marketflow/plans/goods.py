@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.time import utc_day
 from marketflow.operators import products as P
+from marketflow.operators.common import salted_join
 from marketflow.session import work_folder
 from marketflow.sources import topics as TOP
 from marketflow.sources import versioned
@@ -202,6 +203,12 @@ def sink_catalog(spark: SparkSession, tables: str) -> DataFrame:
                                     offset="offset", timestamp="timestamp"),
                     f"{work}/filtered_goods")
     filtered = TOP.read_topic(spark, f"{work}/filtered_goods", streaming=True)
-    STREAM.append_catalog(filtered, f"{work}/catalog", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/catalog")\
+    STREAM.append_catalog(filtered, f"{work}/catalog", f"{work}/checkpoint", fmt="text").awaitTermination()
+    # Catalog lines carry no offset: a record is in the catalog if its line is
+    # there as often as the topic holds it.
+    content = F.sha2("line", 256).alias("content")
+    records = STREAM.catalog_lines(TOP.read_topic(spark, f"{work}/filtered_goods")).select("*", content)
+    appended = spark.read.text(f"{work}/catalog").select(F.col("value").alias("line"))\
+        .groupBy(content).count().join(records.groupBy("content").count(), ["content", "count"])
+    return salted_join(records, appended, "content", salt_from=["line_no"])\
         .select(F.col("line_no").alias("offset"), "line")

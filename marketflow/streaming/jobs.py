@@ -79,6 +79,13 @@ def moderate_stream(goods: DataFrame, blocked: DataFrame, filtered_location: str
     return _start(goods, checkpoint, trigger, batch=per_batch)
 
 
+def catalog_lines(filtered: DataFrame) -> DataFrame:
+    """Each filtered record as one catalog ``line``, with its offset as ``line_no``."""
+    return filtered.select(
+        F.col("offset").alias("line_no"),
+        F.regexp_replace(F.col("value").cast("string"), "[\r\n]", " ").alias("line"))
+
+
 def append_catalog(filtered: DataFrame, catalog_location: str, checkpoint: str,
                    fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
     """Append each filtered record to the catalog as one line.
@@ -86,9 +93,7 @@ def append_catalog(filtered: DataFrame, catalog_location: str, checkpoint: str,
     ``fmt="parquet"`` stores ``line_no`` (the source offset) beside ``line``;
     ``fmt="text"`` writes plain JSON-lines files. The file sink's log makes a
     rerun add no line twice."""
-    lines = filtered.select(
-        F.col("offset").alias("line_no"),
-        F.regexp_replace(F.col("value").cast("string"), "[\r\n]", " ").alias("line"))
+    lines = catalog_lines(filtered)
     if fmt == "text":
         lines = lines.select("line")
     return _start(lines, checkpoint, trigger, path=catalog_location, fmt=fmt)

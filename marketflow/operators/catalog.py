@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import json as J
-from marketflow.functions import text as T
 from marketflow.operators.products import DOC, IS_OBJECT, RAW, with_document
 
 CATALOG_COLUMNS = ["line_no", "raw", "product_id", "name", "category", "store_id",

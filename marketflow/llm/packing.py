@@ -31,45 +31,37 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Documents of one length that are numbered together.
 NUMBERED_TOGETHER = 1000
 
-# The split that byte-level BPE applies before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A word with the white space before it. No token spans two of these, unless the
-# text holds other white space than the four characters named.
-_WORD = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
-_OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
-_CACHED_WORDS = 500_000
+# The split that byte-level BPE applies before merging; possessive, so that it never steps back.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# Where white space too long for that split can be cut: before its last character, as the split itself does.
+_LONG_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f]{9999})(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tiktoken.Encoding:
     """The encoder of a byte-level BPE vocabulary file."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        tokenizer = json.load(file)
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     shown = {chr(b): b for b in plain} | {
         chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-    ranks = {bytes(shown[c] for c in token): rank for token, rank in vocabulary.items()
-             if all(c in shown for c in token) and token != "<|endoftext|>"}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
-@lru_cache(maxsize=2)
-def _word_cache(path: str) -> dict[str, bytes]:
-    return {}
+    ranks = {bytes(shown[c] for c in token): rank for token, rank in tokenizer["model"]["vocab"].items()
+             if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode_text(text: str, path: str) -> bytes:
-    """The text's token ids as little-endian unsigned 32-bit numbers."""
-    encoder, known = _encoder(path), _word_cache(path)
-    encode = lambda word: np.array(encoder.encode_ordinary(word), "<u4").tobytes()
-    if _OTHER_SPACE.search(text):
+    """The text's token ids as little-endian unsigned 32-bit numbers. A special
+    token's name within the text gives that token, as the vocabulary's own
+    tokenizer has it."""
+    def encode(part: str) -> bytes:
+        return _encoder(path).encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+    try:
         return encode(text)
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    words = _WORD.findall(text)
-    for word in set(words).difference(known):
-        known[word] = encode(word)
-    return b"".join([known[word] for word in words])
+    except ValueError:
+        return b"".join(encode(part) for part in _LONG_SPACE.split(text))
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,

@@ -28,6 +28,8 @@ from marketflow.sources.tables import table_path
 CAPACITY = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Documents whose ids a task holds at once.
+SLICE_ROWS = 256
 # Documents of one length that are numbered together.
 NUMBERED_TOGETHER = 1000
 
@@ -74,7 +76,8 @@ def tokenize_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY
     null or empty text is the end id alone; repeated rows are repeated.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Small slices, since ids take more room than their text.
+        for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
             rows = []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode_text(value.as_py() or "", tokenizer) + np.array([end_id], "<u4").tobytes()

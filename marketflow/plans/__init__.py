@@ -5,4 +5,9 @@ Every job takes ``(spark, tables)``, where ``tables`` is a folder holding one
 that publish to topics, write tables or run streams put their outputs and
 checkpoints in a fresh folder under the session's shared checkpoint folder
 (see :mod:`marketflow.session`) and return a read of what they wrote.
+
+Stream jobs also take ``folder``, a shared folder for their outputs and
+checkpoint: a later call with the same one goes on where the last one stopped
+and adds only what is new. ``max_files`` bounds the files of one micro-batch, so
+that a first run over a long history takes it in parts.
 """

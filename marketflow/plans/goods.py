@@ -181,11 +181,12 @@ def merge_goods_into_products(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def moderate_goods_stream(spark: SparkSession, tables: str) -> DataFrame:
+def moderate_goods_stream(spark: SparkSession, tables: str, folder: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Moderate goods as a checkpointed stream and return what reached
-    ``filtered_goods``."""
-    work = work_folder(spark, "moderate_goods_stream")
-    query = STREAM.moderate_stream(stream_table(spark, tables, "goods"), _blocked(spark, tables),
+    ``filtered_goods``. See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = folder or work_folder(spark, "moderate_goods_stream")
+    query = STREAM.moderate_stream(stream_table(spark, tables, "goods", max_files), _blocked(spark, tables),
                                    f"{work}/filtered_goods", f"{work}/rejects",
                                    f"{work}/checkpoint")
     query.awaitTermination()

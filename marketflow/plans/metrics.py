@@ -19,10 +19,12 @@ def normalize_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return MET.normalize_metrics(_samples(spark, tables))
 
 
-def normalize_metrics_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Normalize samples as a checkpointed stream and return the output."""
-    work = work_folder(spark, "metrics_stream")
-    STREAM.normalize_stream(stream_table(spark, tables, "metric_samples"), f"{work}/series",
+def normalize_metrics_stream(spark: SparkSession, tables: str, folder: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Normalize samples as a checkpointed stream and return the output.
+    See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = folder or work_folder(spark, "metrics_stream")
+    STREAM.normalize_stream(stream_table(spark, tables, "metric_samples", max_files), f"{work}/series",
                             f"{work}/checkpoint").awaitTermination()
     return STREAM.read_batches(spark, f"{work}/series",
                                "ts timestamp, instance string, name string, type string, "

@@ -13,11 +13,12 @@ from marketflow.streaming import jobs as STREAM
 MIRROR_PATTERN = "topic-to-mirror"
 
 
-def mirror_topics(spark: SparkSession, tables: str, pattern: str = MIRROR_PATTERN) -> DataFrame:
+def mirror_topics(spark: SparkSession, tables: str, pattern: str = MIRROR_PATTERN,
+                  folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Copy the allow-listed topic's records with a checkpointed stream and
-    return the copy."""
-    work = work_folder(spark, "mirror")
-    STREAM.mirror_stream(stream_table(spark, tables, "mirror_source"), pattern,
+    return the copy. See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = folder or work_folder(spark, "mirror")
+    STREAM.mirror_stream(stream_table(spark, tables, "mirror_source", max_files), pattern,
                          f"{work}/copy", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/copy")
 

@@ -49,27 +49,32 @@ def top_searches_k10(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
         .select(F.col("rank").cast("int"), "message", "counter")
 
 
-def _popularity(spark: SparkSession, tables: str, publish: bool) -> str:
-    work = work_folder(spark, "popularity")
+def _popularity(spark: SparkSession, tables: str, publish: bool, folder: str | None,
+                max_files: int | None) -> str:
+    work = folder or work_folder(spark, "popularity")
     query = STREAM.popularity_stream(
-        stream_table(spark, tables, "search_events"), f"{work}/counts", f"{work}/leaders",
+        stream_table(spark, tables, "search_events", max_files), f"{work}/counts", f"{work}/leaders",
         f"{work}/checkpoint",
         recommendations_location=f"{work}/recommendations" if publish else None)
     query.awaitTermination()
     return work
 
 
-def popularity_stream(spark: SparkSession, tables: str) -> DataFrame:
+def popularity_stream(spark: SparkSession, tables: str, folder: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
     """Running all-time counts over the queries stream; returns the counts
-    after the whole log has been read."""
-    work = _popularity(spark, tables, publish=False)
+    after the whole log has been read. See :mod:`marketflow.plans` for ``folder``
+    and ``max_files``."""
+    work = _popularity(spark, tables, publish=False, folder=folder, max_files=max_files)
     return STREAM.final_counts(spark, f"{work}/counts")
 
 
-def publish_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+def publish_recommendations(spark: SparkSession, tables: str, folder: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Publish the leader after each micro-batch; returns the last published
-    recommendation (no row when nothing was published)."""
-    work = _popularity(spark, tables, publish=True)
+    recommendation (no row when nothing was published).
+    See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = _popularity(spark, tables, publish=True, folder=folder, max_files=max_files)
     location = f"{work}/recommendations"
 
     if not fs.exists(spark, location):

@@ -64,10 +64,12 @@ def duplicate_product_files(spark: SparkSession, tables: str) -> DataFrame:
     return FILES.duplicate_files(_files(spark, tables))
 
 
-def ingest_product_files_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Ingest files as a checkpointed stream; returns what reached goods."""
-    work = work_folder(spark, "ingest_stream")
-    query = STREAM.ingest_stream(stream_table(spark, tables, "product_files"),
+def ingest_product_files_stream(spark: SparkSession, tables: str, folder: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
+    """Ingest files as a checkpointed stream; returns what reached goods.
+    See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = folder or work_folder(spark, "ingest_stream")
+    query = STREAM.ingest_stream(stream_table(spark, tables, "product_files", max_files),
                                  f"{work}/goods", f"{work}/quarantine", f"{work}/checkpoint")
     query.awaitTermination()
     return _published(TOP.read_topic(spark, f"{work}/goods"))

@@ -26,10 +26,12 @@ def consume_new(spark: SparkSession, records: DataFrame, consumer_folder: str) -
     return spark.read.schema(schema).parquet(*written)
 
 
-def consume_new_recommendations(spark: SparkSession, tables: str) -> DataFrame:
-    """A first-time consumer's read of the recommendations topic."""
-    folder = work_folder(spark, "consumer")
-    return consume_new(spark, stream_table(spark, tables, "recommendations"), folder)
+def consume_new_recommendations(spark: SparkSession, tables: str, folder: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
+    """The recommendations that the consumer of ``folder`` has not read yet; without
+    one, a first-time consumer's read. See :mod:`marketflow.plans`."""
+    return consume_new(spark, stream_table(spark, tables, "recommendations", max_files),
+                       folder or work_folder(spark, "consumer"))
 
 
 def recommendation_changes(spark: SparkSession, tables: str) -> DataFrame:

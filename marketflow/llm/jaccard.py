@@ -164,15 +164,17 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     placed = (shared.join(group, "node", "left").withColumn("own", F.coalesce("component", "node")).drop("component")
               .join(group.select(F.col("node").alias("centre"), F.col("component").alias("of_centre")), "centre", "left")
               .withColumn("of_centre", F.coalesce("of_centre", "centre")))
-    x = placed.where("own != of_centre and at < short + asked - 1").select(
-        "shingle", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "at", "asked", "own")))
-    y = placed.select("shingle", *(F.col(c).alias(f"y_{c}") for c in ("node", "n", "at", "short", "own")))
-    matches = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("x_own") != F.col("y_own"))
-                     & (F.col("y_at") < F.col("y_short") + F.col("x_asked") - 1)
-                     & (F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) + F.col("x_asked") - 1
-                        >= needed("x_n", "y_n")))
-    rest = matches.groupBy("x_node", "y_node").agg(F.count("*").alias("matches"), F.first("x_asked").alias("asked")).where(
-        "matches >= asked").select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
+    # A shingle two groups share is central to one of them at most, so a document outside its centre's group
+    # always finds it. Where both are outside, the smaller key does; so every shared shingle counts once.
+    x, y = (placed.where("at < short + asked - 1").select("shingle", "of_centre", *(
+        F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "at", "short", "asked", "own"))) for side in "xy")
+    asked = F.least("x_asked", "y_asked")
+    matches = x.where("x_own != of_centre").join(y.drop("of_centre"), "shingle").where(
+        (F.col("x_own") != F.col("y_own")) & ((F.col("y_own") == F.col("of_centre")) | (F.col("x_node") < F.col("y_node")))
+        & (F.col("x_at") < F.col("x_short") + asked - 1) & (F.col("y_at") < F.col("y_short") + asked - 1)
+        & (F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) + asked - 1 >= needed("x_n", "y_n")))
+    rest = matches.groupBy(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).agg(
+        F.count("*").alias("matches"), F.first(asked).alias("asked")).where("matches >= asked").select("a", "b")
     group = components(near.union(_similar(rest, texts, chosen, size, percent)))
 
     ids = chosen.groupBy("node").agg(F.min("doc_id").alias("least"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketflow.llm import jaccard
 from marketflow.llm.components import components
 from marketflow.llm.fingerprints import BITS, _compare, fingerprint_documents, fingerprint_texts, near_fingerprints, with_next_document
 from marketflow.llm.html_text import extract_text, page_text
@@ -64,22 +65,44 @@ def test_repeated_strings_are_removed(docs, texts):
         assert row.n_spans == len(re.findall(b"\1+", gone))
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
-def test_groups_equal_all_pairs(docs, texts, size, percent):
+def all_pairs_groups(texts, size, percent):
+    """Every text's shingle set, and the smallest id that its links lead to."""
     sets = {}
     for i, x in texts.items():
         w = (x or "").lower().split()
         sets[i] = {tuple(w[k:k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set())
+    links = [(a, b) for a in texts for b in texts
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     group = {i: i for i in texts}
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
+def test_groups_equal_all_pairs(docs, texts, size, percent):
+    sets, group = all_pairs_groups(texts, size, percent)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_groups(docs, size, percent).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_groups_of_near_copies_that_ask_for_several_matches(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CHEAP", 20)
+    draw, texts, group = random.Random(5), {}, {}
+    for family in range(150):
+        base, members = [f"w{family}x{i}" for i in range(40)], {}
+        for i in range(24):
+            text = list(base)
+            for _ in range(draw.randint(2, 5)):
+                text[draw.randrange(40)] = f"e{family}x{draw.randrange(60)}"
+            members[100 * family + i] = " ".join(text)
+        texts |= members
+        group |= all_pairs_groups(members, 1, 80)[1]
+    table = spark.createDataFrame([(i, x, "e") for i, x in texts.items()], DOCS)
+    assert {r.doc_id: r.component_id for r in similarity_groups(table, 1, 80).collect()} == group
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

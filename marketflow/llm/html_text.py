@@ -1,7 +1,7 @@
 """Visible text of web pages, laid out as a reader sees it.
 
-A page's tags are turned into a tree first, with the end tags that HTML lets
-authors leave out. The tree is then rendered: hidden elements are skipped, blocks
+A page's tags are turned into a tree first, with the tags that HTML lets authors
+leave out. The tree is then rendered: hidden elements are skipped, blocks
 stand on lines of their own, list items have bullets or numbers, and the cells of
 a table line up in columns.
 """
@@ -31,10 +31,17 @@ BLOCKS = SPACED | frozenset("address article aside body dd details dialog div dt
 ENDS = {name: frozenset({"p"}) for name in BLOCKS - {"html", "body", "tr", "li", "dt", "dd", "caption"}} | {
     "li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}),
     "tr": frozenset({"tr", "td", "th", "p"}), "td": frozenset({"td", "th", "p"}), "th": frozenset({"td", "th", "p"}),
-    "tbody": frozenset({"thead", "tbody", "tr", "td", "th", "p"}), "option": frozenset({"option"}),
+    "option": frozenset({"option"}),
     "body": frozenset({"head"})}
 BORDERS = {"li": frozenset({"ul", "ol", "menu"}), "dt": frozenset({"dl"}), "dd": frozenset({"dl"})}
-TABLE_BORDER = frozenset({"table"})
+TABLE_BORDER = frozenset({"table", "template"})
+# Within a table, a part ends whatever is open below the elements it can stand in.
+SECTIONS = frozenset({"thead", "tbody", "tfoot", "colgroup"})
+CELLS = frozenset({"td", "th"})
+PLACES = {"tr": SECTIONS, "td": SECTIONS | {"tr"}, "th": SECTIONS | {"tr"}, "caption": frozenset()} | dict.fromkeys(
+    SECTIONS, frozenset())
+# Anything else ends the head.
+HEAD_PARTS = frozenset("head base link meta noscript script style template title".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _HIDDEN_BY_STYLE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true",
@@ -49,15 +56,35 @@ class Node:
     inside: list = field(default_factory=list)
 
 
+def _enter_table_part(path: list[Node], name: str) -> bool:
+    """End what a table's part cannot stand in, and begin the row that a cell
+    lacks. False outside tables."""
+    table = next((i for i in range(len(path) - 1, 0, -1) if path[i].name in TABLE_BORDER), 0)
+    if path[table].name != "table":
+        return False
+    if name == "table":
+        if not any(x.name in CELLS or x.name == "caption" for x in path[table + 1:]):
+            del path[table:]
+        return True
+    del path[next((i for i in range(len(path) - 1, table, -1) if path[i].name in PLACES[name]), table) + 1:]
+    if name in CELLS and path[-1].name != "tr":
+        row = Node("tr")
+        path[-1].inside.append(row)
+        path.append(row)
+    return True
+
+
 def build_tree(page: str) -> Node:
-    """The page's elements and texts. Wrong or missing end tags are mended: an
-    end tag without a start is ignored, one that skips levels ends them all."""
+    """The page's elements and texts. Wrong or missing tags are mended: an end
+    tag without a start is ignored, one that skips levels ends them all."""
     root = Node("root")
     path, at = [root], 0
     while True:
         tag = _TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
         if text:
+            if path[-1].name == "head" and not text.isspace():
+                path.pop()
             path[-1].inside.append(html.unescape(text))
         if not tag:
             return root
@@ -69,14 +96,17 @@ def build_tree(page: str) -> Node:
             if depth:
                 del path[depth:]
             continue
-        ends, border = ENDS.get(name, frozenset()), BORDERS.get(name, TABLE_BORDER)
-        depth = len(path)
-        for i in range(len(path) - 1, 0, -1):
-            if path[i].name in border:
-                break
-            if path[i].name in ends:
-                depth = i
-        del path[depth:]
+        if path[-1].name == "head" and name not in HEAD_PARTS:
+            path.pop()
+        if not ((name in PLACES or name == "table") and _enter_table_part(path, name)):
+            ends, border = ENDS.get(name, frozenset()), BORDERS.get(name, TABLE_BORDER)
+            depth = len(path)
+            for i in range(len(path) - 1, 0, -1):
+                if path[i].name in border:
+                    break
+                if path[i].name in ends:
+                    depth = i
+            del path[depth:]
         node = Node(name, name in HIDDEN or bool(tag[3] and _HIDDEN_BY_STYLE.search(tag[3])))
         path[-1].inside.append(node)
         if name in RAW:
@@ -107,19 +137,30 @@ class _Lines:
         self.space |= words.endswith(" ")
 
 
-def _rows(table: Node) -> Iterator[Node]:
+def _parts(table: Node) -> tuple[list, list[list[Node]]]:
+    """What stands in a table outside its cells and caption, and every row's cells."""
+    loose, rows = [], []
     for x in table.inside:
-        if isinstance(x, Node) and not x.hidden:
-            if x.name == "tr":
-                yield x
-            elif x.name in ("thead", "tbody", "tfoot"):
-                yield from _rows(x)
+        if isinstance(x, str):
+            loose.append(x)
+        elif x.hidden or x.name == "caption":
+            continue
+        elif x.name in SECTIONS:
+            more, below = _parts(x)
+            loose += more
+            rows += below
+        elif x.name == "tr":
+            cells = [isinstance(cell, Node) and cell.name in CELLS for cell in x.inside]
+            loose += [y for y, cell in zip(x.inside, cells) if not cell]
+            rows.append([y for y, cell in zip(x.inside, cells) if cell and not y.hidden])
+        else:
+            loose.append(x)
+    return loose, rows
 
 
-def _table(node: Node) -> str:
+def _table(rows: list[list[Node]]) -> str:
     """Cells on one line per row, padded to their column's width."""
-    rows = [[_SPACE.sub(" ", render(cell)) for cell in row.inside if isinstance(cell, Node) and cell.name in ("td", "th")
-             and not cell.hidden] for row in _rows(node)]
+    rows = [[_SPACE.sub(" ", render(cell)) for cell in row] for row in rows]
     widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
     return "\n".join(" | ".join(cell.ljust(w) for cell, w in zip(row, widths)).rstrip() for row in rows if any(row))
 
@@ -146,8 +187,10 @@ def render(root: Node) -> str:
                 out.end_line(breaks)
                 todo.append((None, str(breaks), depth))
             if node.name == "table":
-                caption = [x for x in node.inside if isinstance(x, Node) and x.name == "caption"]
-                for text in (*map(render, caption), _table(node)):
+                # Browsers, too, show what stands outside the cells before the table.
+                loose, rows = _parts(node)
+                caption = [x for x in node.inside if isinstance(x, Node) and x.name == "caption" and not x.hidden]
+                for text in (render(Node("", inside=loose)), *map(render, caption), _table(rows)):
                     out.add(text)
                     out.end_line(1)
                 continue

@@ -171,3 +171,14 @@ def test_pages_are_laid_out(spark):
     assert page_text(page) == text and page_text("<p" * 500) is not None
     pages = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: text, 2: "", 3: ""}
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<table><form><tr><td>a<td>b</form></table>", "a | b"), ("<table><td>x</table>", "x"),
+    ("<table><tr><td>a</td></tr><td>b</td></table>c", "a\nb\n\nc"), ("<table>one<tr>two<td>a</td><div>three</div></table>", "onetwo\nthree\na"),
+    ("<table><div><tr><td>a</div></table>", "a"), ("<table><caption>t<tr><td>a<thead><th>b</table>", "t\na\nb"),
+    ("<table><tr><td>a<template><tr><td>no</template>b</table>", "ab"), ("<table><tr><td>a<table><td>b</table>c</table>", "a b c"),
+    ("<table><table><td>x</table>", "x"), ("<head><title>t</title><p>text", "text"), ("<html><head><meta a=b>text<b>more", "textmore"),
+    ("<head><style>x</style>\n<link a=b></head><body>text", "text")])
+def test_tags_left_out_lose_no_text(page, text):
+    assert page_text(page) == text

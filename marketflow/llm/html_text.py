@@ -19,19 +19,21 @@ from pyspark.sql import functions as F
 
 from marketflow.sources.tables import table_path
 
-HIDDEN = frozenset("head script style template noscript title meta link svg math iframe object canvas audio video "
-                   "select datalist textarea".split())
+HIDDEN = frozenset("head script style template noscript title meta link iframe object canvas audio video datalist".split())
+# Parts of drawings and formulas that are not drawn.
+NOT_DRAWN = frozenset("defs desc metadata symbol annotation annotation-xml".split())
+DRAWINGS = frozenset({"svg", "math"})
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title".split())
 # Blocks by the blank lines around them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | frozenset("address article aside body dd details dialog div dt fieldset figcaption footer form header "
-                            "hr html legend li main menu nav section summary tr caption".split())
+                            "hr html legend li main menu nav section summary tr caption option optgroup".split())
 # An opening tag ends open elements of these names, up to a border.
 ENDS = {name: frozenset({"p"}) for name in BLOCKS - {"html", "body", "tr", "li", "dt", "dd", "caption"}} | {
     "li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}),
     "tr": frozenset({"tr", "td", "th", "p"}), "td": frozenset({"td", "th", "p"}), "th": frozenset({"td", "th", "p"}),
-    "option": frozenset({"option"}),
+    "option": frozenset({"option"}), "optgroup": frozenset({"option", "optgroup"}),
     "body": frozenset({"head"})}
 BORDERS = {"li": frozenset({"ul", "ol", "menu"}), "dt": frozenset({"dl"}), "dd": frozenset({"dl"})}
 TABLE_BORDER = frozenset({"table", "template"})
@@ -44,8 +46,9 @@ PLACES = {"tr": SECTIONS, "td": SECTIONS | {"tr"}, "th": SECTIONS | {"tr"}, "cap
 HEAD_PARTS = frozenset("head base link meta noscript script style template title".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_HIDDEN_BY_STYLE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true",
-                              re.I)
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -56,6 +59,16 @@ class Node:
     inside: list = field(default_factory=list)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for x in _ATTRIBUTE.finditer(attributes):
+        values.setdefault(x[1].lower(), x[2] or x[3] or x[4] or "")
+    return "hidden" in values or bool(_HIDING_STYLE.search(html.unescape(values.get("style", ""))))
+
+
 def _enter_table_part(path: list[Node], name: str) -> bool:
     """End what a table's part cannot stand in, and begin the row that a cell
     lacks. False outside tables."""
@@ -107,10 +120,12 @@ def build_tree(page: str) -> Node:
                 if path[i].name in ends:
                     depth = i
             del path[depth:]
-        node = Node(name, name in HIDDEN or bool(tag[3] and _HIDDEN_BY_STYLE.search(tag[3])))
+        node = Node(name, name in HIDDEN or _hides(tag[3]) or name in NOT_DRAWN and any(x.name in DRAWINGS for x in path))
         path[-1].inside.append(node)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            if name == "textarea":
+                node.inside.append(html.unescape(page[at:end.start() if end else len(page)]))
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
             path.append(node)
@@ -201,7 +216,7 @@ def render(root: Node) -> str:
             for x in node.inside:
                 item = isinstance(x, Node) and x.name == "li"
                 number += item
-                marks.append(f"{number}. " if item and node.name == "ol" else "pre" if node.name == "pre" or mark == "pre" else "")
+                marks.append(f"{number}. " if item and node.name == "ol" else "pre" if node.name in ("pre", "textarea") or mark == "pre" else "")
             todo += [(x, m, inner) for x, m in reversed(list(zip(node.inside, marks)))]
     return "".join(out.parts)
 

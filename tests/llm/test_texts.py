@@ -182,3 +182,12 @@ def test_pages_are_laid_out(spark):
     ("<head><style>x</style>\n<link a=b></head><body>text", "text")])
 def test_tags_left_out_lose_no_text(page, text):
     assert page_text(page) == text
+
+
+@pytest.mark.parametrize("page,text", [
+    ('<a title="The hidden cost">a</a> <div data-x="a hidden b">b</div>', "a\nb"), ("<i aria-hidden='true'>x</i>", "x"),
+    ("<p data-style='display:none'>a<p style='color:red; display : none'>no<p STYLE=visibility:hidden>no<p id=a hidden>no", "a"),
+    ("<math><mi>x</mi><annotation>no</annotation></math> <svg><title>no</title><text>y</text></svg>", "x y"),
+    ("<select><option>a<option>b</select>", "a\nb"), ("<textarea>a &lt;\n b</textarea>", "a <\n b"), ("<desc>a</desc>", "a")])
+def test_only_hidden_text_is_left_out(page, text):
+    assert page_text(page) == text

@@ -9,7 +9,7 @@ the longest stays, the surer rule winning between equals. All of it is SQL.
 from __future__ import annotations
 
 import json
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,31 +96,32 @@ LICENSES = {
     "zpl": ("zope", "zope public license", True),
 }
 ALIASES = ("-short", "-long")
+# What a name may do without, or may have in other words.
+_CHOICE = re.compile(r"\(\?:[^()]*\)")
 
 # (wording around a name, text it cannot do without, score), surest first.
 WORDINGS = [
     (r"spdx license identifier {}", "spdx", 1.0),
-    (r"(?:licensed|released|distributed|published|available|provided) (?:under|subject to) (?:the )?"
-     r"(?:terms of (?:the )?)?{}(?: licen[cs]e)?", "ed ", 0.95),
+    *((rf"(?:licensed|released|distributed|published|available|provided) {link} (?:the )?"
+       r"(?:terms of (?:the )?)?{}(?: licen[cs]e)?", f" {link} ", 0.95) for link in ("under", "subject to")),
     (r"(?:{} licen[cs]e|licen[cs]e {})", "licen", 0.8),
     (r"{}", "", 0.5),
 ]
-# A text without any of these names no license by any rule.
-MENTIONS = ("licen", "spdx", "apache", "bsd", "cc by", "cc0", "cecill", "creative commons", "gpl", "mit no attribution",
-            "mulan", "public domain", "wtfpl")
-RULE = "array<struct<label:string,keyword:string,wording:string,pattern:string,score:double>>"
+RULES = "array<struct<keyword:string,rules:array<struct<label:string,wording:string,named:string,pattern:string,score:double>>>>"
 DETECTED = "array<struct<label:string,start:bigint,end:bigint,score:double>>"
 
 
-def signature_rules() -> list[tuple[str, str, str, str, float]]:
-    """All rules, surest first: label, two texts that must occur, pattern and score."""
+def signature_rules() -> list[tuple[str, str, str, str, str, float]]:
+    """All rules, surest first: label, three texts that must occur (the name's
+    keyword, one of the wording, one more of the name), pattern and score."""
     rules = []
     for wording, needs, score in WORDINGS:
         for label, (keyword, name, clear) in LICENSES.items():
             if clear or needs:
                 for ending in ALIASES:
                     label = label.removesuffix(ending)
-                rules.append((label, keyword, needs, rf"(?<![^\x20]){wording.replace('{}', f'(?:{name})')}(?![^\x20])", score))
+                named = "licen" if "licen" in _CHOICE.sub("", name) else ""
+                rules.append((label, keyword, needs, named, rf"(?<![^\x20]){wording.replace('{}', f'(?:{name})')}(?![^\x20])", score))
     return rules
 
 
@@ -153,14 +154,16 @@ def base_places(words: Column) -> Column:
 def detect(words: Column) -> Column:
     """Detections by the signature rules: label, start, end (characters of the
     plain words) and score, without those inside a longer or surer one."""
-    names = ("label", "keyword", "wording", "pattern", "score")
-    rules = F.from_json(F.lit(json.dumps([dict(zip(names, rule)) for rule in signature_rules()])), RULE)
-    tried = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]) & F.contains(
-        words, rule["wording"]))
+    names, by_keyword = ("label", "wording", "named", "pattern", "score"), {}
+    for label, keyword, *rest in signature_rules():
+        by_keyword.setdefault(keyword, []).append(dict(zip(names, (label, *rest))))
+    groups = F.from_json(F.lit(json.dumps([{"keyword": k, "rules": v} for k, v in by_keyword.items()])), RULES)
+    # Most texts hold no keyword at all, so their rules are not even looked at.
+    held = F.flatten(F.transform(F.filter(groups, lambda group: F.contains(words, group["keyword"])), lambda group: group["rules"]))
+    tried = F.filter(held, lambda rule: F.contains(words, rule["wording"]) & F.contains(words, rule["named"]))
     found = F.flatten(F.transform(tried, lambda rule: F.transform(match_spans(words, rule["pattern"]), lambda x: F.struct(
         rule["label"].alias("label"), x["start"].alias("start"), x["end"].alias("end"), rule["score"].alias("score")))))
-    gate = reduce(lambda a, b: a | b, [F.contains(words, F.lit(x)) for x in MENTIONS])
-    return F.when(gate, _outermost(found.cast(DETECTED))).otherwise(_none())
+    return _outermost(found.cast(DETECTED))
 
 
 def _outermost(found: Column) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.llm import jaccard
+from marketflow.llm import jaccard, licenses
 from marketflow.llm.components import components
 from marketflow.llm.fingerprints import BITS, _compare, fingerprint_documents, fingerprint_texts, near_fingerprints, with_next_document
 from marketflow.llm.html_text import extract_text, page_text
@@ -154,6 +154,19 @@ def test_licenses_and_overlaps(spark):
     assert {r.text: [x.word for x in r.base] for r in rows}["Released under the MIT License."] == [1]
 
 
+def test_needed_texts_shut_out_no_license(spark, monkeypatch):
+    names = ["MIT", "ISC", "zlib", "PHP", "OpenSSL", "PostgreSQL", "Ruby", "Vim", "W3C", "NCSA", "BSD", "Mulan PSL", "CC BY 4.0",
+             "Eclipse Public License", "European Union Public Licence", "GPL v2", "Creative Commons Attribution"]
+    texts = [wording.format(x) for x in names for wording in (
+        "This project is released under {}", "available under {}", "provided subject to the terms of the {}", "{} licence", "{}")]
+    table = spark.createDataFrame([(x,) for x in texts], "text string")
+    found = {r.text: r.detected for r in scan_licenses(table).collect()}
+    assert all(found[x] for x in texts if "under" in x)
+    rules = [(label, "", "", "", *rest) for label, _, _, _, *rest in licenses.signature_rules()]
+    monkeypatch.setattr(licenses, "signature_rules", lambda: rules)
+    assert found == {r.text: r.detected for r in scan_licenses(table).collect()}
+
+
 def test_languages_of_unseen_texts(spark):
     letters = {"a": "abcde", "b": "mnopq", "c": "éàçùî"}
     draw = random.Random(1)

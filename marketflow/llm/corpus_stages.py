@@ -1,7 +1,7 @@
 """Steps that turn raw documents into training sequences.
 
-Each takes and returns a table of documents (the last returns the places of their
-tokens in sequences), so that steps can be run, stored and repeated one by one.
+Each takes and returns a table of documents (the last returns their tokens and
+the tokens' places in sequences), so that steps can be run, stored and repeated one by one.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ def mix_to_targets(docs: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The place of every document's tokens in sequences of equal length."""
+    """Every document's token ids, in pieces, and the place of each piece in
+    sequences of equal length."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_pieces(stored(tokenize_documents(docs, path).drop("ids"), "pieces"))
+    return pack_pieces(stored(tokenize_documents(docs, path), "pieces"))

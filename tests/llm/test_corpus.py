@@ -8,6 +8,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from marketflow.llm.corpus_stages import pack_documents
 from marketflow.llm.mixing import MOST_PASSES, count_words, mix_sources, shard_quotas, source_targets
 from marketflow.llm.neighbours import nearest_vectors
 from marketflow.llm.packing import TOKENIZER_FILE, encode_text, pack_pieces, plan_sequences, tokenize_documents
@@ -52,6 +53,15 @@ def test_packed_pieces_rebuild_the_texts(spark):
     assert pack_pieces(stored(pieces.limit(0), "pieces"), 64).count() == 0
 
 
+def test_sequences_hold_the_tokens_of_all_documents(spark):
+    rows = {i: f"text {i} " * (i * 90) for i in range(12)}
+    packed = pack_documents(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), PATH).collect()
+    assert all(len(r.ids) == 4 * r.length for r in packed)
+    for i, text in rows.items():
+        whole = b"".join(bytes(r.ids) for r in sorted(packed, key=lambda r: r.piece) if r.doc_id == i)
+        assert whole == encode_text(text, PATH) + np.array([2], "<u4").tobytes()
+
+
 def test_targets_stop_at_three_times_a_source():
     assert source_targets({"a": 100, "b": 100, None: 1}) == {"a": 66.0, "b": 132.0, None: 3.0}
     assert source_targets({"a": 0}) == {"a": 0.0} and source_targets({}) == {}

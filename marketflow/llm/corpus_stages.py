@@ -24,8 +24,12 @@ MIN_LANGUAGE_SCORE = 0.05
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told; texts without letters, null and
-    empty ones included, go."""
-    return (identify_language(docs, learn_languages(docs), docs.columns)
+    empty ones included, go. Where no document has a language label, none can be
+    told, and all texts with letters stay."""
+    languages = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return (identify_language(docs, languages, docs.columns)
             .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns))
 
 

@@ -8,7 +8,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from marketflow.llm.corpus_stages import pack_documents
+from marketflow.llm.corpus_stages import keep_known_languages, pack_documents
 from marketflow.llm.mixing import MOST_PASSES, count_words, mix_sources, shard_quotas, source_targets
 from marketflow.llm.neighbours import nearest_vectors
 from marketflow.llm.packing import TOKENIZER_FILE, encode_text, pack_pieces, plan_sequences, tokenize_documents
@@ -62,6 +62,12 @@ def test_sequences_hold_the_tokens_of_all_documents(spark):
         assert whole == encode_text(text, PATH) + np.array([2], "<u4").tobytes()
 
 
+def test_texts_without_any_label_stay(spark):
+    rows = [(1, "some text", None), (2, "é", None), (3, "12 !", None), (4, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(table).collect()} == {1, 2}
+
+
 def test_targets_stop_at_three_times_a_source():
     assert source_targets({"a": 100, "b": 100, None: 1}) == {"a": 66.0, "b": 132.0, None: 3.0}
     assert source_targets({"a": 0}) == {"a": 0.0} and source_targets({}) == {}

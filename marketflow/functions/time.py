@@ -22,3 +22,9 @@ def utc_day(ts: Column) -> Column:
 def utc_hour_start(ts: Column) -> Column:
     """The start of the UTC hour holding a timestamp."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_HOUR_MICROS)) * _HOUR_MICROS)
+
+
+def utc_week_start(ts: Column) -> Column:
+    """The Monday of the UTC week holding a timestamp."""
+    day = utc_day(ts)
+    return F.date_sub(day, F.weekday(day))

@@ -20,7 +20,8 @@ def validate_files(files: DataFrame, content_col: str = "content") -> DataFrame:
     (JSON string, else null) and ``document`` (one-line JSON of a valid
     file). The content is parsed once."""
     docs = with_document(files, content_col, text=True)
-    ok = F.col(IS_OBJECT)
+    # Text that comes from real files may hold bytes that are not UTF-8.
+    ok = F.col(IS_OBJECT) & F.is_valid_utf8(F.col(RAW))
     return docs.select(
         *files.columns,
         ok.alias("valid"),
@@ -46,11 +47,14 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         .filter(F.col("files") >= 2)
 
 
-def read_product_documents(spark, path: str, streaming: bool = False) -> DataFrame:
+def read_product_documents(spark, path: str, streaming: bool = False, max_files: int | None = None) -> DataFrame:
     """Read product files whole: one row per file with ``source_file`` and the
-    unchanged text ``raw``. ``path`` is a folder or glob."""
+    unchanged text ``raw``. ``path`` is a folder, read with all folders below
+    it, or a glob. As a stream, ``max_files`` bounds a micro-batch."""
     reader = spark.readStream if streaming else spark.read
-    df = reader.text(path, wholetext=True)
+    if streaming and max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    df = reader.text(path, wholetext=True, recursiveFileLookup=True)
     return df.select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("value").alias("raw"),
                      F.col("_metadata.file_modification_time").alias("modified_at"))

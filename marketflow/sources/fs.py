@@ -25,8 +25,8 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def write_whole(df: DataFrame, folder: str) -> bool:
-    """Write a Parquet folder that readers see complete or not at all; True when
+def write_whole(df: DataFrame, folder: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> bool:
+    """Write a folder that readers see complete or not at all; True when
     written, False when it was there already.
 
     Files are written under a hidden sibling folder, which readers skip, and the
@@ -37,7 +37,7 @@ def write_whole(df: DataFrame, folder: str) -> bool:
         return False
     parent, name = folder.rstrip("/").rsplit("/", 1)
     staged = f"{parent}/_staged/{name}"
-    df.write.mode("overwrite").parquet(staged)
+    df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(staged)
     fs, source = _fs_and_path(spark, staged)
     if not fs.rename(source, _fs_and_path(spark, folder)[1]):
         raise RuntimeError(f"Cannot publish {folder}")

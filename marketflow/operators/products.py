@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import json as J
@@ -148,12 +148,13 @@ def filter_blocked_categories(documents: DataFrame, blocked: DataFrame
 
 
 def classify_goods(df: DataFrame, blocked: DataFrame, column: str = "value",
-                   text: bool = False) -> DataFrame:
+                   text: bool = False, fields: dict[str, Column] | None = None) -> DataFrame:
     """Moderation outcome of every record.
 
     Adds ``outcome`` (``allowed`` or the reason it is refused), ``category``,
     ``product_id`` and ``store_id`` (JSON strings, else null) and ``document``
     (the one-line JSON forwarded for allowed records). Input columns are kept.
+    ``fields`` adds more columns, read from the parsed document ``_doc``.
     """
     docs = with_document(df, column, text).withColumn("_structure", structure_error(["category"]))
     marked = mark_blocked(docs, blocked)
@@ -166,6 +167,7 @@ def classify_goods(df: DataFrame, blocked: DataFrame, column: str = "value",
         .withColumn("product_id", F.when(F.col(IS_OBJECT), J.string_field(doc, "product_id")))\
         .withColumn("store_id", F.when(F.col(IS_OBJECT), J.string_field(doc, "store_id")))\
         .withColumn("document", F.when(F.col(IS_OBJECT), J.one_line_json(F.col(RAW), doc)))\
+        .withColumns({name: F.when(F.col(IS_OBJECT), value) for name, value in (fields or {}).items()})\
         .drop("_structure", "blocked", RAW, DOC, BAD_UTF8, IS_OBJECT)
 
 

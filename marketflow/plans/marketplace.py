@@ -62,7 +62,9 @@ class _Run:
         self.state: dict[str, Any] = {key: last[key] if last else first for key, first in STATE.items()}
         self.state["number"] += 1
         self.name = f"{self.state['number']:09d}-{kind}"
-        runs.begin_run(spark, folder, self.state["number"], f"{kind} {label}")
+        begun = runs.begin_run(spark, folder, self.state["number"], f"{kind} {label}")
+        if begun != f"{kind} {label}":
+            raise RuntimeError(f"Run {begun!r} in {folder} was interrupted: repeat it first")
 
     def write(self, table: str, rows: Callable[[], DataFrame], fmt: str = "parquet") -> str:
         """Write the run's part of ``table`` unless an earlier attempt did."""

@@ -2,20 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def topic_matches(pattern: str) -> Column:
-    """True when the whole topic name matches ``pattern`` (case-sensitive).
-
-    A pattern without regular-expression syntax becomes an equality, which
-    Spark pushes down to the source."""
-    if re.escape(pattern).replace("\\-", "-") == pattern:
-        return F.col("topic") == pattern
-    return F.col("topic").rlike(f"^(?:{pattern})$")
+from marketflow.sources.topics import topic_matches
 
 
 def select_mirrored(records: DataFrame, pattern: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators import mirror as M
@@ -29,6 +31,34 @@ def mirror_partition_summary(spark: SparkSession, tables: str,
     return M.partition_summary(read_table(spark, tables, "mirror_source"), topic)
 
 
+# The business topics and the mirrored one.
+ARCHIVE_PATTERN = "goods|queries|recommendations|topic-to-mirror"
+TOPIC_TABLES = ("goods", "search_events", "recommendations", "mirror_source")
+
+
+def archive_topics(spark: SparkSession, tables: str, pattern: str = ARCHIVE_PATTERN, folder: str | None = None,
+                   max_files: int | None = None) -> DataFrame:
+    """Archive the records of all matching topics by topic and day, and return the archive's manifest.
+    See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = folder or work_folder(spark, "archive")
+    records = reduce(DataFrame.unionByName, [stream_table(spark, tables, name, max_files) for name in TOPIC_TABLES])
+    STREAM.archive_stream(records, pattern, f"{work}/archive", f"{work}/manifest", f"{work}/checkpoint").awaitTermination()
+    return STREAM.archive_manifest(spark, f"{work}/manifest")
+
+
+# Cross-check SQL (DuckDB): what the archive of all matching topics holds.
+ARCHIVE_TOPICS_SQL = """
+WITH records AS (
+    SELECT * FROM goods UNION SELECT * FROM search_events
+    UNION SELECT * FROM recommendations UNION SELECT * FROM mirror_source)
+SELECT topic, "partition", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
+FROM records
+WHERE regexp_full_match(topic, 'goods|queries|recommendations|topic-to-mirror')
+GROUP BY ALL
+"""
+
 # Cross-check SQL (DuckDB): per-partition summary of the mirrored topic.
 MIRROR_PARTITION_SUMMARY_SQL = """
 SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,

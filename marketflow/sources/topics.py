@@ -11,6 +11,7 @@ finished and writes nothing twice.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -24,16 +25,37 @@ ENVELOPE = ("key binary, value binary, topic string, partition int, "
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
+# Delivery of written records, unless the caller's options say otherwise: the leader confirms each one, and a
+# failed send is repeated five times.
+PRODUCER_DEFAULTS = {"kafka.acks": "1", "kafka.retries": "5"}
+
+
+def topic_matches(pattern: str) -> Column:
+    """True when the whole topic name matches ``pattern`` (case-sensitive).
+
+    A pattern without regular-expression syntax becomes an equality, which
+    Spark pushes down to the source."""
+    if re.escape(pattern).replace("\\-", "-") == pattern:
+        return F.col("topic") == pattern
+    return F.col("topic").rlike(f"^(?:{pattern})\\z")
+
+
+def _subscription(topic: str | None, pattern: str | None) -> dict[str, str]:
+    """The Kafka source's option for one topic or for all whose whole name matches."""
+    return {"subscribePattern": pattern} if pattern is not None else {"subscribe": topic}
+
+
 def read_topic(spark: SparkSession, location: str | None, topic: str | None = None,
                streaming: bool = False, starting: str = "earliest",
                kafka_options: dict[str, str] | None = None,
                max_files_per_trigger: int | None = None,
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """Read a topic as a batch or streaming DataFrame of envelopes.
 
     With ``kafka_options`` the location is ignored and ``topic`` is
     subscribed; otherwise ``location`` is a topic folder (or a Parquet file
     pattern) and ``topic``, when given, keeps only that topic's records.
+    ``pattern`` takes all topics whose whole name matches it instead.
 
     A Kafka topic with few partitions (the business topics have one) is still
     read by many tasks: ``minPartitions`` splits each partition's offset range
@@ -43,7 +65,7 @@ def read_topic(spark: SparkSession, location: str | None, topic: str | None = No
     if kafka_options:
         reader = spark.readStream if streaming else spark.read
         reader = reader.format("kafka").options(**kafka_options)\
-            .option("subscribe", topic).option("startingOffsets", starting)
+            .options(**_subscription(topic, pattern)).option("startingOffsets", starting)
         reader = reader.option("minPartitions",
                                str(spark.sparkContext.defaultParallelism))
         if streaming and max_offsets_per_trigger:
@@ -56,9 +78,9 @@ def read_topic(spark: SparkSession, location: str | None, topic: str | None = No
     else:
         reader = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true")
     df = reader.parquet(location).select(*ENVELOPE_COLUMNS)
-    if topic is not None:
-        df = df.filter(F.col("topic") == topic)
-    return df
+    if pattern is not None:
+        return df.filter(topic_matches(pattern))
+    return df if topic is None else df.filter(F.col("topic") == topic)
 
 
 def to_envelope(df: DataFrame, topic: str, value: Column | str = "value",
@@ -109,7 +131,7 @@ def write_topic(records: DataFrame, location: str | None = None,
     """
     if kafka_options:
         records.select("key", "value", "topic").write.format("kafka")\
-            .options(**kafka_options).save()
+            .options(**PRODUCER_DEFAULTS | kafka_options).save()
         return None
     name = batch_name or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     target = f"{location.rstrip('/')}/batch={name}"

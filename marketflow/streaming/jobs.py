@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketflow.functions.time import utc_hour_start
+from marketflow.functions.time import utc_day, utc_hour_start
 from marketflow.operators import popularity as POP
 from marketflow.operators import products as P
 from marketflow.operators import search as S
@@ -239,6 +239,54 @@ def mirror_stream(records: DataFrame, pattern: str, target_location: str, checkp
                   path=target_location)
 
 
+ARCHIVE_SCHEMA = f"{TOP.ENVELOPE}, day date"
+MANIFEST_SCHEMA = ("topic string, partition int, day date, records bigint, min_offset bigint, max_offset bigint, "
+                   "value_bytes bigint")
+
+
+def archive_stream(records: DataFrame, pattern: str, archive_location: str, manifest_location: str,
+                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Archive the records of topics whose whole name matches ``pattern``, each
+    once, in folders by topic and UTC day of the timestamp, with a manifest.
+
+    A record delivered again bears the same topic, partition, offset and
+    timestamp, so it is looked up among the archived records of its own topic and day alone: the
+    archive is the memory, and the stream needs no state."""
+    writer = _writer_id(checkpoint)
+    key = ["topic", "day", *(column for column in POP.EVENT_KEY if column != "topic")]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, batch_folder(archive_location, writer, batch_id)
+        new = batch.withColumn("day", utc_day(F.col("timestamp"))).dropDuplicates(key)
+        if fs.child_dirs(spark, archive_location):
+            # One row for each topic and day of the batch.
+            touched = batch.select("topic", utc_day(F.col("timestamp")).alias("day")).distinct().collect()
+            archived = read_batches(spark, archive_location, ARCHIVE_SCHEMA, partitioned=True)\
+                .where(F.col("batch") != folder.rsplit("=", 1)[1])\
+                .where(F.col("topic").isin({row.topic for row in touched}) & F.col("day").isin({row.day for row in touched}))
+            new = new.join(archived.select(key), key, "left_anti")
+        new = new.persist()
+        try:
+            # Rebalancing joins small files and splits a topic and day that holds most records.
+            fs.write_whole(new.hint("rebalance", "topic", "day"), folder, partition_by=("topic", "day"))
+            fs.write_whole(new.groupBy("topic", "partition", "day").agg(
+                F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"),
+                F.max("offset").alias("max_offset"),
+                F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("value_bytes")),
+                batch_folder(manifest_location, writer, batch_id))
+        finally:
+            new.unpersist()
+
+    return _start(records.where(TOP.topic_matches(pattern)), checkpoint, trigger, batch=per_batch)
+
+
+def archive_manifest(spark: SparkSession, manifest_location: str) -> DataFrame:
+    """Per topic, partition and day, what the archive must hold."""
+    return read_batches(spark, manifest_location, MANIFEST_SCHEMA).groupBy("topic", "partition", "day").agg(
+        F.sum("records").alias("records"), F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"), F.sum("value_bytes").alias("value_bytes"))
+
+
 def normalize_stream(samples: DataFrame, target_location: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Normalize metric samples as they arrive (stateless). Each micro-batch
@@ -318,6 +366,9 @@ def search_hits_stream(requests: DataFrame, index: S.NameIndex, output_location:
     return _start(requests, checkpoint, trigger, batch=per_batch)
 
 
-def read_batches(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Everything the batch-folder sinks above wrote under ``location``."""
+def read_batches(spark: SparkSession, location: str, schema: str, partitioned: bool = False) -> DataFrame:
+    """Everything the batch-folder sinks above wrote under ``location``; with ``partitioned``, also the
+    columns that name its folders, ``batch`` among them."""
+    if partitioned:
+        return spark.read.schema(f"{schema}, batch string").parquet(location)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(location)

@@ -120,23 +120,28 @@ def canonical_json(doc: Column) -> Column:
     return F.to_json(doc)
 
 
-# A string, or a number written with an exponent or without need for its ".0".
-_STRING_OR_NUMBER = r'"(?:[^"\\]|\\.)*+"|-?[0-9]+(?:\.0(?![0-9Ee])|(?:\.[0-9]+)?[Ee][+-]?[0-9]+)'
+# A string, or a number written with a fraction or an exponent.
+_STRING_OR_NUMBER = r'"(?:[^"\\]|\\.)*+"|-?[0-9]+(?:\.[0-9]+(?:[Ee][+-]?[0-9]+)?|[Ee][+-]?[0-9]+)'
 
 
-def same_numbers(canonical: Column) -> Column:
-    """Canonical JSON with whole numbers of up to 38 digits in one spelling, so
-    that ``100``, ``100.0`` and ``1e2`` are equal; strings stay as they are."""
-    tokens = F.regexp_extract_all(canonical, F.lit(_STRING_OR_NUMBER), F.lit(0))
-    between = F.split(canonical, _STRING_OR_NUMBER, -1)
+# Up to 15 significant digits, which a double keeps.
+_FEW_DIGITS = r"^-?[0.]*(?:[0-9]\.?){0,15}(?:[Ee].*)?\z"
+
 
-    def whole(token: Column) -> Column:
-        number = token.try_cast("decimal(38,0)")
-        return F.when(~token.startswith('"') & (number.cast("double") == token.try_cast("double")),
-                      number.cast("string")).otherwise(token)
+def _same_spelling(token: Column) -> Column:
+    """One spelling for equal numbers; strings, and fractions of too many digits to compare, stay as they are."""
+    number, whole = token.try_cast("double"), token.try_cast("decimal(38,0)")
+    return F.when(token.startswith('"'), token).when(whole.cast("double") == number, whole.cast("string"))\
+        .otherwise(F.when(token.rlike(_FEW_DIGITS), number.cast("string")).otherwise(token))
 
-    return F.concat_ws("", F.flatten(F.transform(between, lambda text, i: F.array(
-        text, F.coalesce(whole(F.get(tokens, i)), F.lit(""))))))
+
+def same_numbers(canonical: Column) -> Column:
+    """Canonical JSON with equal numbers in one spelling, so that ``100``, ``100.0`` and ``1e2``, or ``0.00001`` and
+    ``1e-5``, are equal; strings stay as they are."""
+    between = F.split(canonical, _STRING_OR_NUMBER, -1)
+    tokens = F.regexp_extract_all(canonical, F.lit(_STRING_OR_NUMBER), F.lit(0))
+    return F.array_join(F.zip_with(between, tokens, lambda text, token: F.concat(
+        text, F.coalesce(_same_spelling(token), F.lit("")))), "")
 
 
 def one_line_json(raw: Column, doc: Column) -> Column:

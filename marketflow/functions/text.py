@@ -12,8 +12,12 @@ checks exactly.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Longest n-gram used as a join key; terms shorter than this use their own
 # length.
@@ -49,3 +53,16 @@ def term_grams(term: Column) -> Column:
     than :data:`GRAM`, else its distinct :data:`GRAM`-grams."""
     return F.when(F.length(term) < GRAM, F.array(term))\
         .otherwise(F.array_distinct(char_ngrams(term, GRAM)))
+
+
+@F.pandas_udf(StringType())
+def compose(text: pd.Series) -> pd.Series:
+    """Text in canonical composition (NFC), which Spark has no function for. Apply it to distinct values."""
+    return text.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
+
+
+def normalize_term(text: Column) -> Column:
+    """A search term without what typing leaves to chance: composed, lower-cased, ``ё`` as ``е``, with single
+    spaces between words and none around them. White space is what Unicode takes for it."""
+    folded = F.regexp_replace(fold(compose(text)), "ё", "е")
+    return F.btrim(F.regexp_replace(folded, r"(?U)\s+", " "), F.lit(" "))

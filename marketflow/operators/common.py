@@ -37,6 +37,24 @@ def salted_join(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner",
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 
 
+def hot_keys(counts: DataFrame, on: str, rows: str, share: int = 1000) -> DataFrame:
+    """Keys that hold more than 1/``share`` of all rows, with the number of ``parts`` to split each into.
+    There are fewer than ``share`` such keys, so they can be broadcast."""
+    total = counts.agg(F.sum(rows)).first()[0] or 0
+    limit = max(total // share, 1)
+    return counts.where(F.col(rows) > limit).select(on, F.ceil(F.col(rows) / limit).cast("int").alias("parts"))
+
+
+def split_join(big: DataFrame, other: DataFrame, on: str, hot: DataFrame, salt_from: list[str]) -> DataFrame:
+    """Join two sides that may both have many rows for a key. The big side's rows of each key in ``hot`` (from
+    :func:`hot_keys`) are split into parts, and only those keys' rows of the other side are copied for each part."""
+    hot = F.broadcast(hot)
+    parts = F.coalesce(F.col("parts"), F.lit(1))
+    salted = big.join(hot, on, "left").withColumn("_part", F.pmod(F.xxhash64(*salt_from), parts).cast("int")).drop("parts")
+    copies = other.join(hot, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return salted.join(copies, [on, "_part"]).drop("_part")
+
+
 def join_small_or_salted(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner",
                          salt_from: list[str] | None = None,
                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -186,40 +186,62 @@ def series_latest(series: DataFrame) -> DataFrame:
 
 # Width of the time buckets a counter series is ordered in, in microseconds.
 COUNTER_BUCKET_MICROS = 60_000_000
+# What tells series apart; ``labels`` as text.
+SERIES = ["instance", "name", "type", "labels"]
 
 
-def counter_increase(series: DataFrame, bucket_micros: int = COUNTER_BUCKET_MICROS) -> DataFrame:
-    """Per counter series: the total increase over the period, a drop being a
-    reset to zero (the new value then counts whole). Rows equal in ts and
-    value count once; samples are ordered by ts, then value.
+def _distinct_samples(series: DataFrame, bucket_micros: int) -> DataFrame:
+    """Samples with a number as value, those of a series equal in ts and value once, with their time bucket."""
+    usable = series.where(F.col("value").isNotNull() & ~F.isnan("value"))\
+        .withColumn("labels", labels_text(F.col("labels")))
+    return usable.select(*SERIES, "ts", "value").dropDuplicates([*SERIES, "ts", "value"])\
+        .withColumn("bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros)))
+
+
+def _bucket_increases(samples: DataFrame) -> DataFrame:
+    """Per series and time bucket: first and last ``ts``, ``samples``, their smallest, largest and summed values,
+    the ``last`` (ts, value), and ``increase``: how far the values rose since the series'
+    previous sample, a drop being a reset to zero (the new value then counts whole).
 
     A series is never ordered in one task: samples are ordered within time
     buckets of the series, and each bucket's first sample is paired with the
     last sample of the series' previous non-empty bucket through a window over
     the per-bucket summaries (one row per series and bucket)."""
-    key = ["instance", "name", "labels"]
-    counters = series.filter((F.col("type") == "COUNTER") & F.col("value").isNotNull()
-                             & ~F.isnan("value"))\
-        .withColumn("labels", labels_text(F.col("labels")))\
-        .select(*key, "ts", "value")\
-        .dropDuplicates([*key, "ts", "value"])\
-        .withColumn("bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros)))
-
     def step(previous: Column, current: Column) -> Column:
         return F.when(previous.isNull(), F.lit(0.0))\
             .when(current >= previous, current - previous).otherwise(current)
 
-    in_bucket = Window.partitionBy(*key, "bucket").orderBy("ts", "value")
-    inner = counters.withColumn("step", step(F.lag("value").over(in_bucket), F.col("value")))\
-        .groupBy(*key, "bucket").agg(
+    in_bucket = Window.partitionBy(*SERIES, "bucket").orderBy("ts", "value")
+    inner = samples.withColumn("step", step(F.lag("value").over(in_bucket), F.col("value")))\
+        .groupBy(*SERIES, "bucket").agg(
             F.sum("step").alias("inner"), F.count(F.lit(1)).alias("samples"),
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+            F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.sum("value").alias("sum_value"),
             F.min(F.struct("ts", "value")).alias("first"),
             F.max(F.struct("ts", "value")).alias("last"))
-    across = Window.partitionBy(*key).orderBy("bucket")
-    joined = inner.withColumn("carried", F.lag(F.col("last.value")).over(across))\
-        .withColumn("boundary", step(F.col("carried"), F.col("first.value")))
-    return joined.groupBy(*key).agg(
+    across = Window.partitionBy(*SERIES).orderBy("bucket")
+    return inner.withColumn("increase", F.col("inner") + step(F.lag("last.value").over(across), F.col("first.value")))
+
+
+def counter_increase(series: DataFrame, bucket_micros: int = COUNTER_BUCKET_MICROS) -> DataFrame:
+    """Per counter series: the total increase over the period, allowing for resets. Rows equal in ts and
+    value count once; samples are ordered by ts, then value."""
+    counters = _distinct_samples(series.where(F.col("type") == "COUNTER"), bucket_micros)
+    return _bucket_increases(counters).groupBy("instance", "name", "labels").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-        F.sum("samples").alias("samples"),
-        (F.sum("inner") + F.sum("boundary")).alias("increase"))
+        F.sum("samples").alias("samples"), F.sum("increase").alias("increase"))
+
+
+def hourly_rollup(series: DataFrame, bucket_micros: int = COUNTER_BUCKET_MICROS) -> DataFrame:
+    """Per series and UTC hour with samples: their number, smallest, largest, mean and last value (the largest, if
+    several share the last ts), and for counters how far they rose since the sample before, also one of an earlier hour.
+
+    A counter's hourly increases add up to its :func:`counter_increase`. ``bucket_micros`` must divide an hour."""
+    buckets = _bucket_increases(_distinct_samples(series, bucket_micros))
+    hour = F.timestamp_micros(F.floor(F.col("bucket") * bucket_micros / F.lit(3_600_000_000)) * 3_600_000_000)
+    return buckets.groupBy(hour.alias("hour_start"), *SERIES).agg(
+        F.sum("samples").alias("samples"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        (F.sum("sum_value") / F.sum("samples")).alias("mean_value"), F.max("last").alias("last"),
+        F.sum("increase").alias("increase"))\
+        .select("hour_start", *SERIES, "samples", "min_value", "max_value", "mean_value", F.col("last.value").alias("last_value"),
+                F.when(F.col("type") == "COUNTER", F.col("increase")).alias("increase"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import text as T
-from marketflow.operators.common import salted_join
+from marketflow.operators.common import best_by, hot_keys, salted_join, split_join
 from marketflow.functions.time import utc_hour_start
 
 
@@ -64,9 +64,8 @@ class NameIndex:
 
     def write(self, root: str) -> None:
         """Store the index as three Parquet tables under ``root``."""
-        self.names.write.parquet(f"{root}/names")
-        self.grams.write.parquet(f"{root}/grams")
-        self.frequency.write.parquet(f"{root}/frequency")
+        for name in ("names", "grams", "frequency"):
+            getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
 
     @classmethod
     def read(cls, spark, root: str) -> "NameIndex":
@@ -143,8 +142,10 @@ def search_many(catalog: DataFrame, requests: DataFrame, how: str = "inner") ->
     lines = catalog.select("line_no", "product_id", "name",
                            T.fold(F.col("name_text")).alias("name_folded"))
     # Few spellings per folded term on the right; a term with many names is salted.
-    hits = salted_join(pairs, stats, "term_folded", salt_from=["name_folded"])\
-        .join(lines, "name_folded")\
+    hits = salted_join(pairs, stats, "term_folded", salt_from=["name_folded"])
+    # A name may have many lines and many terms.
+    per_name = lines.where("name_folded is not null").groupBy("name_folded").agg(F.count(F.lit(1)).alias("lines"))
+    hits = split_join(lines, hits, "name_folded", hot_keys(per_name, "name_folded", "lines"), ["line_no"])\
         .select("term", "line_no", "product_id", "name", "requests")
     if how == "inner":
         return hits
@@ -196,7 +197,8 @@ def product_search_exposure(catalog: DataFrame, requests: DataFrame) -> DataFram
     per_folded = stats.groupBy("term_folded").agg(
         F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("terms"))
     pairs = folded_matches(catalog, per_folded)
-    per_name = pairs.join(per_folded, "term_folded").groupBy("name_folded").agg(
+    # One row per term on the right; a short term on the left matches most names.
+    per_name = salted_join(pairs, per_folded, "term_folded", salt_from=["name_folded"]).groupBy("name_folded").agg(
         F.sum("requests").alias("requests"), F.sum("terms").alias("distinct_terms"))
     lines = catalog.select("line_no", "product_id",
                            T.fold(F.col("name_text")).alias("name_folded"))
@@ -237,6 +239,52 @@ def term_variants(requests: DataFrame) -> DataFrame:
                 (-F.col("top.neg")).alias("top_variant_requests"))
 
 
+def normalized_terms(requests: DataFrame) -> DataFrame:
+    """Terms typed in two or more spellings that differ only by case, spacing, ё/е or Unicode form: per
+    ``normalized_term`` the ``spellings``, how many are left after lower-casing (``folded_spellings``), all
+    ``requests``, and the most requested spelling (ties to the smaller) with its requests."""
+    per_term = requests.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
+    return per_term.groupBy(T.normalize_term(F.col("term")).alias("normalized_term")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.count_distinct(T.fold(F.col("term"))).alias("folded_spellings"),
+        F.sum("requests").alias("requests"), best_by(F.col("requests"), F.col("term")).alias("top"))\
+        .where("spellings >= 2")\
+        .select("normalized_term", "spellings", "folded_spellings", "requests", F.col("top.key").alias("top_spelling"),
+                (-F.col("top.neg")).alias("top_requests"))
+
+
+# Terms tried in one pass over the names: the first pass, and the largest.
+FIRST_TERMS, MOST_TERMS = 16, 1024
+
+
+def first_matching_term(counts: DataFrame, names: DataFrame) -> tuple[str, int] | None:
+    """The ``message`` with the highest ``counter`` (ties to the smaller) that some ``name_text`` contains, case
+    folded, with its counter; None if there is none.
+
+    Terms are tried in order of popularity, a few in the first pass over the names and more in
+    each one that follows. The search ends at the first pass with a match, so it
+    rarely sees more than the leaders. Terms left after the largest pass are matched together by n-grams."""
+    order = [F.col("counter").desc(), F.col("message")]
+    folded = names.select(T.fold(F.col("name_text")).alias("name_folded")).where("name_folded is not null")
+    size, left = FIRST_TERMS, counts.where(F.col("message").isNotNull())
+    while size <= MOST_TERMS:
+        terms = left.orderBy(*order).limit(size).collect()
+        if not terms:
+            return None
+        tried = F.array(*[F.lower(F.lit(row.message)) for row in terms])
+        places = F.transform(tried, lambda term, i: F.when(F.contains(F.col("name_folded"), term), i))
+        best = folded.agg(F.min(F.array_min(places))).first()[0]
+        if best is not None:
+            return terms[best].message, terms[best].counter
+        last = terms[-1]
+        left = left.where((F.col("counter") < last.counter) | (
+            (F.col("counter") == last.counter) & (F.col("message") > last.message)))
+        size *= 8
+    left = left.withColumn("term_folded", T.fold(F.col("message")))
+    found = match_terms(NameIndex.of_names(folded), left).select("term_folded").distinct()
+    best = left.join(found, "term_folded").orderBy(*order).select("message", "counter").first()
+    return None if best is None else (best.message, best.counter)
+
+
 def index_stats(index: NameIndex) -> DataFrame:
     """Per n-gram length: distinct keys, (name, key) entries, and the most
     names any one key covers, to size the bulk-search join and spot keys hot

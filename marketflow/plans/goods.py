@@ -10,8 +10,8 @@ from marketflow.operators import products as P
 from marketflow.operators.common import salted_join
 from marketflow.session import work_folder
 from marketflow.sources import topics as TOP
-from marketflow.sources import versioned
-from marketflow.sources.tables import read_table, stream_table
+from marketflow.sources import runs, versioned
+from marketflow.sources.tables import read_table, spread, stream_table
 from marketflow.streaming import jobs as STREAM
 
 
@@ -141,28 +141,34 @@ PRODUCT_TABLE_SCHEMA = "product_id string, offset bigint, value string, " \
     "updated_at timestamp, versions bigint"
 
 
+MERGE_RUN = "number bigint, next_offset bigint, version string"
+
+
 def merge_products(spark: SparkSession, forwarded: DataFrame, table_root: str) -> str:
+    """Merge forwarded goods into the product table at ``table_root`` (see :func:`merge_versions`). Writes a new version
+    of the table and returns its path."""
+    return versioned.write_version(merge_versions(forwarded, versioned.read_latest(spark, table_root)), table_root)
+
+
+def merge_versions(forwarded: DataFrame, current: DataFrame | None) -> DataFrame:
     """Upsert forwarded goods (``offset``, ``product_id``, ``document``,
-    ``updated_at``) into the product table at ``table_root``, keyed by
-    product_id, the largest offset winning whole. Writes a new version of the
-    table and returns its path; merging consecutive offset ranges one after
+    ``updated_at``) into the ``current`` product table, keyed by
+    product_id, the largest offset winning whole. Merging consecutive offset ranges one after
     another gives the same table as one merge of all."""
     winner = F.max_by(F.struct("offset", "value", "updated_at"), "offset")
     updates = forwarded.filter(F.col("product_id").isNotNull())\
         .select("product_id", "offset", F.col("document").alias("value"), "updated_at")\
         .groupBy("product_id").agg(winner.alias("w"), F.count(F.lit(1)).alias("versions"))
-    current = versioned.read_latest(spark, table_root)
     if current is not None:
         updates = updates.unionByName(
             current.groupBy("product_id").agg(winner.alias("w"),
                                               F.sum("versions").alias("versions")))
         updates = updates.groupBy("product_id").agg(
             F.max_by("w", "w.offset").alias("w"), F.sum("versions").alias("versions"))
-    table = updates.select("product_id", F.col("w.offset").alias("offset"),
+    return updates.select("product_id", F.col("w.offset").alias("offset"),
                            F.col("w.value").alias("value"),
                            F.col("w.updated_at").alias("updated_at"),
                            F.col("versions").cast("bigint").alias("versions"))
-    return versioned.write_version(table, table_root)
 
 
 def forwarded_goods(goods: DataFrame, blocked: DataFrame) -> DataFrame:
@@ -173,12 +179,21 @@ def forwarded_goods(goods: DataFrame, blocked: DataFrame) -> DataFrame:
     return with_time.select("offset", "product_id", "document", "updated_at")
 
 
-def merge_goods_into_products(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge all forwarded goods into a fresh product table and return it."""
-    root = f"{work_folder(spark, 'products')}/products"
-    path = merge_products(spark, forwarded_goods(_goods(spark, tables), _blocked(spark, tables)),
-                          root)
-    return spark.read.parquet(path)
+def merge_goods_into_products(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Merge forwarded goods into the product table and return it. ``folder`` keeps the table for later calls, which
+    merge only records past the last offset merged."""
+    work = (folder or work_folder(spark, "products")).rstrip("/")
+    last = runs.last_run(spark, work)
+    number, first = (last["number"] + 1, last["next_offset"]) if last else (1, 0)
+    new = spark.read.parquet(f"{tables.rstrip('/')}/goods.parquet").where(F.col("offset") >= first)
+    newest = new.agg(F.max("offset")).first()[0]
+    if newest is not None:
+        current = spark.read.parquet(last["version"]) if last else None
+        merged = merge_versions(forwarded_goods(spread(new.where(F.col("offset") <= newest)), _blocked(spark, tables)), current)
+        path = versioned.write_version(merged, f"{work}/products")
+        runs.record_run(spark, work, MERGE_RUN, {"number": number, "next_offset": newest + 1, "version": path})
+        return spark.read.parquet(path)
+    return spark.read.parquet(last["version"]) if last else spark.createDataFrame([], PRODUCT_TABLE_SCHEMA)
 
 
 def moderate_goods_stream(spark: SparkSession, tables: str, folder: str | None = None,
@@ -195,16 +210,16 @@ def moderate_goods_stream(spark: SparkSession, tables: str, folder: str | None =
                                             F.col("value").cast("string").alias("value"))
 
 
-def sink_catalog(spark: SparkSession, tables: str) -> DataFrame:
+def sink_catalog(spark: SparkSession, tables: str, folder: str | None = None,
+                 max_files: int | None = None) -> DataFrame:
     """Moderate goods into ``filtered_goods``, stream that topic into a
-    JSON-lines catalog with a checkpoint, and return the appended lines."""
-    work = work_folder(spark, "sink_catalog")
-    judged = _judged(spark, tables).filter(F.col("outcome") == P.ALLOWED)
-    TOP.write_topic(TOP.to_envelope(judged, "filtered_goods", value="document",
-                                    offset="offset", timestamp="timestamp"),
-                    f"{work}/filtered_goods")
+    JSON-lines catalog with a checkpoint, and return the appended lines.
+    See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = folder or work_folder(spark, "sink_catalog")
+    STREAM.moderate_stream(stream_table(spark, tables, "goods", max_files), _blocked(spark, tables), f"{work}/filtered_goods",
+                           f"{work}/rejects", f"{work}/checkpoint").awaitTermination()
     filtered = TOP.read_topic(spark, f"{work}/filtered_goods", streaming=True)
-    STREAM.append_catalog(filtered, f"{work}/catalog", f"{work}/checkpoint", fmt="text").awaitTermination()
+    STREAM.append_catalog(filtered, f"{work}/catalog", f"{work}/catalog_checkpoint", fmt="text").awaitTermination()
     # Catalog lines carry no offset: a record is in the catalog if its line is
     # there as often as the topic holds it.
     content = F.sha2("line", 256).alias("content")

@@ -46,6 +46,11 @@ def metric_counter_increase(spark: SparkSession, tables: str) -> DataFrame:
     return MET.counter_increase(normalize_metrics(spark, tables))
 
 
+def hourly_metric_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly values of each series, small enough to keep and chart."""
+    return MET.hourly_rollup(normalize_metrics(spark, tables))
+
+
 def _unmatched_beans_sql() -> str:
     matches = "\n        OR ".join(
         "regexp_full_match(bean, '" + rule.pattern.replace("'", "''") + "')"

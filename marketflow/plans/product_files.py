@@ -75,6 +75,17 @@ def ingest_product_files_stream(spark: SparkSession, tables: str, folder: str |
     return _published(TOP.read_topic(spark, f"{work}/goods"))
 
 
+def ingest_folder(spark: SparkSession, submissions: str, folder: str, max_files: int | None = None) -> DataFrame:
+    """Publish each file that arrived in ``submissions``, or below it, since the last call, once, and set
+    invalid ones aside; returns all that was published to the goods topic in ``folder``.
+
+    Files are known by their path: a file that is written again under the same one is not read again."""
+    arrived = FILES.read_product_documents(spark, submissions, streaming=True, max_files=max_files)
+    STREAM.ingest_stream(arrived.withColumnsRenamed({"source_file": "file_path", "raw": "content"}), f"{folder}/goods",
+                         f"{folder}/quarantine", f"{folder}/checkpoint").awaitTermination()
+    return _published(TOP.read_topic(spark, f"{folder}/goods"))
+
+
 def catalog_from_product_files(spark: SparkSession, tables: str) -> DataFrame:
     """End to end: files to goods, goods through moderation to
     ``filtered_goods``, and filtered records appended to the catalog.

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.operators import catalog as C
 from marketflow.operators import popularity as POP
 from marketflow.operators import search as S
 from marketflow.plans.catalog import SEARCH_COLUMNS, catalog, write_snapshot
 from marketflow.session import work_folder
+from marketflow.sources import fs
 from marketflow.sources import topics as TOP
 from marketflow.sources import versioned
 from marketflow.sources.tables import read_table, stream_table
@@ -77,13 +79,17 @@ def hourly_zero_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
     return S.hourly_zero_hit_rate(search_hit_counts(spark, tables))
 
 
-def search_stream_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Answer a stream of search requests against a catalog snapshot."""
-    work = work_folder(spark, "search_stream")
+def search_stream_hit_counts(spark: SparkSession, tables: str, folder: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Answer a stream of search requests against the catalog snapshot that a first call takes.
+    See :mod:`marketflow.plans` for ``folder`` and ``max_files``."""
+    work = folder or work_folder(spark, "search_stream")
     snapshot = f"{work}/snapshot"
-    write_snapshot(catalog(spark, tables), snapshot)
-    S.NameIndex.of_catalog(versioned.read_latest(spark, snapshot)).write(f"{work}/index")
-    query = STREAM.search_hits_stream(stream_table(spark, tables, "search_requests"),
+    if versioned.latest_version(spark, snapshot) is None:
+        write_snapshot(catalog(spark, tables), snapshot)
+    if not fs.exists(spark, f"{work}/index/frequency/_SUCCESS"):
+        S.NameIndex.of_catalog(versioned.read_latest(spark, snapshot)).write(f"{work}/index")
+    query = STREAM.search_hits_stream(stream_table(spark, tables, "search_requests", max_files),
                                       S.NameIndex.read(spark, f"{work}/index"),
                                       f"{work}/hits", f"{work}/checkpoint")
     query.awaitTermination()
@@ -123,6 +129,25 @@ def recommend_from_search_requests(spark: SparkSession, tables: str) -> DataFram
     return leader.select(F.col("message").alias("recommendation"), "counter")
 
 
+def search_term_normalization_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Searched terms that differ only by case, spacing, ё/е or Unicode form, with their requests."""
+    return S.normalized_terms(_requests(spark, tables))
+
+
+def recommend_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The current products that match the most searched term which finds any: what to show instead
+    of a bare term. No row if no term finds a product."""
+    counts = POP.count_searches(POP.parse_search_events(read_table(spark, tables, "search_events"))).checkpoint()
+    lines = C.read_catalog(read_table(spark, tables, "catalog_lines"), strict=False)
+    last = F.max_by(F.struct("line_no", "name", "name_text"), "line_no").alias("last")
+    products = lines.where("product_id is not null").groupBy("product_id").agg(last).select("product_id", "last.*").checkpoint()
+    leader = S.first_matching_term(counts, products)
+    message, counter = leader or (None, None)
+    return S.search_by_name(products, message).select(
+        F.lit(message).cast("string").alias("message"), F.lit(counter).cast("bigint").alias("counter"),
+        "product_id", "line_no", "name")
+
+
 # Cross-check SQL (DuckDB, tables as views under their names) for the search
 # statistics: the catalog's names as searched, every request's hit count, and
 # the views built on it.
@@ -219,3 +244,18 @@ LOG_SEARCHES_SQL = """
 SELECT request_id, CAST(json_object('message', term) AS VARCHAR) AS value
 FROM search_requests
 """
+
+# Cross-check SQL (DuckDB): spellings that differ only by chance.
+SEARCH_TERM_NORMALIZATION_REPORT_SQL = """
+WITH per_term AS (SELECT term, count(*) AS requests FROM search_requests GROUP BY term),
+normalized AS (
+    SELECT trim(regexp_replace(replace(lower(nfc_normalize(term)), 'ё', 'е'), '[\\s\\v\\x{85}\\p{Z}]+', ' ', 'g'))
+               AS normalized_term, term, requests
+    FROM per_term)
+SELECT normalized_term, count(*) AS spellings, count(DISTINCT lower(term)) AS folded_spellings,
+       sum(requests) AS requests, first(term ORDER BY requests DESC, term) AS top_spelling,
+       max(requests) AS top_requests
+FROM normalized
+GROUP BY normalized_term
+HAVING count(*) >= 2
+"""

@@ -32,6 +32,7 @@ from marketflow.operators.metrics import normalize_metrics
 from marketflow.operators.mirror import select_mirrored
 from marketflow.sources import fs
 from marketflow.sources import topics as TOP
+from marketflow.streaming.delivery import count_once
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -111,20 +112,21 @@ def popularity_stream(events: DataFrame, counts_location: str, leaders_location:
     recounts nor loses them. The aggregation runs in update mode: each batch
     sees only the messages whose counts changed. Counts only grow, so the new
     leader is the best of the changed rows and the previous leader, which is
-    read back from the leaders log. ``dedupe`` drops records redelivered with
-    an offset already counted (the state then holds every event key).
+    read back from the leaders log. ``dedupe`` counts redelivered records once, by
+    a bitmap of the offsets counted (see :mod:`marketflow.streaming.delivery`).
     """
-    valid = POP.parse_search_events(events)
-    keyed = valid.select(*POP.EVENT_KEY, "message")
-    if dedupe:
-        keyed = keyed.dropDuplicates(POP.EVENT_KEY)
-    counts = keyed.groupBy("message").agg(F.count(F.lit(1)).alias("counter"))
+    new = count_once(POP.classify_search_events(events), ["message"]) if dedupe else \
+        POP.parse_search_events(events).select("message", F.lit(1).cast("bigint").alias("records"))
+    counts = new.groupBy("message").agg(F.sum("records").alias("counter"))
     writer = _writer_id(checkpoint)
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         counts_folder = batch_folder(counts_location, writer, batch_id)
         fs.write_whole(changed.select("message", "counter"), counts_folder)
+        if batch_id % SUMMARY_BATCHES == SUMMARY_BATCHES - 1:
+            summary = f"{counts_location}/_summaries/{counts_folder.rsplit('/', 1)[1]}"
+            fs.write_whole(final_counts(spark, counts_location), summary)
         # Read back, so that counting runs once for both outputs.
         candidates = spark.read.schema("message string, counter bigint").parquet(counts_folder)
         previous = previous_leader(spark, leaders_location, batch_id, writer)
@@ -171,12 +173,23 @@ def previous_leader(spark: SparkSession, leaders_location: str, batch_id: int,
     return leaders.orderBy(F.col("batch_id").desc()).limit(1).select("message", "counter")
 
 
+# Micro-batches after which the log of changed counts is summed up.
+SUMMARY_BATCHES = 100
+
+
 def final_counts(spark: SparkSession, counts_location: str) -> DataFrame:
-    """All-time counts from the changed-count log: a message's count is the
-    largest it reached."""
-    return spark.read.schema("message string, counter bigint")\
-        .option("recursiveFileLookup", "true").parquet(counts_location)\
-        .groupBy("message").agg(F.max("counter").alias("counter"))
+    """All-time counts from the changed-count log of one stream: a message's count is the
+    largest it reached. Reads the log from its newest summary on."""
+    summaries = [name for name in fs.child_dirs(spark, f"{counts_location}/_summaries")
+                 if fs.exists(spark, f"{counts_location}/_summaries/{name}/_SUCCESS")]
+    newest = max(summaries, default="")
+    folders = [f"{counts_location}/{name}" for name in fs.child_dirs(spark, counts_location)
+               if name.startswith("batch=") and name > newest]
+    folders += [f"{counts_location}/_summaries/{newest}"] if newest else []
+    schema = "message string, counter bigint"
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders).groupBy("message").agg(F.max("counter").alias("counter"))
 
 
 HOURLY_SCHEMA = "hour_start timestamp, message string, events bigint"
@@ -191,12 +204,10 @@ def hourly_counts_stream(events: DataFrame, counts_location: str, checkpoint: st
     its timestamp names; the counts live in checkpointed state. Each batch
     writes the counts it changed; :func:`final_hourly_counts` reads the log
     back."""
-    valid = POP.parse_search_events(events)
-    keyed = valid.select(*POP.EVENT_KEY, "timestamp", "message")
-    if dedupe:
-        keyed = keyed.dropDuplicates(POP.EVENT_KEY)
-    counts = keyed.groupBy(utc_hour_start(F.col("timestamp")).alias("hour_start"), "message")\
-        .agg(F.count(F.lit(1)).alias("events"))
+    hourly = lambda rows: rows.withColumn("hour_start", utc_hour_start(F.col("timestamp")))
+    new = count_once(hourly(POP.classify_search_events(events)), ["hour_start", "message"]) if dedupe else \
+        hourly(POP.parse_search_events(events)).select("hour_start", "message", F.lit(1).cast("bigint").alias("records"))
+    counts = new.groupBy("hour_start", "message").agg(F.sum("records").alias("events"))
     writer = _writer_id(checkpoint)
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:

@@ -16,7 +16,7 @@ from marketflow.plans import product_files as PF
 from marketflow.plans import recommendations as RP
 from marketflow.plans import search as SP
 
-TABLES = ["catalog_lines", "search_requests", "mirror_source", "recommendations",
+TABLES = ["goods", "search_events", "catalog_lines", "search_requests", "mirror_source", "recommendations",
           "product_files", "metric_samples"]
 
 CASES = [
@@ -30,6 +30,8 @@ CASES = [
     (SP.search_term_variants, SP.SEARCH_TERM_VARIANTS_SQL),
     (SP.log_searches, SP.LOG_SEARCHES_SQL),
     (SP.product_search_exposure, SP.PRODUCT_SEARCH_EXPOSURE_SQL),
+    (SP.search_term_normalization_report, SP.SEARCH_TERM_NORMALIZATION_REPORT_SQL),
+    (MIR.archive_topics, MIR.ARCHIVE_TOPICS_SQL),
     (MIR.mirror_partition_summary, MIR.MIRROR_PARTITION_SUMMARY_SQL),
     (RP.latest_recommendation, RP.LATEST_RECOMMENDATION_SQL),
     (RP.recommendation_changes, RP.RECOMMENDATION_CHANGES_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pyarrow.parquet as pq
+import pytest
 
 from marketflow.operators import metrics as MET
 from marketflow.plans import metrics as MP
@@ -139,3 +140,42 @@ def test_counter_increase_matches_brute_force(spark, odd):
     assert got.keys() == want.keys()
     for key, (n, total) in want.items():
         assert got[key][0] == n and abs(got[key][1] - total) <= 1e-6 * max(1.0, abs(total))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_hourly_rollup_equals_a_plain_model(spark, data_dir, scale):
+    series = {}
+    for row in MP.normalize_metrics(spark, f"{data_dir}/{scale}").collect():
+        if row.value is not None and not math.isnan(row.value):
+            labels = ",".join(f"{k}={v}" for k, v in sorted(row.labels.items(), key=lambda kv: kv[0].encode()))
+            series.setdefault((row.instance, row.name, row.type, labels), set()).add((row.ts, row.value))
+    want = {}
+    for key, samples in series.items():
+        previous = None
+        for ts, value in sorted(samples):
+            hour = want.setdefault((ts.replace(minute=0, second=0, microsecond=0), *key), {"values": [], "increase": 0.0})
+            hour["values"].append(value)
+            if previous is not None:
+                hour["increase"] += value - previous if value >= previous else value
+            previous = value
+    rows = MP.hourly_metric_rollup(spark, f"{data_dir}/{scale}").collect()
+    assert len(rows) == len(want)
+    for row in rows:
+        hour = want[row.hour_start, row.instance, row.name, row.type, row.labels]
+        values = hour["values"]
+        assert (row.samples, row.min_value, row.max_value, row.last_value) == (len(values), min(values), max(values), values[-1])
+        assert row.mean_value == pytest.approx(sum(values) / len(values), rel=1e-9)
+        if row.type == "COUNTER":
+            assert row.increase == pytest.approx(hour["increase"], rel=1e-9, abs=1e-6)
+        else:
+            assert row.increase is None
+
+
+def test_hourly_increases_add_up_to_the_total(spark, small):
+    total = {(r.instance, r["name"], r.labels): r.increase for r in MP.metric_counter_increase(spark, small).collect()}
+    hours = {}
+    for row in MP.hourly_metric_rollup(spark, small).where("type = 'COUNTER'").collect():
+        key = row.instance, row["name"], row.labels
+        hours[key] = hours.get(key, 0.0) + row.increase
+    assert hours.keys() == total.keys()
+    assert all(hours[key] == pytest.approx(value, rel=1e-9, abs=1e-6) for key, value in total.items())

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.plans import goods, metrics, mirror, popularity, product_files, recommendations
+from marketflow.plans import goods, metrics, mirror, popularity, product_files, recommendations, search
 
 # Each job with its table and a column to divide that table by.
 JOBS = [
@@ -16,6 +16,8 @@ JOBS = [
     (metrics.normalize_metrics_stream, "metric_samples", "bean"),
     (popularity.popularity_stream, "search_events", "offset"),
     (product_files.ingest_product_files_stream, "product_files", "file_path"),
+    (goods.sink_catalog, "goods", "offset"),
+    (search.search_stream_hit_counts, "search_requests", "request_id"),
 ]
 
 
@@ -35,8 +37,8 @@ def test_second_call_adds_only_new_records(spark, small, scratch, job, table, co
     first, second, last = _parts(spark, small, table, column)
     for part in (first, second):
         part.write.mode("append").parquet(f"{tables}/{table}.parquet")
-    if table == "goods":
-        spark.read.parquet(f"{small}/blocked_categories.parquet").write.parquet(f"{tables}/blocked_categories.parquet")
+    for other in {"goods": ["blocked_categories"], "search_requests": ["catalog_lines"]}.get(table, []):
+        spark.read.parquet(f"{small}/{other}.parquet").write.parquet(f"{tables}/{other}.parquet")
     before = _rows(job(spark, tables, folder=folder, max_files=1))
     batches = [x for x in os.listdir(f"{folder}/checkpoint/commits") if x.isdigit()]
     assert len(batches) >= 2
@@ -55,3 +57,15 @@ def test_consumer_gets_each_recommendation_once(spark, small, scratch):
     assert read() == 0
     last.write.mode("append").parquet(f"{tables}/recommendations.parquet")
     assert read() == last.count()
+
+
+def test_product_table_takes_new_records_only(spark, small, scratch):
+    tables, folder = f"{scratch}/tables", f"{scratch}/work"
+    spark.read.parquet(f"{small}/blocked_categories.parquet").write.parquet(f"{tables}/blocked_categories.parquet")
+    rows = spark.read.parquet(f"{small}/goods.parquet")
+    border = rows.agg(F.median("offset").cast("long")).first()[0]
+    for part in (F.col("offset") < border, F.col("offset") >= border):
+        rows.where(part).write.mode("append").parquet(f"{tables}/goods.parquet")
+        merged = _rows(goods.merge_goods_into_products(spark, tables, folder=folder))
+        assert merged == _rows(goods.merge_goods_into_products(spark, tables, folder=folder))
+    assert merged == _rows(goods.merge_goods_into_products(spark, tables))

@@ -36,6 +36,16 @@ def test_equal_numbers_have_one_spelling(spark):
     assert got[5] == '{"a":1.5E-7,"b":"x\\"1e2"}' and got[6] == '{"a":10000000000,"b":[-2]}'
 
 
+def test_equal_fractions_have_one_spelling(spark):
+    pairs = [("0.00001", "1e-5"), ("1.50", "15e-1"), ("-0.25", "-2.5E-1"), ("12.5", "1.25e1")]
+    odd = ["0.1234567890123456789", "0.1234567890123456788", "0.5"]
+    texts = [f'{{"a":{number}}}' for pair in pairs for number in pair] + [f'{{"a":{number}}}' for number in odd]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").coalesce(1)
+    got = [r[0] for r in rows.select(J.same_numbers(J.canonical_json(J.parse_document(F.col("t"))))).collect()]
+    assert all(got[2 * i] == got[2 * i + 1] for i in range(len(pairs)))
+    assert len(set(got)) == len(pairs) + len(odd)
+
+
 def test_name_index_grows_in_line_with_names(spark):
     """A long name is stored once, not once for each of its n-grams."""
     long_name = "".join(chr(0x4E00 + i) for i in range(8000))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; a longer text is taken alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

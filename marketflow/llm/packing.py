@@ -127,7 +127,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
                                                                                   default=capacity)
         if smallest + second <= room:
             break
-        partner = max(x for x in left if x <= room)
+        partner = max((x for x in left if x <= room and (x != longest or left[x] > 1)), default=longest)
         if partner == longest:
             take(max(left[longest] // 2, 1), [longest] * min(2, left[longest]))
         else:

@@ -18,10 +18,10 @@ def match_spans(text: Column, pattern: str | Column) -> Column:
     pattern must not match the empty string. A null text has none."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     between = F.split(text, pattern, -1)
-    steps = F.transform(
-        F.regexp_extract_all(text, pattern, F.lit(0)),
-        lambda found, i: F.struct(F.length(F.get(between, i)).cast("long").alias("gap"),
-                                  F.length(found).cast("long").alias("size"), found.alias("found")))
+    # Both arrays are made once; the text after the last match has no match beside it.
+    steps = F.filter(F.zip_with(between, F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, found: F.struct(
+        F.length(gap).cast("long").alias("gap"), F.length(found).cast("long").alias("size"), found.alias("found"))),
+        lambda x: x["found"].isNotNull())
 
     def advance(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]

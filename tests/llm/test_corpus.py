@@ -38,6 +38,22 @@ def test_plans_use_every_piece_once():
         assert used == counts
 
 
+def test_plans_need_no_more_sequences_than_best_fit():
+    draw = random.Random(4)
+    for _ in range(500):
+        room, counts, rooms = draw.choice([10, 20, 50]), {}, []
+        for _ in range(draw.randint(1, 14)):
+            length = draw.randint(1, room)
+            counts[length] = counts.get(length, 0) + draw.randint(1, 2)
+        for length in sorted((x for x, n in counts.items() for _ in range(n)), reverse=True):
+            best = min((r for r in rooms if r >= length), default=room)
+            if best in rooms:
+                rooms.remove(best)
+            rooms.append(best - length)
+        assert sum(times for times, _ in plan_sequences(counts, room)) <= len(rooms)
+    assert plan_sequences({400: 1, 350: 1}) == [(1, [(400, 1), (350, 1)])]
+
+
 def test_packed_pieces_rebuild_the_texts(spark):
     rows = [(i, "word " * (i * 7)) for i in range(40)] + [(50, None), (51, ""), (7, "word " * 49)]
     pieces = tokenize_documents(spark.createDataFrame(rows, "doc_id long, text string"), PATH, capacity=64)

@@ -17,22 +17,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm.components import components
-from marketflow.llm.storage import stored
+from marketflow.llm.hash_arrays import BLOCKS, blocks, by_shard, local, look_up, per_shard, save, shard_bits, sums
+from marketflow.llm.storage import keep_batches_small, stored
 from marketflow.llm.words import mix, shingle_hashes, text_slices, word_hashes
+from marketflow.session import work_folder
 from marketflow.sources.tables import table_path
 
-# Counters of the frequency estimate, and how many travel in one row.
-COUNTERS = 1 << 20
-_ROW = 1 << 14
+# Bits by which shingles are counted, and shingles held at once.
+KEY_BITS = 48
+HELD_SHINGLES = 1 << 19
 MOST_MATCHES = 4
 # Expected candidates of a prefix from which it asks for one more match each time they double.
-CHEAP = 2000
+CHEAP = 8000
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -52,51 +53,80 @@ def _column(df: DataFrame, text: str) -> DataFrame:
     return df.select(F.col(text).alias("text"))
 
 
-def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold a shingle, estimated by counters that shingles
-    share by hash. All documents count; the result has a fixed size."""
+def _counting_keys(shingles: np.ndarray) -> np.ndarray:
+    """What shingles are counted by. Should two share a key, both only seem more frequent."""
+    return shingles >> np.uint64(64 - KEY_BITS)
+
+
+def _store_frequencies(docs: DataFrame, size: int, bits: int, folder: str) -> None:
+    """Count the documents of every shingle, and keep the counts of those that several hold."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int32)
+        held, total = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            return blocks((keys >> np.uint64(KEY_BITS - bits)).astype(np.int32), keys, counts)
+
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), size):
-                np.add.at(total, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
-        yield pa.record_batch({"part": np.arange(COUNTERS // _ROW, dtype=np.int32),
-                               "counts": [x.tobytes() for x in total.reshape(-1, _ROW)]})
+                held.append(_counting_keys(shingles))
+                total += len(shingles)
+                if total >= HELD_SHINGLES:
+                    yield counted()
+                    held, total = [], 0
+        if held:
+            yield counted()
 
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in frame["counts"])
-        return pd.DataFrame({"part": frame["part"][:1], "counts": [np.minimum(total, 2 ** 31 - 1).astype(np.int32).tobytes()]})
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, (keys, counts) in per_shard(batches, 2):
+            keys, _, counts = sums(keys, counts)
+            if (counts > 1).any():
+                save(folder, f"shingles-{shard}", keys[counts > 1])
+                save(folder, f"holders-{shard}", counts[counts > 1].astype(np.min_scalar_type(int(counts.max()))))
+            yield pa.record_batch({"repeated": pa.array([int((counts > 1).sum())], pa.int64())})
 
-    form = "part int, counts binary"
-    rows = docs.mapInArrow(count, form).groupBy("part").applyInPandas(add, form).orderBy("part").collect()
-    return np.concatenate([np.frombuffer(x.counts, np.int32) for x in rows] or [np.zeros(COUNTERS, np.int32)])
+    by_shard(docs.mapInArrow(count, BLOCKS), bits).mapInArrow(keep, "repeated long").agg(F.sum("repeated")).first()
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Every document's set key, set size, number of matches to ask for, and
-    prefix (long enough for the most matches anyone may ask for)."""
-    known = docs.sparkSession.sparkContext.broadcast(_frequencies(_column(docs, "text"), size))
+    prefix (long enough for the most matches anyone may ask for). Of the prefix only the shingles that other
+    documents hold too are given, with their places in it."""
+    text = _column(docs, "text")
+    bits, folder = shard_bits(text), local(work_folder(docs.sparkSession, "shingle-counts"))
+    _store_frequencies(text, size, bits, folder)
+
+    def chosen(shingles: np.ndarray, seen: np.ndarray) -> tuple:
+        n = len(shingles)
+        short = n - -(-percent * n // 100) + 1 if n else 0
+        order = np.argsort(seen, kind="stable")[:short + MOST_MATCHES - 1]
+        asked = 1 + min(max(int(seen[order[:short]].sum()) // CHEAP, 1).bit_length() - 1, MOST_MATCHES - 1)
+        places = np.flatnonzero(seen[order] > 1)
+        return (_set_key(shingles), n, min(asked, max(n - short + 1, 1)), short, places, shingles[order[places]].view(np.int64))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usual = np.median(known.value)
+        def finish(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+            keys = _counting_keys(np.concatenate(sets))
+            seen = look_up(folder, ("shingles", "holders"), (keys >> np.uint64(KEY_BITS - bits)).astype(np.int32), keys, 1)[0]
+            rows = [chosen(*x) for x in zip(sets, np.split(seen, np.cumsum([len(x) for x in sets[:-1]])))]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), *(pa.array(c, t) for c, t in zip(zip(*rows), (
+                    pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()))))],
+                names=["doc_id", "node", "n", "asked", "short", "places", "prefix"])
+
         for batch in batches:
-            rows = []
-            for shingles in shingle_sets(batch.column(1), size):
-                n, seen = len(shingles), known.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
-                # Below twice the usual count a counter says nothing about one shingle.
-                seen = np.where(seen > 2 * usual + 8, seen, 0)
-                short = n - -(-percent * n // 100) + 1 if n else 0
-                order = np.argsort(seen, kind="stable")[:short + MOST_MATCHES - 1]
-                cost = int(seen[order[:short]].sum())
-                asked = 1 + min(max(cost // CHEAP, 1).bit_length() - 1, MOST_MATCHES - 1)
-                rows.append((_set_key(shingles), n, min(asked, max(n - short + 1, 1)), short, shingles[order].view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (
-                    pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()))))],
-                names=["doc_id", "node", "n", "asked", "short", "prefix"])
-
-    return docs.mapInArrow(choose, "doc_id long, node long, n int, asked int, short int, prefix array<long>")
+            ids, sets, total = [], [], 0
+            for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), size)):
+                ids.append(doc_id)
+                sets.append(shingles)
+                total += len(shingles)
+                if total >= HELD_SHINGLES:
+                    yield finish(ids, sets)
+                    ids, sets, total = [], [], 0
+            if ids:
+                yield finish(ids, sets)
+
+    return docs.mapInArrow(choose, "doc_id long, node long, n int, asked int, short int, places array<int>, prefix array<long>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
@@ -146,10 +176,12 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     A text with fewer words than a shingle is one shingle; one without words,
     null included, links with nothing. Repeated rows are kept.
     """
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     chosen = stored(_prefixes(texts, size, percent), "prefixes")
     nodes = chosen.where("n > 0").drop("doc_id").dropDuplicates(["node"])
-    tokens = nodes.select("node", "n", "asked", "short", F.posexplode("prefix").alias("at", "shingle"))
+    tokens = nodes.select("node", "n", "asked", "short", F.explode(F.arrays_zip("places", "prefix")).alias("token")).select(
+        "node", "n", "asked", "short", F.col("token.places").alias("at"), F.col("token.prefix").alias("shingle"))
     central = tokens.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(F.struct("at", "node", "n")).alias("first"))
     shared = stored(tokens.join(central.where("holders > 1"), "shingle").select(
         tokens["*"], F.col("first.node").alias("centre"), F.col("first.n").alias("centre_n"), F.col("first.at").alias("centre_at")),

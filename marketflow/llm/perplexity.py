@@ -3,18 +3,13 @@
 The model is learnt from pairs of neighbouring words, the beginning and end of a text
 included. Spark counts the pairs; each shard of them is kept as an array of sorted hashes beside one of
 counts, in files that workers map into memory, so that a worker needs no more of the model than its texts touch.
-
-Between the steps, rows travel as compressed blocks of sorted numbers, a few bytes to a row.
 Pairs are dealt out by their first word; the pairs of words that many texts are full of by their second.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketflow.llm.storage import stored
+from marketflow.llm.hash_arrays import BLOCKS, blocks, by_shard, local, look_up, pack, per_shard, save, shard_bits, sums, unpack
+from marketflow.llm.storage import keep_batches_small, stored
 from marketflow.llm.words import mix, text_slices, word_hashes
 from marketflow.session import work_folder
 from marketflow.sources.tables import table_path
@@ -30,32 +26,13 @@ from marketflow.sources.tables import table_path
 # Words are told apart by 56 bits of their hash, of which one is always set: smaller values stand for the borders of a text.
 WORD_BITS = 56
 START, END = np.uint64(0), np.uint64(1)
-# Bytes of text in one shard of the model, and words counted or scored at once.
-SHARD_BYTES, CHUNK_WORDS = 1 << 24, 1 << 21
-SCORED_WORDS = 1 << 19
-BLOCKS = "shard int, block binary"
+# Words counted at once, and words scored at once.
+CHUNK_WORDS, SCORED_WORDS = 1 << 20, 1 << 18
 # What is known of a word: how often it occurs and follows another, the different words it follows,
 # and those that follow it once, twice and more often.
 FACTS = ["count", "followed", "before", "once", "twice", "more"]
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Whole numbers from 0, the first column in rising order, as a few bytes a row."""
-    first, *others = (column.astype(np.uint64) for column in columns)
-    planes = [np.diff(first, prepend=np.uint64(0)), *others]
-    raw = b"".join(plane.view(np.uint8).reshape(-1, 8).T.tobytes() for plane in planes)
-    return len(first).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
-
-
-def unpack(block: bytes, columns: int) -> np.ndarray:
-    """The columns given to :func:`pack`, as rows of an array."""
-    size = int.from_bytes(block[:8], "little")
-    raw = np.frombuffer(pa.decompress(block[8:], 8 * size * columns, codec="zstd", asbytes=True), np.uint8)
-    out = raw.reshape(columns, 8, size).transpose(0, 2, 1).copy("C").view(np.uint64).reshape(columns, size)
-    out[0] = np.cumsum(out[0], dtype=np.uint64)
-    return out
-
-
 def word_pairs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Every token of the texts with the word before it, and where each text's tokens begin (one more
     entry than texts). Each text ends with an end token."""
@@ -85,74 +62,34 @@ class Shards:
 def choose_shards(docs: DataFrame, text: str) -> Shards:
     """As many shards as the texts' size asks for. Common words are those of a first few texts; they decide
     only where pairs are counted, not how."""
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    bits = max(int(size) // SHARD_BYTES, 1).bit_length()
+    bits = shard_bits(docs, text)
     some = pa.array([row[0] for row in docs.select(F.substring(text, 1, 5000)).limit(1000).collect()], pa.string())
     words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(before for before, _, _ in word_pairs(some))]), return_counts=True)
     return Shards(bits, tuple(words[counts * (4 << bits) > counts.sum()].tolist()))
 
 
-def _blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One block for each shard. Rows are in the order of their shards or not; the first column rises within each."""
-    order = np.lexsort((columns[0], shards))
-    shards, columns = shards[order], [column[order] for column in columns]
-    cuts = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-    return pa.record_batch({"shard": pa.array(shards[cuts[:-1]], pa.int32()), "block": pa.array(
-        [pack(*(column[a:b] for column in columns)) for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-
 def _count_pairs(shards: Shards) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def blocks() -> pa.RecordBatch:
+        def counted() -> pa.RecordBatch:
             before, word = (np.concatenate(column) for column in zip(*held))
             held.clear()
             _, first, counts = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
             before, word = before[first], word[first]
-            return _blocks(shards.of_pairs(before, word), before, word, counts)
+            return blocks(shards.of_pairs(before, word), before, word, counts)
 
         for batch in batches:
             for before, word, _ in word_pairs(batch.column(0)):
                 held.append((before, word))
                 if sum(len(x) for x, _ in held) >= CHUNK_WORDS:
-                    yield blocks()
+                    yield counted()
         if held:
-            yield blocks()
+            yield counted()
 
     return count
 
 
-def _per_shard(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The rows of each shard; blocks of a shard follow each other."""
-    held, current = [], None
-    for batch in batches:
-        for shard, block in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if held and shard != current:
-                yield current, np.concatenate(held, axis=1)
-                held = []
-            current = shard
-            held.append(unpack(block.as_py(), columns))
-    if held:
-        yield current, np.concatenate(held, axis=1)
-
-
-def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different keys in order, a row of each, and their summed values."""
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    return keys[order[starts]], order[starts], np.add.reduceat(values[..., order], starts, axis=-1)
-
-
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array whole; a repeated task writes the same one again."""
-    os.makedirs(folder, exist_ok=True)
-    staged = f"{folder}/.{name}-{uuid.uuid4().hex}"
-    with open(staged, "wb") as out:
-        np.save(out, array)
-    os.replace(staged, f"{folder}/{name}.npy")
-
-
 def _seldom(counts: np.ndarray) -> list[int]:
     """How many counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist()
@@ -162,16 +99,16 @@ def _learn_pairs(folder: str, shards: Shards) -> Callable[[Iterator[pa.RecordBat
     """Store the counts of each shard's pairs, and hand on what they say about their words (shard -1: how
     many pairs are seldom)."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (before, word, counts) in _per_shard(batches, 3):
-            keys, first, counts = _sums(pair_keys(before, word), counts)
-            _save(folder, f"pairs-{shard}", keys)
-            _save(folder, f"counts-{shard}", counts.astype(np.min_scalar_type(int(counts.max()))))
+        for shard, (before, word, counts) in per_shard(batches, 3):
+            keys, first, counts = sums(pair_keys(before, word), counts)
+            save(folder, f"pairs-{shard}", keys)
+            save(folder, f"counts-{shard}", counts.astype(np.min_scalar_type(int(counts.max()))))
             one, none = np.ones(len(keys), np.uint64), np.zeros(len(keys), np.uint64)
             kind = np.minimum(counts, 3)
             ahead = np.stack([none, counts, none, *(kind == i for i in (1, 2, 3))]).astype(np.uint64)
             behind = np.stack([counts, none, one, none, none, none])
-            words, _, facts = _sums(np.concatenate([before[first], word[first]]), np.concatenate([ahead, behind], axis=1))
-            yield _blocks(shards.of_words(words), words, *facts)
+            words, _, facts = sums(np.concatenate([before[first], word[first]]), np.concatenate([ahead, behind], axis=1))
+            yield blocks(shards.of_words(words), words, *facts)
             yield pa.record_batch({"shard": pa.array([-1], pa.int32()), "block": pa.array(
                 [pack(np.arange(4), np.array(_seldom(counts)))], pa.binary())})
 
@@ -184,10 +121,10 @@ TOTALS = ["tokens", "words", "followers", *(f"{kind}_{i}" for kind in ("pairs",
 def _learn_words(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Store what is known of each shard's words; return the corpus's totals in parts."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in _per_shard(batches, 1 + len(FACTS)):
-            words, _, facts = _sums(rows[0], rows[1:])
-            _save(folder, f"words-{shard}", words)
-            _save(folder, f"facts-{shard}", facts.astype(np.min_scalar_type(int(facts.max()))))
+        for shard, rows in per_shard(batches, 1 + len(FACTS)):
+            words, _, facts = sums(rows[0], rows[1:])
+            save(folder, f"words-{shard}", words)
+            save(folder, f"facts-{shard}", facts.astype(np.min_scalar_type(int(facts.max()))))
             count, _, before = facts[:3]
             totals = [int(count.sum()), int(np.count_nonzero(count)), int(before.sum()), 0, 0, 0, 0, *_seldom(before)]
             yield pa.record_batch({name: pa.array([value], pa.int64()) for name, value in zip(TOTALS, totals)})
@@ -214,61 +151,33 @@ class Model:
     totals: dict[str, int]
 
 
-def _local(folder: str) -> str:
-    """The path under which workers open a shared folder."""
-    path = folder.removeprefix("file:")
-    if "://" in path:
-        raise ValueError(f"Workers cannot map files of {folder} into memory: name a folder that all of them have mounted")
-    return "/" + path.lstrip("/")
-
-
 def learn_model(docs: DataFrame, text: str = "text", folder: str | None = None) -> Model:
     """Learn a model from all texts; null ones count as empty. ``folder`` must be mounted by
     all workers; by default it lies in the shared checkpoint folder. Nothing is left out, so
     the model grows with the corpus."""
     spark, docs = docs.sparkSession, docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    folder = _local(folder or work_folder(spark, "language-model"))
+    keep_batches_small(spark)
+    folder = local(folder or work_folder(spark, "language-model"))
     shards = choose_shards(docs, "text")
-    together = lambda blocks: blocks.repartition(1 << shards.bits, "shard").sortWithinPartitions("shard")
-    facts = stored(together(docs.mapInArrow(_count_pairs(shards), BLOCKS)).mapInArrow(_learn_pairs(folder, shards), BLOCKS), "facts")
+    facts = stored(by_shard(docs.mapInArrow(_count_pairs(shards), BLOCKS), shards.bits).mapInArrow(_learn_pairs(folder, shards), BLOCKS), "facts")
     seldom = np.zeros(4, np.int64)
     for row in facts.where("shard = -1").select("block").toLocalIterator():
         seldom += unpack(bytes(row.block), 2)[1].astype(np.int64)
-    parts = together(facts.where("shard >= 0")).mapInArrow(_learn_words(folder), ", ".join(f"{name} bigint" for name in TOTALS))
+    parts = by_shard(facts.where("shard >= 0"), shards.bits).mapInArrow(_learn_words(folder), ", ".join(f"{name} bigint" for name in TOTALS))
     totals = {name: value or 0 for name, value in parts.agg(*[F.sum(name).alias(name) for name in TOTALS]).first().asDict().items()}
     totals |= {f"pairs_{i + 1}": int(value) for i, value in enumerate(seldom)}
     return Model(folder, shards, totals)
 
 
-@lru_cache(maxsize=4096)
-def _mapped(path: str) -> np.ndarray | None:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
-
-def _look_up(folder: str, names: tuple[str, str], shards: np.ndarray, keys: np.ndarray, rows: int) -> np.ndarray:
-    """The values of ``keys``, 0 for unknown ones, from the sorted arrays of their shards."""
-    out = np.zeros((rows, len(keys)), np.int64)
-    order = np.lexsort((keys, shards))
-    cuts = np.flatnonzero(np.diff(shards[order], prepend=-1, append=-1))
-    for a, b in zip(cuts, cuts[1:]):
-        at, shard = order[a:b], shards[order[a]]
-        known = _mapped(f"{folder}/{names[0]}-{shard}.npy")
-        if known is not None:
-            place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
-            found = known[place] == keys[at]
-            out[:, at[found]] = _mapped(f"{folder}/{names[1]}-{shard}.npy")[..., place[found]]
-    return out
-
-
 def score_tokens(model: Model, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each token was learnt, and its log10 probability after the word before it."""
     totals = model.totals
     off, off_words = (np.array([0.0, *discounts([totals[f"{kind}_{i}"] for i in range(1, 5)])]) for kind in ("pairs", "words"))
     words, place = np.unique(np.concatenate([before, word]), return_inverse=True)
-    facts = _look_up(model.folder, ("words", "facts"), model.shards.of_words(words), words, len(FACTS))
+    facts = look_up(model.folder, ("words", "facts"), model.shards.of_words(words), words, len(FACTS))
     ahead, own = facts[:, place[:len(before)]], facts[:, place[len(before):]]
     keys, first, place = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
-    counts = _look_up(model.folder, ("pairs", "counts"), model.shards.of_pairs(before[first], word[first]), keys, 1)[0][place]
+    counts = look_up(model.folder, ("pairs", "counts"), model.shards.of_pairs(before[first], word[first]), keys, 1)[0][place]
 
     # A word's own probability: by how many different words it follows, mixed with an even one over all words and one unknown.
     followers = max(totals["followers"], 1)

@@ -11,8 +11,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from marketflow.llm import perplexity
-from marketflow.llm.perplexity import discounts, learn_model, pack, score_documents, unpack
+from marketflow.llm import hash_arrays, perplexity
+from marketflow.llm.hash_arrays import pack, unpack
+from marketflow.llm.perplexity import discounts, learn_model, score_documents
 
 
 def _tokens(text):
@@ -47,8 +48,9 @@ def _plain_model(texts):
 
 
 def test_scores_equal_a_plain_version(spark, scratch, monkeypatch):
-    for name, value in (("SHARD_BYTES", 1000), ("CHUNK_WORDS", 300), ("SCORED_WORDS", 200)):
-        monkeypatch.setattr(perplexity, name, value)
+    monkeypatch.setattr(hash_arrays, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(perplexity, "CHUNK_WORDS", 300)
+    monkeypatch.setattr(perplexity, "SCORED_WORDS", 200)
     draw = random.Random(8)
     words = ["the", "The", "a", "é", "x1", "...", *(f"w{i}" for i in range(60))]
     texts = [" ".join(draw.choices(words, [30, 20, 20] + [1] * 63, k=draw.randint(0, 80))) for _ in range(300)]

@@ -7,8 +7,9 @@ the tokens' places in sequences), so that steps can be run, stored and repeated
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.jaccard import similarity_groups
@@ -16,21 +17,35 @@ from marketflow.llm.language import UNDETERMINED, identify_language, learn_langu
 from marketflow.llm.mixing import count_words, mix_sources, mixed_rows
 from marketflow.llm.packing import TOKENIZER_FILE, pack_pieces, tokenize_documents
 from marketflow.llm.personal_data import find_personal_data, redact
-from marketflow.llm.storage import stored
+from marketflow.llm.storage import keep_batches_small, stored
 
-# Texts less like any language than this are not prose.
-MIN_LANGUAGE_SCORE = 0.05
+# Texts less like any language than this are not prose. What a text is like by chance
+# shows only over its length, so short texts need less.
+SHORT_TEXT_SCORE, LONG_TEXT_SCORE, LONG_TEXT = 0.05, 0.17, 1000
+
+
+def _least_score(text: Column) -> Column:
+    share = F.least(F.length(text) / LONG_TEXT, F.lit(1.0))
+    return SHORT_TEXT_SCORE + (LONG_TEXT_SCORE - SHORT_TEXT_SCORE) * share
+
+
+def _beside(docs: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that keeps all columns, under names that clash with none of its own but those ``used``."""
+    aside = {name: f"_kept_{i}" for i, name in enumerate(docs.columns) if name not in used}
+    names = [aside.get(name, name) for name in docs.columns]
+    return step(docs.withColumnsRenamed(aside)).select(*[F.col(a).alias(b) for a, b in zip(names, docs.columns)])
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told; texts without letters, null and
     empty ones included, go. Where no document has a language label, none can be
     told, and all texts with letters stay."""
+    keep_batches_small(docs.sparkSession)
     languages = learn_languages(docs)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (identify_language(docs, languages, docs.columns)
-            .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns))
+    return _beside(docs, ("text",), lambda rows: identify_language(rows, languages, rows.columns).where(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= _least_score(F.col("text")))))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -42,19 +57,23 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """Documents with the kind of each piece of personal data in its place."""
-    return (find_personal_data(docs, column="_found").withColumn("text", redact(F.col("text"), F.col("_found")))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    """Documents with the kind of each piece of personal data in its place, and ``n_chars``, if there is one, to match."""
+    redacted = find_personal_data(docs, column="_found").withColumn("text", redact(F.col("text"), F.col("_found")))
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(*docs.columns)
 
 
 def mix_to_targets(docs: DataFrame) -> DataFrame:
     """Documents as often as the source mix takes them, shuffled."""
-    sized = count_words(docs, column="size")
-    return mixed_rows(mix_sources(sized), docs.columns)
+    keep_batches_small(docs.sparkSession)
+    return _beside(docs, ("doc_id", "source", "text"), lambda rows: mixed_rows(
+        mix_sources(count_words(rows, column="size")), rows.columns))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Every document's token ids, in pieces, and the place of each piece in
     sequences of equal length."""
+    keep_batches_small(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack_pieces(stored(tokenize_documents(docs, path), "pieces"))

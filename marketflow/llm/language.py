@@ -67,7 +67,9 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                 total[runs] += n
         for label, total in counts.items():
             used = np.flatnonzero(total)
-            vector = total[used] @ _run_vectors()[used].astype(np.int64)
+            # A few runs at a time, since their vectors take more room as long numbers.
+            vector = sum((total[part] @ _run_vectors()[part].astype(np.int64) for part in np.array_split(used, len(used) // 2048 + 1)),
+                         np.zeros(DIMENSIONS, np.int64))
             yield pa.record_batch({"lang": [label] * DIMENSIONS, "place": np.arange(DIMENSIONS, dtype=np.int32),
                                    "part": vector})
 

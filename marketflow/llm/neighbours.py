@@ -4,24 +4,26 @@ Vectors are dealt into shards of bounded size, each with a graph of its own.
 Greedy searches from a central vector propose neighbours for every vector; of
 these, pruning drops a neighbour that lies much nearer to one already kept, so
 the edges left point in different directions. A query walks every shard's graph
-with a beam of its best finds so far. All vectors are indexed. Equal vectors share
+with a beam of its best finds so far; workers map the graphs into memory, and keep a query's best of all shards. All vectors
+are indexed. Equal vectors share
 a node, so thousands of copies neither crowd the graph nor hide each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketflow.llm.hash_arrays import local, save
 from marketflow.llm.storage import stored
+from marketflow.session import work_folder
 from marketflow.sources.tables import table_path
 
 SHARD_SIZE = 2560
-QUERY_BLOCK = 1024
+# Queries that a task answers together, from all shards in turn.
+QUERY_BLOCK = 128
 EDGES = 24
 # Finds kept while a search walks: to build the graph, and for each neighbour asked for.
 BUILD_BEAM = 32
@@ -137,43 +139,43 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     total = nodes.where("copy = 1").count()
     shards = max(1, -(-total // SHARD_SIZE))
 
+    folder = local(work_folder(vectors.sparkSession, "graphs"))
+
     def index(frames: pa.Table) -> pa.Table:
         values = np.array(frames.column("vector").combine_chunks().flatten(), np.float64).reshape(-1, size)
         edges, start = build_graph(_unit(values, longest))
-        return pa.table({"shard": frames.column("shard")[:1], "start": pa.array([start], pa.int32()),
-                         "nodes": [np.array(frames.column("node")).tobytes()], "vectors": [values.tobytes()],
-                         "edges": [edges.astype(np.int32).tobytes()]})
-
-    graphs = stored(nodes.where("copy = 1").select("node", "vector", F.pmod("node", F.lit(shards)).cast("int").alias("shard"))
-                    .groupBy("shard").applyInArrow(index, "shard int, start int, nodes binary, vectors binary, edges binary"),
-                    "graphs")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                start, held, values, links, block = (batch.column(i)[row] for i in range(5))
-                held = np.frombuffer(held.as_buffer(), np.int64)
-                values = np.frombuffer(values.as_buffer(), np.float64).reshape(-1, size)
-                links = np.frombuffer(links.as_buffer(), np.int32).reshape(-1, EDGES).astype(np.int64)
-                block = block.as_py()
-                own = np.array([x["vector"] for x in block])
-                aim = np.concatenate([own / np.linalg.norm(own, axis=1, keepdims=True), np.zeros((len(own), 1))], 1)
-                found, _ = beam_search(_unit(values, longest), links, start.as_py(), aim.astype(np.float32), BEAM_PER_NEIGHBOUR * k)
-                query, at = np.nonzero(found >= 0)
-                score = np.einsum("ij,ij->i", own[query], values[found[query, at]])
-                order = np.lexsort((-score, query))
-                query, at, score = query[order], at[order], score[order]
-                best = np.arange(len(query)) - np.searchsorted(query, query) <= k
-                yield pa.record_batch({"query_id": np.array([x["vec_id"] for x in block], np.int64)[query[best]],
-                                       "node": held[found[query, at]][best], "score": score[best]})
-
-    blocks = asked.dropDuplicates(["vec_id"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(
-        max(1, -(-total // (20 * QUERY_BLOCK)))))).groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    finds = (graphs.join(blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), "shard")
-             .select("start", "nodes", "vectors", "edges", "queries").mapInArrow(search, "query_id long, node long, score double"))
+        shard = frames.column("shard")[0].as_py()
+        for name, array in (("nodes", np.array(frames.column("node"))), ("vectors", values), ("edges", edges.astype(np.int32))):
+            save(folder, f"{name}-{shard}", array)
+        return pa.table({"shard": frames.column("shard")[:1], "start": pa.array([start], pa.int32())})
+
+    starts = {row.shard: row.start for row in nodes.where("copy = 1").select("node", "vector", F.pmod("node", F.lit(shards)).cast(
+        "int").alias("shard")).groupBy("shard").applyInArrow(index, "shard int, start int").collect()}
+
+    def search(frames: pa.Table) -> pa.Table:
+        """The finds of some queries in all shards, of which each query keeps its best."""
+        ids = np.array(frames.column("vec_id"))
+        own = np.array(frames.column("vector").combine_chunks().flatten(), np.float64).reshape(-1, size)
+        aim = np.concatenate([own / np.linalg.norm(own, axis=1, keepdims=True), np.zeros((len(own), 1))], 1).astype(np.float32)
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        for shard, start in starts.items():
+            held, values, links = (np.load(f"{folder}/{name}-{shard}.npy", mmap_mode="r") for name in ("nodes", "vectors", "edges"))
+            found, _ = beam_search(_unit(values, longest), links, start, aim, BEAM_PER_NEIGHBOUR * k)
+            query, at = np.nonzero(found >= 0)
+            score = np.einsum("ij,ij->i", own[query], values[found[query, at]])
+            query, node, score = (np.concatenate(x) for x in zip(best, (query, held[found[query, at]], score)))
+            order = np.lexsort((node, -score, query))
+            query, node, score = query[order], node[order], score[order]
+            first = np.arange(len(query)) - np.searchsorted(query, query) < 2 * k
+            best = query[first], node[first], score[first]
+        return pa.table({"query_id": ids[best[0]], "node": best[1], "score": best[2]})
+
+    several = asked.dropDuplicates(["vec_id"])
+    blocks = max(-(-several.count() // QUERY_BLOCK), 1)
+    best = several.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block").applyInArrow(
+        search, "query_id long, node long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = finds.withColumn("place", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node")))
-    return (best.where(F.col("place") <= 2 * k).join(nodes.select("node", "vec_id"), "node").where("vec_id != query_id")
+    return (best.join(nodes.select("node", "vec_id"), "node").where("vec_id != query_id")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 

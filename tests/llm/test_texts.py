@@ -190,7 +190,7 @@ def test_pages_are_laid_out(spark):
     ("<table><form><tr><td>a<td>b</form></table>", "a | b"), ("<table><td>x</table>", "x"),
     ("<table><tr><td>a</td></tr><td>b</td></table>c", "a\nb\n\nc"), ("<table>one<tr>two<td>a</td><div>three</div></table>", "onetwo\nthree\na"),
     ("<table><div><tr><td>a</div></table>", "a"), ("<table><caption>t<tr><td>a<thead><th>b</table>", "t\na\nb"),
-    ("<table><tr><td>a<template><tr><td>no</template>b</table>", "ab"), ("<table><tr><td>a<table><td>b</table>c</table>", "a b c"),
+    ("<table><tr><td>a<template><tr><td>no</template>b</table>", "ab"), ("<table><tr><td>a<table><td>b</table>c</table>", "a\n\nb\n\nc"),
     ("<table><table><td>x</table>", "x"), ("<head><title>t</title><p>text", "text"), ("<html><head><meta a=b>text<b>more", "textmore"),
     ("<head><style>x</style>\n<link a=b></head><body>text", "text")])
 def test_tags_left_out_lose_no_text(page, text):
@@ -204,3 +204,25 @@ def test_tags_left_out_lose_no_text(page, text):
     ("<select><option>a<option>b</select>", "a\nb"), ("<textarea>a &lt;\n b</textarea>", "a <\n b"), ("<desc>a</desc>", "a")])
 def test_only_hidden_text_is_left_out(page, text):
     assert page_text(page) == text
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<a title=it's>one</a> don't <b>two</b>", "one don't two"), ("<div hidden/>no</div>a", "a"), ("a<!-->b<!-- no --!>c 1 < 2", "abc 1 < 2"),
+    ("<p style='visibility:hidden'>no<b style='visibility:visible'>a</b>no", "a"), ("<p hidden style='display:block'>a", "a"),
+    ("<table><tr><td><h1>t</h1><p>a<p>b<td><ul><li>c<li>d</ul></table>", "t\n\na\n\nb\n\n- c\n- d"),
+    ("<table><tr><td>a<br>b<td>c<tr><td>long<td>d</table>", "a    | c\nb    |\nlong | d"),
+    ("<pre>\na <b>x</b>\n  b\n\n\nc</pre>d", "a x\n  b\n\n\nc\n\nd"), ("<b><p>a</b>b</p>c", "ab\n\nc"), ("<ul><li></ul>a", "a"),
+    ("a &#" + "9" * 5000 + ";", "a \ufffd")])
+def test_layout_and_visibility_of_untidy_pages(page, text):
+    assert page_text(page) == text
+
+
+@pytest.mark.parametrize("part,text", [
+    ("<table><tr><td>a<td>", "a"), ("<b>a", "a"), ("<p>a", "a"), ("<ul><li>a", "a"), ("<i>a</b>", "a"), ("<table><td>a", "a"), ('<a b="', "")])
+def test_deep_and_unclosed_tags_lose_no_text(part, text):
+    assert re.sub(r"[-|\s]", "", page_text(part * 20_000)) == text * 20_000
+
+
+def test_long_cells_do_not_pad_every_row():
+    page = "<table>" + "<tr><td>a<td>b" * 2000 + "<tr><td>" + "x" * 20_000 + "</table>"
+    assert page_text(page).startswith("a | b\na | b\n") and len(page_text(page)) < 2 * len(page)

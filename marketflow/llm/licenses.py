@@ -1,7 +1,8 @@
 """License scans with ordered signature rules.
 
-Every license is known by the names it goes by. Each name gives several rules,
-from the surest wording (an SPDX tag) to a bare mention. A rule is tried only on
+Every license is known by the names it goes by, and many by sentences of their
+own text or notice. Each name gives several rules, from the surest wording (an SPDX
+tag) to a bare mention. A rule is tried only on
 texts that hold its keyword, and of detections that lie within one another only
 the longest stays, the surer rule winning between equals. All of it is SQL.
 """
@@ -32,7 +33,7 @@ LICENSES = {
     "agpl-3": ("affero", "(?:gnu )?affero general public license(?: version| v)? ?3?", True),
     "agpl-3-short": ("agpl", "agpl ?v? ?3?(?: 0)?", True),
     "apache-1.1": ("apache", "apache(?: software)? license(?: version)? 1 1", True),
-    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?", True),
+    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?(?! [0-9])", True),
     "apsl": ("apple", "apple public source license", True),
     "artistic": ("artistic", "artistic license(?: 2 0)?", True),
     "blueoak": ("blue oak", "blue oak model license", True),
@@ -99,6 +100,55 @@ ALIASES = ("-short", "-long")
 # What a name may do without, or may have in other words.
 _CHOICE = re.compile(r"\(\?:[^()]*\)")
 
+_ANY = "(?: [^ ]+){1,15}?"
+_GNU = "under the terms of the gnu {}general public license as published by the free software foundation either version {}"
+_ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+# (label, text that the sentence holds, sentence of a license or its notice as a pattern over lower-case words)
+LICENSE_TEXTS = [
+    ("0bsd", "hereby granted", _ISC),
+    ("agpl-3", "free software foundation", _GNU.format("affero ", "3")),
+    ("agpl-3", "free copyleft license", "the gnu affero general public license is a free copyleft license"),
+    ("apache-1.1", "this product includes", "this product includes software developed by the apache software foundation"),
+    ("apache-2", "in compliance with the", "apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("artistic", "package may be copied", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("beerware", "retain this notice", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"
+     "(?: provided that the following conditions are met)?"),
+    ("bsd-3-clause", "neither the name", f"neither the names? of{_ANY} nor the names of (?:its|their|the) contributors may be used to endorse"
+     "(?: or promote products)?"),
+    ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software must display"),
+    ("bsl-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("busl", "non production use", "create derivative works redistribute and make non production use of the licensed work"),
+    ("cc0", "neighboring rights", f"to the extent possible under law{_ANY} waived all copyright and related or neighboring rights"),
+    ("epl", "accompanying materials", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("gpl", "designed to take away", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-2", "free software foundation", _GNU.format("", "2")),
+    ("gpl-3", "free software foundation", _GNU.format("", "3")),
+    ("gpl-3", "free copyleft license", "the gnu general public license is a free copyleft license"),
+    ("isc", "hereby granted", _ISC + " provided that"),
+    ("json", "for good not evil", "the software shall be used for good not evil"),
+    ("lgpl-2.1", "free software foundation", _GNU.format("lesser ", "2 1")),
+    ("lgpl-3", "free software foundation", _GNU.format("lesser ", "3")),
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"
+     "(?: of this software and associated documentation files)?"),
+    ("mpl-1.1", "contents of this file", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ncsa", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal with the software"),
+    ("ofl", "this font software", "this font software is licensed under the sil open font license"),
+    ("openssl", "this product includes", "this product includes software developed by the openssl project"),
+    ("php", "this product includes", "this product includes php software"),
+    ("postgresql", "hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose "
+     "without fee and without a written agreement is hereby granted"),
+    ("public-domain", "disclaims copyright", "the author disclaims copyright to this source code"),
+    ("sspl", "third parties as a service", "functionality of the program or a modified version available to third parties as a service"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("upl", "hereby granted", "subject to the condition set forth below permission is hereby granted to any person obtaining a copy"),
+    ("w3c", "hereby granted", "with or without modification for any purpose and without fee or royalty is hereby granted"),
+    ("zlib", "be held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+]
+TEXT_SCORE = 0.98
+
 # (wording around a name, text it cannot do without, score), surest first.
 WORDINGS = [
     (r"spdx license identifier {}", "spdx", 1.0),
@@ -122,7 +172,8 @@ def signature_rules() -> list[tuple[str, str, str, str, str, float]]:
                     label = label.removesuffix(ending)
                 named = "licen" if "licen" in _CHOICE.sub("", name) else ""
                 rules.append((label, keyword, needs, named, rf"(?<![^\x20]){wording.replace('{}', f'(?:{name})')}(?![^\x20])", score))
-    return rules
+    texts = [(label, keyword, "", "", rf"(?<![^\x20]){text}(?![^\x20])", TEXT_SCORE) for label, keyword, text in LICENSE_TEXTS]
+    return sorted(rules + texts, key=lambda rule: -rule[-1])
 
 
 def plain_words(text: Column) -> Column:

@@ -162,6 +162,9 @@ def _enter_table_part(path: _Path, name: str) -> bool:
 def _close(path: _Path, name: str) -> None:
     """An end tag ends all that its element holds. It is ignored if there is no
     such element, or only outside the table's cell that the tag stands in."""
+    if path.nodes[-1].name == name:
+        path.cut(len(path.nodes) - 1)
+        return
     depth = path.last((name,))
     border = path.last({"template": (), "table": ("template",)}.get(name, TABLE_BORDER if name in PLACES else BORDER))
     if depth > border and not (name in INLINE and not path.nodes[depth].gone and path.last(BLOCKS) > depth):

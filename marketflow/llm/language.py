@@ -17,61 +17,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketflow.llm.words import mix
 from marketflow.sources.tables import table_path
 
 DIMENSIONS = 512
 UNDETERMINED = "und"
-# Symbols: 0 is a gap between words, 1-26 are a-z, the rest are shared by all
-# other letters.
-SYMBOLS = 40
+SEED = 7
+# Runs whose vectors are added up at once.
+SLICE = 512
+_POINT_BITS = 21
 
 
 @lru_cache(maxsize=1)
-def _symbol_of() -> np.ndarray:
-    """The symbol of every code point: 0 for anything but a letter."""
-    table = np.zeros(0x110000, np.uint8)
-    letters = np.fromiter((c for c in range(0x110000) if chr(c).isalpha()), np.int64)
-    table[letters] = 27 + (letters * 2654435761 >> 7) % (SYMBOLS - 27)
-    table[97:123] = np.arange(1, 27)
-    return table
+def _letters() -> np.ndarray:
+    """Every code point if it is a letter, 0 if not."""
+    return np.fromiter((c if chr(c).isalpha() else 0 for c in range(0x110000)), np.uint32)
 
 
-@lru_cache(maxsize=1)
-def _run_vectors() -> np.ndarray:
-    """The vector of every run of three symbols."""
-    letters = np.random.default_rng(7).integers(0, 2, (SYMBOLS, DIMENSIONS), dtype=np.int8) * 2 - 1
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    return (first[:, None, None] * second[None, :, None] * letters[None, None]).reshape(-1, DIMENSIONS)
+def _signs(points: np.ndarray) -> np.ndarray:
+    """Every code point's vector, drawn by a seeded hash: one bit for each sign."""
+    places = np.arange(DIMENSIONS // 64, dtype=np.uint64)
+    return mix(mix(points.astype(np.uint64) + np.uint64(SEED << 32))[:, None] + places).view(np.uint8)
 
 
 def letter_runs(text: str | None) -> np.ndarray:
-    """Codes of every run of three symbols of a text, gaps of any length being
-    one symbol; empty when the text has no letter."""
+    """Codes of every run of three letters of a text, where a gap of any length
+    between words counts as one letter; empty when the text has no letter."""
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.concatenate([[0], _symbol_of()[points], [0]]).astype(np.int32)
-    symbols = symbols[np.concatenate([[True], (symbols[1:] != 0) | (symbols[:-1] != 0)])]
-    if not symbols.any():
-        return symbols[:0]
-    return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+    letters = np.concatenate([[0], _letters()[points], [0]]).astype(np.uint64)
+    letters = letters[np.concatenate([[True], (letters[1:] != 0) | (letters[:-1] != 0)])]
+    if not letters.any():
+        return letters[:0]
+    return (letters[:-2] << np.uint64(2 * _POINT_BITS)) | (letters[1:-1] << np.uint64(_POINT_BITS)) | letters[2:]
+
+
+def text_vector(text: str | None) -> np.ndarray:
+    """The sum of the vectors of a text's runs; all 0 when it has no letter. Signs
+    multiply as their bits are combined by exclusive or."""
+    runs, n = np.unique(letter_runs(text), return_counts=True)
+    places = [(runs >> np.uint64(k * _POINT_BITS)) & np.uint64((1 << _POINT_BITS) - 1) for k in (2, 1, 0)]
+    points = np.unique(np.concatenate(places))
+    signs = _signs(points)
+    # Whole bytes are rotated, which sets places apart as well as single bits would.
+    first, second, third = (np.roll(signs, turn, axis=1)[np.searchsorted(points, x)] for turn, x in zip((2, 1, 0), places))
+    minus, total = first ^ second ^ third, np.zeros(DIMENSIONS)
+    for i in range(0, len(runs), SLICE):
+        total += n[i:i + SLICE].astype(np.float32) @ np.unpackbits(minus[i:i + SLICE], axis=1).astype(np.float32)
+    return n.sum() - 2 * total
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[int]]:
     """One vector per language over all labelled texts; rows without text or
     language teach nothing. What reaches the driver is one vector a language."""
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for label, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total = counts.setdefault(label, np.zeros(SYMBOLS ** 3, np.int64))
-                runs, n = np.unique(letter_runs(value), return_counts=True)
-                total[runs] += n
-        for label, total in counts.items():
-            used = np.flatnonzero(total)
-            # A few runs at a time, since their vectors take more room as long numbers.
-            vector = sum((total[part] @ _run_vectors()[part].astype(np.int64) for part in np.array_split(used, len(used) // 2048 + 1)),
-                         np.zeros(DIMENSIONS, np.int64))
+            for label, value in zip(batch.column(0), batch.column(1)):
+                total = totals.setdefault(label.as_py(), np.zeros(DIMENSIONS))
+                total += text_vector(value.as_py())
+        for label, total in totals.items():
             yield pa.record_batch({"lang": [label] * DIMENSIONS, "place": np.arange(DIMENSIONS, dtype=np.int32),
-                                   "part": vector})
+                                   "part": total.astype(np.int64)})
 
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     sums = (labelled.mapInArrow(profiles, "lang string, place int, part bigint")
@@ -95,10 +101,9 @@ def identify_language(docs: DataFrame, languages: dict[str, list[int]], keep: li
         for batch in batches:
             labels, scores = [], []
             for value in batch.column(0):
-                runs, n = np.unique(letter_runs(value.as_py()), return_counts=True)
+                own = text_vector(value.as_py())
                 label, score = UNDETERMINED, 0.0
-                if len(runs) and names:
-                    own = n.astype(np.float32) @ _run_vectors()[runs].astype(np.float32)
+                if names and own.any():
                     cosines = vectors @ own / max(float(np.linalg.norm(own)), 1e-12)
                     best = int(np.argmax(cosines))
                     label, score = names[best], float(np.clip(cosines[best], 0, 1))

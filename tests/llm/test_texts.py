@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from marketflow.llm.components import components
 from marketflow.llm.fingerprints import BITS, _compare, fingerprint_documents, fingerprint_texts, near_fingerprints, with_next_document
 from marketflow.llm.html_text import extract_text, page_text
 from marketflow.llm.jaccard import similarity_groups
-from marketflow.llm.language import identify_language, learn_languages
+from marketflow.llm.language import identify_language, learn_languages, letter_runs, text_vector
 from marketflow.llm.licenses import scan_licenses
 from marketflow.llm.personal_data import find_personal_data, redact
 from marketflow.llm.repeats import remove_repeats
@@ -154,6 +155,22 @@ def test_licenses_and_overlaps(spark):
     assert {r.text: [x.word for x in r.base] for r in rows}["Released under the MIT License."] == [1]
 
 
+def test_license_texts_are_known_without_their_names(spark):
+    cases = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
+        "Neither the name of the ACME Corp. nor the names of its contributors may be used to endorse": ["bsd-3-clause"],
+        "redistribute it and/or modify it under the terms of the GNU General Public License as published by\n * the Free Software "
+        "Foundation; either version 3 of the License": ["gpl-3"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that": ["isc"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": ["0bsd"],
+        "Runs on Apache 2.4 and Apache 2.0.55": [], "Apache 2.0": ["apache-2"], "permission is granted to redistribute": []}
+    rows = scan_licenses(spark.createDataFrame([(x,) for x in cases], "text string")).collect()
+    assert {r.text: [x.label for x in r.detected] for r in rows} == cases
+    assert all(keyword in re.sub(r"\(\?:[^()]*\)[?{]\S*", "", text) for _, keyword, text in licenses.LICENSE_TEXTS)
+
+
 def test_needed_texts_shut_out_no_license(spark, monkeypatch):
     names = ["MIT", "ISC", "zlib", "PHP", "OpenSSL", "PostgreSQL", "Ruby", "Vim", "W3C", "NCSA", "BSD", "Mulan PSL", "CC BY 4.0",
              "Eclipse Public License", "European Union Public Licence", "GPL v2", "Creative Commons Attribution"]
@@ -177,6 +194,16 @@ def test_languages_of_unseen_texts(spark):
         assert row.lang_pred == (row.lang or "und") and 0 <= row.score <= 1
 
 
+def test_every_letter_has_a_vector_of_its_own():
+    alphabets = ["бжлрхъяєљ", "äßéóöüñç", "אבגדה", "abcdefg"]
+    vectors = [text_vector(x) for x in "".join(alphabets)]
+    vectors = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert np.abs(vectors @ vectors.T - np.eye(len(vectors))).max() < 0.3
+    assert (text_vector("Ab  c") == text_vector("ab-c")).all() and not text_vector("12 !").any() and not text_vector(None).any()
+    many = "".join(chr(0x4E00 + i) for i in range(3000))
+    assert len(set(letter_runs(many).tolist())) == 3000
+
+
 def test_pages_are_laid_out(spark):
     page = ("<title>no</title><p>one  two<p>three<br>four<ul><li>a<li>b<ol><li>c</ol></ul><div hidden>no</div><table><tr><th>aa"
             "<th>b<tr><td>1<td>22</table>end &amp; <script>if(a<b){}</script>")

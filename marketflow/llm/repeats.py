@@ -30,6 +30,8 @@ LENGTH = 400
 WINDOW = 64
 # Starts in a short stretch, and then in the last comparison.
 CUTS = (16, 1)
+# At most so many keys are joined without a shuffle, each with more than this part of all rows.
+MOST_HOT = 1000
 _PLACE_BITS = np.uint64(28)
 
 
@@ -152,15 +154,27 @@ STRETCH = "key long, first int, n int, ahead int, core long, whole long"
 PACKED = "doc_id long, key long, n_bytes long, body binary"
 
 
+def _join_spread(rows: DataFrame, keys: DataFrame, on: list[str], held: str, total: int) -> DataFrame:
+    """Join rows with unique keys that say how many of the ``total`` rows they
+    hold. Rows of the commonest keys stay where they are: fewer than ``MOST_HOT`` keys
+    can hold more than that part of all rows, so these are sent to every task."""
+    least = total / MOST_HOT
+    hot = F.broadcast(keys.where(F.col(held) > least).drop(held))
+    return rows.join(hot, on).unionByName(
+        rows.join(hot.select(*on), on, "left_anti").join(keys.where(F.col(held) <= least).drop(held), on))
+
+
 def _settle(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stretches that occur more than once as a whole, and by text those that
     differ from others with the same core, one for each content."""
     variants = found.groupBy("core", "whole").agg(F.count("*").alias("copies"))
     shared = variants.groupBy("core").agg(F.count("*").alias("variants"), F.sum("copies").alias("places")).where("places > 1")
-    alike = stored(found.join(shared.select("core", "variants"), "core"), "alike")
+    total = found.count()
+    alike = stored(_join_spread(found, shared, ["core"], "places", total), "alike")
     copies = alike.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.max("variants").alias("variants"), F.min(
         F.struct("key", "first", "n", "ahead")).alias("one"))
-    repeated = alike.join(copies.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "n")
+    repeated = _join_spread(alike, copies.where("copies > 1").select("core", "whole", "copies"), ["core", "whole"], "copies",
+                            total).select("key", "first", "n")
     return repeated, copies.where("variants > 1").select("one.*").groupBy("key").agg(
         F.collect_list(F.struct("first", "n", "ahead")).alias("parts"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.llm import jaccard, licenses
+from marketflow.llm import jaccard, licenses, repeats
 from marketflow.llm.components import components
 from marketflow.llm.fingerprints import BITS, _compare, fingerprint_documents, fingerprint_texts, near_fingerprints, with_next_document
 from marketflow.llm.html_text import extract_text, page_text
@@ -52,7 +52,9 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, x, "e") for i, x in texts.items()], DOCS)
 
 
-def test_repeated_strings_are_removed(docs, texts):
+@pytest.mark.parametrize("most_hot", [1, 20, 1000])
+def test_repeated_strings_are_removed(docs, texts, monkeypatch, most_hot):
+    monkeypatch.setattr(repeats, "MOST_HOT", most_hot)
     raw = {i: (x or "").encode() for i, x in texts.items()}
     places = Counter(x[i:i + 400] for x in raw.values() for i in range(len(x) - 399))
     for row in remove_repeats(docs).collect():

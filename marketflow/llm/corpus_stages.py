@@ -20,13 +20,14 @@ from marketflow.llm.personal_data import find_personal_data, redact
 from marketflow.llm.storage import keep_batches_small, stored
 
 # Texts less like any language than this are not prose. What a text is like by chance
-# shows only over its length, so short texts need less.
+# shows only over its length, so short texts need less, and a few letters nothing.
 SHORT_TEXT_SCORE, LONG_TEXT_SCORE, LONG_TEXT = 0.05, 0.17, 1000
+FEW_CHARACTERS = 20
 
 
 def _least_score(text: Column) -> Column:
     share = F.least(F.length(text) / LONG_TEXT, F.lit(1.0))
-    return SHORT_TEXT_SCORE + (LONG_TEXT_SCORE - SHORT_TEXT_SCORE) * share
+    return F.when(F.length(text) < FEW_CHARACTERS, 0.0).otherwise(SHORT_TEXT_SCORE + (LONG_TEXT_SCORE - SHORT_TEXT_SCORE) * share)
 
 
 def _beside(docs: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:

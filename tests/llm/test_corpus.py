@@ -84,6 +84,12 @@ def test_texts_without_any_label_stay(spark):
     assert {r.doc_id for r in keep_known_languages(table).collect()} == {1, 2}
 
 
+def test_very_short_texts_stay(spark):
+    rows = [(1, "the cat sat on the mat and the dog ran", "en"), (2, "Q.", None), (3, "!", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(table).collect()} == {1, 2}
+
+
 def test_targets_stop_at_three_times_a_source():
     assert source_targets({"a": 100, "b": 100, None: 1}) == {"a": 66.0, "b": 132.0, None: 3.0}
     assert source_targets({"a": 0}) == {"a": 0.0} and source_targets({}) == {}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.operators import files as FILES
 from marketflow.operators import products as P
-from marketflow.session import work_folder
+from marketflow.session import small_files, work_folder
 from marketflow.sources import topics as TOP
 from marketflow.sources.tables import read_table, stream_table
 from marketflow.streaming import jobs as STREAM
@@ -80,9 +80,10 @@ def ingest_folder(spark: SparkSession, submissions: str, folder: str, max_files:
     invalid ones aside; returns all that was published to the goods topic in ``folder``.
 
     Files are known by their path: a file that is written again under the same one is not read again."""
-    arrived = FILES.read_product_documents(spark, submissions, streaming=True, max_files=max_files)
-    STREAM.ingest_stream(arrived.withColumnsRenamed({"source_file": "file_path", "raw": "content"}), f"{folder}/goods",
-                         f"{folder}/quarantine", f"{folder}/checkpoint").awaitTermination()
+    with small_files(spark):
+        arrived = FILES.read_product_documents(spark, submissions, streaming=True, max_files=max_files)
+        STREAM.ingest_stream(arrived.withColumnsRenamed({"source_file": "file_path", "raw": "content"}), f"{folder}/goods",
+                             f"{folder}/quarantine", f"{folder}/checkpoint").awaitTermination()
     return _published(TOP.read_topic(spark, f"{folder}/goods"))
 
 

@@ -16,6 +16,7 @@ from marketflow.operators.catalog import read_catalog
 from marketflow.plans import goods as G
 from marketflow.plans import product_files as PF
 from marketflow.plans import search as SP
+from marketflow.session import small_files
 from marketflow.sources import topics as TOP
 from marketflow.streaming import jobs as STREAM
 from tests import brute
@@ -178,3 +179,19 @@ def test_catalog_written_as_json_lines_reads_back(spark, scratch):
     catalog = load_catalog(spark, f"{scratch}/catalog")
     assert sorted(r["name"] for r in catalog.collect()) == ["Ёлка", "Часы"]
     assert S.search_by_name(catalog, "ЧАС").count() == 1
+
+
+def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
+    for i in range(150):
+        (tmp_path / f"store-{i}").mkdir()
+        (tmp_path / f"store-{i}" / "product.json").write_text("{}")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("listing", "")
+    try:
+        with small_files(spark):
+            assert FILES.read_product_documents(spark, str(tmp_path)).count() == 150
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None

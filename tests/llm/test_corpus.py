@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from marketflow.llm.corpus_stages import keep_known_languages, pack_documents
 from marketflow.llm.mixing import MOST_PASSES, count_words, mix_sources, shard_quotas, source_targets
-from marketflow.llm.neighbours import nearest_vectors
+from marketflow.llm.neighbours import QUERY_BLOCK, beam_search, build_graph, nearest_vectors
 from marketflow.llm.packing import TOKENIZER_FILE, encode_text, pack_pieces, plan_sequences, tokenize_documents
 from marketflow.llm.storage import stored
 
@@ -128,3 +128,21 @@ def test_neighbours_include_copies_and_skip_odd_vectors(spark):
         order = np.lexsort((np.arange(400), -np.round(vectors @ vectors[i], 9)))
         hits += len(set(order[order != i][:10].tolist()) & set(found[i]))
     assert set(found) == set(range(0, 400, 20)) and hits >= 0.9 * 10 * len(found)
+
+
+def test_queries_are_answered_by_several_tasks(spark):
+    draw = np.random.default_rng(2)
+    rows = [(i, draw.normal(size=8).tolist()) for i in range(3 * QUERY_BLOCK)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = nearest_vectors(table, table, 3)._jdf.queryExecution().toString()
+    assert "RoundRobinPartitioning(3), REPARTITION_BY_NUM" in plan.replace("roundrobin", "RoundRobin").replace("partitioning", "Partitioning")
+
+
+def test_a_tight_group_is_found_from_elsewhere():
+    draw = np.random.default_rng(6)
+    points = draw.normal(size=(2000, 16)).astype(np.float32)
+    points[:100] = 9 + points[:100] / 1000
+    edges, start = build_graph(points)
+    found, near = beam_search(points, edges, start, points[:50], 30)
+    true = np.sort(((points[:50, None] - points[None, :100]) ** 2).sum(2), axis=1)
+    assert (found[:, :10] < 100).all() and np.isclose(near[:, 5], true[:, 5], atol=1e-3).all()

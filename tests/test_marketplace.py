@@ -148,3 +148,21 @@ def test_interrupted_list_must_be_finished_first(spark, small, scratch, monkeypa
     assert _state(spark, store) == before
     marketplace.apply_blocked_list(spark, as_table("Алкоголь"), store)
     assert _state(spark, store) != before
+
+
+def test_a_week_of_many_folders_takes_few_tasks(spark, tmp_path):
+    for i in range(150):
+        path = tmp_path / "in" / "week_start=2026-03-02" / f"store-{i}"
+        path.mkdir(parents=True)
+        (path / "product.json").write_text('{"category": "Дом", "name": "чай"}', encoding="utf-8")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    requests = spark.createDataFrame([], "request_id long, term string, requested_at timestamp")
+    context.setJobGroup("week", "")
+    try:
+        row = marketplace.run_weeks(spark, str(tmp_path / "in"), requests, spark.createDataFrame([], "category string"),
+                                    str(tmp_path / "store")).first()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert (row.files, row.forwarded) == (150, 150)
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("week") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
